@@ -41,6 +41,17 @@ def drop_columns(df: DataFrame, names: Iterable[str], missing: str = "error") ->
     return df.drop(*present)
 
 
+def replace_with_last(df: DataFrame, old: str, new: str, expr: Column) -> DataFrame:
+    """Drop column ``old`` and append ``expr`` as ``new`` at the end.
+
+    Done in one projection, so it also works when the two names differ only in
+    case, which Spark would otherwise treat as the same column.
+    """
+    _check_names(df, [old])
+    rest = [quoted(c) for c in df.columns if c != old]
+    return df.select(*rest, expr.alias(new))
+
+
 def drop_nested(df: DataFrame) -> DataFrame:
     """Remove every struct, array and map column, so the table fits a flat format."""
     nested = (T.StructType, T.ArrayType, T.MapType)
