@@ -111,6 +111,9 @@ CATALOG_RECORDS_SQL = (
     f"to_json(struct_pack(product_id := NULL::BIGINT, title := title, price := {_POSTED_PRICE})) "
     f"FROM catalog_posts WHERE {_ACCEPTED}"
 )
+CATALOG_POST_INTAKE_SQL = (
+    f"SELECT post_id, title, {_POSTED_PRICE} AS price FROM catalog_posts WHERE {_ACCEPTED}"
+)
 CATALOG_REJECTS_SQL = (
     "SELECT post_id, posted_at, title, price, "
     f"CASE WHEN regexp_full_match({_TRIMMED}, '[+-]?[0-9]+') THEN 'outside the 32-bit integer range' "
