@@ -145,7 +145,8 @@ def coerce_records(
         else:
             typed[name] = F.lit(None).cast(dtype)
     error = F.concat_ws("; ", *problems) if problems else F.lit("")
-    return df.withColumns(typed).withColumn("error", F.nullif(error, F.lit("")))
+    # One projection, so the error test sees the raw values, not the typed ones.
+    return df.withColumns({**typed, "error": F.nullif(error, F.lit(""))})
 
 
 def sql_over_tables(
