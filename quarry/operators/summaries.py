@@ -7,6 +7,7 @@ rather than one shuffled row per input row. NULL keys form their own group.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -104,76 +105,129 @@ def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _moments(values: DataFrame) -> DataFrame:
-    return values.groupBy("column").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
+# Exact quartiles: histogram refinement. Rather than sorting a whole column in one
+# task (a window over the column) or holding all its distinct values in memory
+# (the ``percentile`` aggregate), each wanted rank is located by narrowing a
+# value window: one pass counts the window's values in equal-width buckets, and
+# the bucket holding the rank becomes the next window. Every pass is a parallel
+# scan with a map-side partial aggregate; only bucket counts (at most ``bins`` per
+# wanted rank) are shuffled, and one row per wanted rank reaches the driver.
+# Once a window holds few enough values, a sort of just those values finishes.
+REFINE_BINS = 1024
+FINAL_WINDOW_ROWS = 1_000_000
+MAX_ROUNDS = 12
+
+
+def _tables(spark, windows: dict, wanted: list):
+    w_rows = [(wid, col, lo, hi) for wid, (col, lo, hi) in windows.items()]
+    w_table = spark.createDataFrame(w_rows, "wid int, w_column string, w_lo double, w_hi double")
+    r_table = spark.createDataFrame(wanted, "target int, r_wid int, w_rank long")
+    return w_table, r_table
+
+
+def _in_windows(values: DataFrame, windows: DataFrame) -> DataFrame:
+    # The window table has at most six rows per column, so it is broadcast.
+    cond = (
+        (F.col("column") == F.col("w_column"))
+        & (F.col("value") >= F.col("w_lo"))
+        & (F.col("value") <= F.col("w_hi"))
     )
+    return values.join(F.broadcast(windows), cond, "inner")
 
 
-def _exact_quartiles(values: DataFrame, moments: DataFrame) -> DataFrame:
-    """Quartiles by linear interpolation at position p*(count-1), computed exactly.
-
-    Values are first combined into (column, value, multiplicity), which shrinks
-    repeated values before the shuffle. A running sum of multiplicities in value
-    order gives each distinct value its range of ranks; the sort is per column and
-    spills to disk, so no task has to hold a column's values in memory (as the
-    ``percentile`` aggregate would). Only the two neighbours of each target
-    position survive the filter.
-    """
-    counted = values.groupBy("column", "value").agg(F.count(F.lit(1)).alias("m"))
-    w = Window.partitionBy("column").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counted.withColumn("upto", F.sum("m").over(w)).withColumn(
-        "first", F.col("upto") - F.col("m")
-    )
-    targets = moments.select(
-        "column",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(p).alias("p"),
-                        (F.lit(p) * (F.col("count") - 1)).alias("at"),
-                    )
-                    for p in QUARTILES
-                ]
-            )
-        ),
-    ).select(
-        "column",
-        "p",
-        F.floor("at").alias("lo"),
-        F.ceil("at").alias("hi"),
-        (F.col("at") - F.floor("at")).alias("frac"),
-    )
-    # Each target needs the values at ranks lo and hi (0-based). The target table
-    # has at most six rows per column, a size fixed by the number of columns, so
-    # it is broadcast and the ranked values are not shuffled again.
-    wanted = targets.select(
-        F.col("column").alias("target_column"),
-        "p",
-        "frac",
-        F.explode(F.array_distinct(F.array("lo", "hi"))).alias("rank"),
-    )
-    joined = ranked.join(
-        F.broadcast(wanted),
-        (F.col("column") == F.col("target_column"))
-        & (F.col("rank") >= F.col("first"))
-        & (F.col("rank") < F.col("upto")),
-        "inner",
-    ).select("column", "p", "frac", "value")
-    per_target = joined.groupBy("column", "p", "frac").agg(
-        F.min("value").alias("v_lo"), F.max("value").alias("v_hi")
-    )
-    interp = per_target.select(
-        "column", "p", (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac")).alias("q")
+def _locate(counts: DataFrame, order: str, weight: str, ranks: DataFrame) -> DataFrame:
+    # Running totals per window in ``order``; keep the row whose rank range holds each wanted rank.
+    w = Window.partitionBy("wid").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    running = counts.withColumn("upto", F.sum(weight).over(w))
+    cond = (
+        (F.col("wid") == F.col("r_wid"))
+        & (F.col("upto") - F.col(weight) <= F.col("w_rank"))
+        & (F.col("w_rank") < F.col("upto"))
     )
-    return interp.groupBy("column").agg(
-        *[F.max(F.when(F.col("p") == p, F.col("q"))).alias(n) for p, n in zip(QUARTILES, ("q25", "median", "q75"))]
+    return running.join(F.broadcast(ranks), cond, "inner")
+
+
+def _refine(values: DataFrame, windows: dict, wanted: list, bins: int) -> dict:
+    """One pass: for each wanted rank, the bucket of its window holding it, as a new window."""
+    w_table, r_table = _tables(values.sparkSession, windows, wanted)
+    bucket = F.least(F.width_bucket("value", "w_lo", "w_hi", F.lit(bins)), F.lit(bins))
+    hist = (
+        _in_windows(values, w_table)
+        .groupBy("wid", bucket.alias("bucket"))
+        .agg(F.count(F.lit(1)).alias("cnt"), F.min("value").alias("vmin"), F.max("value").alias("vmax"))
     )
+    located = _locate(hist, "bucket", "cnt", r_table).collect()
+    return {
+        r["target"]: (r["vmin"], r["vmax"], r["w_rank"] - (r["upto"] - r["cnt"]), r["cnt"])
+        for r in located
+    }
+
+
+def _finish(values: DataFrame, windows: dict, wanted: list) -> dict:
+    """The value at each wanted rank, by sorting only the values inside the windows."""
+    w_table, r_table = _tables(values.sparkSession, windows, wanted)
+    counted = _in_windows(values, w_table).groupBy("wid", "value").agg(F.count(F.lit(1)).alias("m"))
+    return {r["target"]: r["value"] for r in _locate(counted, "value", "m", r_table).collect()}
+
+
+def _group_windows(state: dict, columns: dict, targets) -> tuple[dict, list]:
+    # Targets whose windows coincide share one window, so each value is read once per pass.
+    ids: dict = {}
+    wanted = []
+    for t in targets:
+        lo, hi, rank, _ = state[t]
+        wid = ids.setdefault((columns[t], lo, hi), len(ids))
+        wanted.append((t, wid, rank))
+    return {wid: key for key, wid in ids.items()}, wanted
+
+
+def _exact_quartiles(
+    values: DataFrame,
+    stats: list,
+    bins: int = REFINE_BINS,
+    final_rows: int = FINAL_WINDOW_ROWS,
+) -> dict:
+    """Quartiles by linear interpolation at position p*(count-1) of the ascending values, exactly.
+
+    ``stats`` holds (column, count, min, max) per column; returns column -> (q25, median, q75).
+    """
+    needs, targets = {}, {}
+    for column, count, vmin, vmax in stats:
+        if not count:
+            continue
+        for p in QUARTILES:
+            at = p * (count - 1)
+            lo, hi = math.floor(at), math.ceil(at)
+            needs[(column, p)] = (lo, hi, at - lo)
+            for rank in (lo, hi):
+                targets.setdefault((column, rank), (vmin, vmax, rank, count))
+    keys = list(targets)
+    columns = {i: k[0] for i, k in enumerate(keys)}
+    state = {i: targets[k] for i, k in enumerate(keys)}  # target -> (lo, hi, rank within, count)
+    found: dict[int, float] = {}
+    for _ in range(MAX_ROUNDS):
+        for i, (lo, hi, _, _) in state.items():
+            if i not in found and lo == hi:
+                found[i] = lo
+        wide = [i for i, s in state.items() if i not in found and s[3] > final_rows]
+        if not wide:
+            break
+        state.update(_refine(values, *_group_windows(state, columns, wide), bins))
+    rest = [i for i in state if i not in found]
+    if rest:
+        found.update(_finish(values, *_group_windows(state, columns, rest)))
+    value_at = {keys[i]: v for i, v in found.items()}
+    out = {}
+    for column, count, _, _ in stats:
+        if not count:
+            continue
+        qs = []
+        for p in QUARTILES:
+            lo, hi, frac = needs[(column, p)]
+            v_lo, v_hi = value_at[(column, lo)], value_at[(column, hi)]
+            qs.append(v_lo + (v_hi - v_lo) * frac)
+        out[column] = tuple(qs)
+    return out
 
 
 def describe_numeric(
@@ -181,6 +235,8 @@ def describe_numeric(
     columns: Sequence[str] | None = None,
     exact: bool = True,
     accuracy: int = 10000,
+    final_rows: int = FINAL_WINDOW_ROWS,
+    bins: int = REFINE_BINS,
 ) -> DataFrame:
     """Count, mean, sample standard deviation, min, quartiles and max per numeric column.
 
@@ -188,30 +244,32 @@ def describe_numeric(
     with no values; ``std`` is NULL below two values. With ``exact=True`` the
     quartiles interpolate linearly between neighbouring values; with
     ``exact=False`` they come from ``percentile_approx`` (rank error at most
-    count/accuracy), whose memory does not grow with the data.
+    count/accuracy), whose memory does not grow with the data. ``final_rows`` and
+    ``bins`` tune the exact search (see :func:`_exact_quartiles`).
     """
     columns = list(columns) if columns is not None else numeric_columns(df)
     values = _long_values(df, columns)
-    moments = _moments(values)
+    q = F.percentile_approx("value", list(QUARTILES), accuracy)
+    aggs = [F.count("value"), F.avg("value"), F.stddev_samp("value"), F.min("value"), F.max("value")]
+    if not exact:
+        aggs.append(q)
+    # One row per column: a small result, collected once and reused below.
+    found = {r[0]: tuple(r[1:]) for r in values.groupBy("column").agg(*aggs).collect()}
     if exact:
-        quart = _exact_quartiles(values, moments)
+        stats = [(c, v[0], v[3], v[4]) for c, v in found.items()]
+        quart = _exact_quartiles(values, stats, bins, final_rows)
     else:
-        q = F.percentile_approx("value", list(QUARTILES), accuracy)
-        quart = values.groupBy("column").agg(q.alias("q")).select(
-            "column",
-            F.col("q")[0].alias("q25"),
-            F.col("q")[1].alias("median"),
-            F.col("q")[2].alias("q75"),
-        )
-    order = F.array(*[F.struct(F.lit(c).alias("column"), F.lit(i).alias("position")) for i, c in enumerate(columns)])
-    names = df.sparkSession.range(1).select(F.inline(order))
-    # Every requested column appears, also when it holds no values at all.
-    out = names.join(moments, "column", "left").join(quart, "column", "left")
-    return out.select(
-        "column",
-        F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
-        *[F.col(c).cast("double").alias(c) for c in PROFILE_COLUMNS[2:]],
+        quart = {c: tuple(v[5]) for c, v in found.items()}
+    rows = []
+    for c in columns:
+        count, mean, std, vmin, vmax = found.get(c, (0, None, None, None, None))[:5]
+        q25, median, q75 = quart.get(c, (None, None, None))
+        rows.append((c, count, mean, std, vmin, q25, median, q75, vmax))
+    schema = (
+        "column string, count bigint, mean double, std double, min double, "
+        "q25 double, median double, q75 double, max double"
     )
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def approx_quartiles_by(

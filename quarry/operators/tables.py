@@ -160,20 +160,71 @@ def _sort_key(c: str | Column) -> Column:
     return quoted(c).asc_nulls_first() if isinstance(c, str) else c
 
 
-def preview(df: DataFrame, n: int = 20, order_by: Sequence[str | Column] | None = None) -> DataFrame:
+# Largest number of rows the final top-k merge may receive before the input is
+# first narrowed with a cutoff on the leading sort key.
+TOP_K_MERGE_ROWS = 2_000_000
+_CUTOFF_TYPES = (T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
+def leading_key_bound(df: DataFrame, key: str, n: int, accuracy: int = 1_000_000) -> Column | None:
+    """A filter that keeps every row able to rank among the first ``n`` by ``key`` (ascending, NULLs first).
+
+    Rows with NULL keys come first, then the smallest keys. An approximate
+    quantile proposes a cutoff a little past rank ``n``, and a count confirms
+    that at least ``n`` rows fall at or below it; ties at the cutoff are all
+    kept, so the filter never drops a row of the true top ``n``. Three narrow
+    aggregates over one column; the filter then reaches the Parquet scan. Returns
+    None when no useful bound exists.
+    """
+    c = quoted(key)
+    if not isinstance(df.schema[key].dataType, _CUTOFF_TYPES):
+        return None
+    counts = df.agg(F.count(F.lit(1)).alias("rows"), F.count(c).alias("keyed")).first()
+    nulls = counts["rows"] - counts["keyed"]
+    if nulls >= n:
+        return c.isNull()
+    need = n - nulls
+    if counts["keyed"] <= need:
+        return None
+    share = min(1.0, need / counts["keyed"] + 2.0 / accuracy)
+    cutoff = df.agg(F.percentile_approx(c, share, accuracy)).first()[0]
+    if cutoff is None or df.where(c <= F.lit(cutoff)).count() < need:
+        return None
+    return c.isNull() | (c <= F.lit(cutoff))
+
+
+def preview(
+    df: DataFrame,
+    n: int = 20,
+    order_by: Sequence[str | Column] | None = None,
+    max_merge_rows: int = TOP_K_MERGE_ROWS,
+) -> DataFrame:
     """The first ``n`` rows in a fixed order.
 
     Plain names sort ascending with NULLs first; Columns are used as given. The
     default order is every column in table order. Spark plans this as a top-k
-    (TakeOrderedAndProject): each task keeps ``n`` rows, so nothing is fully sorted.
+    (TakeOrderedAndProject): each task keeps ``n`` rows and one task merges them,
+    so nothing is fully sorted. When that merge would receive more than
+    ``max_merge_rows`` rows (``n`` per input partition), the input is first
+    narrowed by :func:`leading_key_bound`.
     """
     keys = list(order_by) if order_by is not None else df.columns
+    first = keys[0] if keys else None
+    if isinstance(first, str) and n * df.rdd.getNumPartitions() > max_merge_rows:
+        bound = leading_key_bound(df, first, n)
+        if bound is not None:
+            df = df.where(bound)
     return df.orderBy(*[_sort_key(k) for k in keys]).limit(n)
 
 
-def cap_rows(df: DataFrame, n: int, order_by: Sequence[str | Column] | None = None) -> DataFrame:
+def cap_rows(
+    df: DataFrame,
+    n: int,
+    order_by: Sequence[str | Column] | None = None,
+    max_merge_rows: int = TOP_K_MERGE_ROWS,
+) -> DataFrame:
     """Keep the first ``n`` rows in a fixed order, as before a capped load."""
-    return preview(df, n, order_by)
+    return preview(df, n, order_by, max_merge_rows)
 
 
 def take_groups(summary: DataFrame, n: int, order_by: Sequence[str | Column]) -> DataFrame:

@@ -106,6 +106,18 @@ def test_preview_is_top_k_with_nulls_first(spark):
     assert "TakeOrderedAndProject" in physical_plan(cap_rows(df, 2, ["k"]))
 
 
+def test_narrowed_top_k_equals_plain_top_k(spark, sf_medium):
+    raw = spark.read.parquet(f"{sf_medium}/sales_records.parquet").repartition(16)
+    order = ["order_id", *[c for c in raw.columns if c != "order_id"]]
+    for n in (1, 20, 5000):
+        plain = cap_rows(raw, n, order).collect()
+        narrowed = cap_rows(raw, n, order, max_merge_rows=0).collect()
+        assert narrowed == plain
+    with_nulls = spark.createDataFrame([(None, "a")] * 3 + [(i, "b") for i in range(50)], "k int, s string")
+    assert cap_rows(with_nulls, 2, ["k", "s"], max_merge_rows=0).collect() == cap_rows(with_nulls, 2, ["k", "s"]).collect()
+    assert cap_rows(with_nulls, 10, ["k", "s"], max_merge_rows=0).collect() == cap_rows(with_nulls, 10, ["k", "s"]).collect()
+
+
 def test_first_matches_and_positional_zip(spark):
     titles = spark.createDataFrame([(1, 0, "t0"), (1, 1, "t1"), (1, 2, "t2")], "page_id long, pos int, title string")
     prices = spark.createDataFrame([(1, 0, "p0"), (1, 1, "p1")], "page_id long, pos int, price string")
@@ -184,3 +196,15 @@ def test_profile_columns(spark):
     df = spark.createDataFrame([("", None), (None, 1)], "s string, `n.x` bigint")
     got = [tuple(r) for r in profile_columns(df).collect()]
     assert got == [("s", 1, "string", 1), ("n.x", 2, "bigint", 1)]
+
+
+def test_exact_quartiles_by_refinement_match_numpy(spark):
+    import numpy as np
+
+    # Heavy-tailed values with many repeats, so buckets are uneven and ranks fall inside runs.
+    vals = [float(int(1.7 ** (i % 37)) % 997) * (1 + (i % 3)) for i in range(6000)] + [1e12, -5.5]
+    df = spark.createDataFrame([(v, i % 11) for i, v in enumerate(vals)], "d double, k int")
+    got = {r.column: r for r in describe_numeric(df, final_rows=50, bins=8).collect()}
+    for col, data in (("d", vals), ("k", [i % 11 for i in range(len(vals))])):
+        for name, p in (("q25", 25), ("median", 50), ("q75", 75)):
+            assert got[col][name] == pytest.approx(float(np.percentile(np.array(data, dtype=float), p)), rel=1e-12)
