@@ -2,8 +2,9 @@
 
 Pages are parsed on the executors with the standard library's ``html.parser``
 inside ``mapInArrow``: one parse per page, all requested fields at once, Arrow
-batches in and out, no shuffle. Only the extraction runs in Python; cleaning
-the extracted text is left to Spark expressions.
+batches in and out. Only the markup and the page id reach Python, and nothing
+is shuffled unless the input has fewer splits than the cluster has cores.
+Cleaning the extracted text is left to Spark expressions.
 
 Parsing rules, chosen to be predictable on malformed markup:
 
@@ -199,6 +200,21 @@ def _page_lists(id_col, html_col, lists):
     return run
 
 
+def _spread(pages: DataFrame) -> DataFrame:
+    """Spread pages over the cluster's cores when the input arrives in fewer splits.
+
+    Parsing is CPU-bound Python, so a table stored as one large row group would
+    otherwise be parsed by a single task. Inputs already split at least that
+    finely (the usual case for large tables) are left as they are: no shuffle.
+    """
+    if pages.isStreaming:
+        return pages
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def _ship_by_value() -> None:
     # Executors may not have this package installed; send this module's code
     # with the task instead of a reference to it.
@@ -224,7 +240,7 @@ def html_elements(
     _ship_by_value()
     schema = f"{id_col} bigint, pos int, " + ", ".join(f"`{n}` string" for n in fields)
     fn = _element_rows(id_col, html_col, tag, css_class, dict(fields))
-    return pages.select(id_col, html_col).mapInArrow(fn, schema)
+    return _spread(pages.select(id_col, html_col)).mapInArrow(fn, schema)
 
 
 def html_lists(
@@ -242,7 +258,8 @@ def html_lists(
     _check({n: spec for n, (_, _, spec) in lists.items()})
     _ship_by_value()
     schema = f"{id_col} bigint, " + ", ".join(f"`{n}` array<string>" for n in lists)
-    return pages.select(id_col, html_col).mapInArrow(_page_lists(id_col, html_col, dict(lists)), schema)
+    fn = _page_lists(id_col, html_col, dict(lists))
+    return _spread(pages.select(id_col, html_col)).mapInArrow(fn, schema)
 
 
 def html_select_text(pages: DataFrame, tag: str, css_class: str | None = None) -> DataFrame:
