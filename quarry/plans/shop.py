@@ -17,6 +17,7 @@ from quarry.operators.html import html_elements, html_lists
 from quarry.operators.summaries import bar_series
 from quarry.operators.tables import zip_arrays
 from quarry.session import read_table
+from quarry.sinks import sink_parquet
 
 TABLE = "shop_pages"
 KEPT_PRICES = 12
@@ -86,3 +87,15 @@ def shop_price_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shop_item_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link target and title of the first link inside each product item."""
     return item_links(read_table(spark, tables_dir, TABLE))
+
+
+# --- whole job: sources and sinks bound ---------------------------------------
+
+
+def run_product_prices_job(spark: SparkSession, pages: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Parse landed pages once, write the paired detail as Parquet and the chart series from it."""
+    sink_parquet(paired_prices(page_lists(pages)), f"{out_dir}/detail", mode="overwrite")
+    detail = spark.read.parquet(f"{out_dir}/detail")
+    series = bar_series(detail, "product", "price", "sum", "price")
+    sink_parquet(series, f"{out_dir}/series", mode="overwrite")
+    return {"detail": detail, "series": series}
