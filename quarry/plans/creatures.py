@@ -10,6 +10,7 @@ recodes the type Bug as Stone before averaging HP per type.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.functions import replace_text, row_sum
 from quarry.operators.summaries import (
@@ -146,6 +147,18 @@ def creature_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_by(read_table(spark, tables_dir, TABLE), "type_1")
 
 
+def total_mismatches(raw: DataFrame) -> DataFrame:
+    """Rows whose stored total is not the sum of the six stats (NULL-safe), with both values."""
+    computed = row_sum("hp", "attack", "defense", "sp_atk", "sp_def", "speed")
+    checked = raw.select("creature_no", "name", "total", computed.alias("computed_total"))
+    return checked.where(~F.col("total").eqNullSafe(F.col("computed_total")))
+
+
+def creature_total_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit of the stored totals that the recomputation replaces."""
+    return total_mismatches(read_table(spark, tables_dir, TABLE))
+
+
 # --- whole jobs: sources and sinks bound --------------------------------------
 
 
@@ -234,6 +247,11 @@ CREATURE_TYPE_HP_SQL = (
     f"SELECT type_1, avg(\"HP\") AS average_hp FROM ({CREATURE_TOTALS_SQL}) GROUP BY type_1"
 )
 CREATURE_TYPE_COUNTS_SQL = "SELECT type_1, count(*) AS count FROM creature_stats GROUP BY type_1"
+CREATURE_TOTAL_MISMATCHES_SQL = (
+    "SELECT creature_no, name, total, computed_total FROM (SELECT creature_no, name, total, "
+    "CAST(hp + attack + defense + sp_atk + sp_def + speed AS INTEGER) AS computed_total "
+    "FROM creature_stats) WHERE total IS DISTINCT FROM computed_total"
+)
 
 
 def _numeric_sql() -> str:

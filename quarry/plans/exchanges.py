@@ -73,6 +73,30 @@ def exchange_update_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_by(exchange_listing(spark, tables_dir), "last_updated")
 
 
+LISTING_COLUMNS = ["id", "name", "description", "active", "rank", "markets", "message", "last_updated"]
+
+
+def latest_listing(payloads: DataFrame) -> DataFrame:
+    """One row per exchange id: its listing from the most recently fetched payload.
+
+    Ties on fetch time go to the larger payload id, then the later position.
+    ``max_by`` keeps one candidate per id in each task before the shuffle, so an
+    exchange present in every payload costs one row per task, not one per payload.
+    """
+    rows = json_array_rows(payloads, "body", EXCHANGE_FIELDS, keep=["payload_id", "fetched_at"])
+    flat = flat_listing(rows)
+    newest = F.max_by(
+        F.struct(*LISTING_COLUMNS, "payload_id", "fetched_at"),
+        F.struct("fetched_at", "payload_id", "pos"),
+    )
+    return flat.groupBy("id").agg(newest.alias("row")).select("row.*")
+
+
+def exchange_latest_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current listing: each exchange once, as last fetched."""
+    return latest_listing(read_table(spark, tables_dir, TABLE))
+
+
 def exchange_bad_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads quarantined because their body is not a JSON array."""
     return bad_payloads(read_table(spark, tables_dir, TABLE))
@@ -124,3 +148,17 @@ EXCHANGE_BAD_PAYLOADS_SQL = (
     "SELECT payload_id, fetched_at, source FROM exchange_payloads "
     "WHERE NOT json_valid(body) OR json_type(CAST(body AS JSON)) <> 'ARRAY'"
 )
+EXCHANGE_LATEST_LISTING_SQL = (
+    f"WITH p AS (SELECT payload_id, fetched_at, json_transform(body, '{_SHAPE}') AS arr "
+    "FROM exchange_payloads WHERE json_valid(body) AND json_type(CAST(body AS JSON)) = 'ARRAY'), "
+    "e AS (SELECT payload_id, fetched_at, generate_subscripts(arr, 1) - 1 AS pos, unnest(arr) AS el FROM p), "
+    "f AS (SELECT coalesce(el.id, '0') AS id, coalesce(el.name, '0') AS name, "
+    "coalesce(el.description, '0') AS description, coalesce(el.active, false) AS active, "
+    "coalesce(el.rank, 0) AS rank, coalesce(el.markets, 0) AS markets, "
+    "coalesce(el.message, '0') AS message, "
+    f"CASE WHEN regexp_full_match({_DAY}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+    f"THEN CAST(try_strptime({_DAY}, '%Y-%m-%d') AS DATE) END AS last_updated, "
+    "payload_id, fetched_at, pos FROM e) "
+    "SELECT id, name, description, active, rank, markets, message, last_updated, payload_id, fetched_at "
+    "FROM f QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, payload_id DESC, pos DESC) = 1"
+)

@@ -92,6 +92,17 @@ def housing_buyer_quartiles_approx(spark: SparkSession, tables_dir: str) -> Data
     return approx_quartiles_by(read_table(spark, tables_dir, TABLE), "region", "buyer_average")
 
 
+def copy_groups(docs: DataFrame) -> DataFrame:
+    """Documents equal in every field but ``_id``, with their number of copies (two or more)."""
+    content = [c for c in docs.columns if c != "_id"]
+    return docs.groupBy(*content).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+
+
+def housing_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-inserted housing documents, which the regional means count once per copy."""
+    return copy_groups(read_table(spark, tables_dir, TABLE))
+
+
 # --- whole job: sources and sinks bound ---------------------------------------
 
 
@@ -131,6 +142,11 @@ HOUSING_PRICES_SQL = (
 HOUSING_REGION_MEANS_SQL = (
     "SELECT region, avg(buyer_average) AS average FROM housing_docs GROUP BY region"
 )
+HOUSING_COPY_GROUPS_SQL = (
+    "SELECT \"Date\", region, buyer_average, average_invoice, average_monthly, average_annual, "
+    "occupier_average_price, occupier_average_index, occupier_average_monthly, "
+    "occupier_average_annual, count(*) AS copies FROM housing_docs GROUP BY ALL HAVING count(*) > 1"
+)
 HOUSING_DATE_REJECTS_SQL = (
     f"SELECT _id, \"Date\" FROM housing_docs WHERE \"Date\" IS NOT NULL AND NOT {_VALID_DAY_FIRST}"
 )

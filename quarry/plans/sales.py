@@ -117,6 +117,38 @@ def date_pattern_check(raw: DataFrame) -> DataFrame:
     )
 
 
+LANDING_COLUMNS = ("source_file", "ingested_at")
+
+
+def order_corrections(raw: DataFrame) -> DataFrame:
+    """Order ids landed with more than one distinct line content, and their latest landing.
+
+    ``lines`` counts every landed line of the id, ``versions`` its distinct
+    contents (landing columns aside, so exact repeats are one version).
+    ``latest_file`` and ``latest_ingested_at`` name the landing with the
+    greatest (ingested_at, source_file). Both aggregates group on ``order_id``
+    with map-side partial aggregation; the join meets two outputs already
+    partitioned on that key.
+    """
+    keyed = raw.where(F.col("order_id").isNotNull())
+    content = [c for c in raw.columns if c not in LANDING_COLUMNS]
+    versions = keyed.select(*content).distinct().groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("versions")
+    )
+    latest = F.max_by(F.struct("ingested_at", "source_file"), F.struct("ingested_at", "source_file"))
+    landings = keyed.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"), latest.alias("latest"))
+    return (
+        landings.join(versions.where("versions > 1"), "order_id")
+        .select(
+            "order_id",
+            "lines",
+            "versions",
+            F.col("latest.source_file").alias("latest_file"),
+            F.col("latest.ingested_at").alias("latest_ingested_at"),
+        )
+    )
+
+
 # --- queries over the landed table ------------------------------------------
 
 
@@ -190,6 +222,11 @@ def item_type_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_values(read_table(spark, tables_dir, TABLE), "item_type")
 
 
+def sales_order_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order ids that were corrected after landing, with their latest landing."""
+    return order_corrections(read_table(spark, tables_dir, TABLE))
+
+
 def sales_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 20 landed lines by order id, then every other column."""
     raw = read_table(spark, tables_dir, TABLE)
@@ -354,3 +391,18 @@ SALES_PREVIEW_SQL = (
     )
     + " LIMIT 20"
 )
+
+_CONTENT_COLS = (
+    "region, country, item_type, sales_channel, order_priority, orderdate, order_id, ship_date, "
+    "units_sold, unit_price, unit_cost, total_revenue, total_cost, total_profit"
+)
+SALES_ORDER_CORRECTIONS_SQL = (
+    "WITH s AS (SELECT * FROM sales_records WHERE order_id IS NOT NULL), "
+    f"v AS (SELECT order_id, count(*) AS versions FROM (SELECT DISTINCT {_CONTENT_COLS} FROM s) "
+    "GROUP BY order_id HAVING count(*) > 1), "
+    "l AS (SELECT order_id, count(*) AS lines, max(ingested_at) AS latest_ingested_at FROM s GROUP BY order_id), "
+    "f AS (SELECT s.order_id, max(s.source_file) AS latest_file FROM s JOIN l "
+    "ON s.order_id = l.order_id AND s.ingested_at = l.latest_ingested_at GROUP BY s.order_id) "
+    "SELECT l.order_id, l.lines, v.versions, f.latest_file, l.latest_ingested_at "
+    "FROM l JOIN v ON l.order_id = v.order_id JOIN f ON l.order_id = f.order_id"
+)

@@ -168,6 +168,31 @@ def test_shop_texts_and_links(spark, data_root):
     assert any("\t" in t for _, _, t in got_texts)
 
 
+def test_general_pages_match_plain_python(spark, data_root):
+    from quarry.plans import pages as page_queries
+
+    folder = os.path.join(data_root, "sf0.01")
+    pages = _pages(spark, folder, "pages")
+    want_ads, want_heads, want_links = [], [], []
+    for page_id, html in pages:
+        root = parse_html(html)
+        want_ads += [(page_id, i, el.text()) for i, el in enumerate(root.find_all("div", "ad"))]
+        for i, el in enumerate(root.find_all("article")):
+            h = el.find("h1")
+            want_heads.append((page_id, i, h.text() if h else None))
+        for i, el in enumerate(root.find_all("li")):
+            a = el.find("a")
+            want_links.append((page_id, i, a.attrs.get("href") if a else None))
+    for fn, want in (
+        (page_queries.page_ad_texts, want_ads),
+        (page_queries.page_article_headings, want_heads),
+        (page_queries.page_nav_links, want_links),
+    ):
+        got = [tuple(r) for r in fn(spark, folder).collect()]
+        assert sorted(got, key=repr) == sorted(want, key=repr)
+    assert len(want_ads) == len(pages)
+
+
 @pytest.mark.parametrize("html", ["<div class='product-item'><a>no title</a></div>", "<div class='product-item'></div>"])
 def test_missing_link_or_title_gives_null(spark, html):
     pages = spark.createDataFrame([(1, html)], "page_id long, html string")

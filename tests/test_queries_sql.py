@@ -68,6 +68,10 @@ CASES = [
     (countries, "deaths_by_country"),
     (countries, "continent_death_totals"),
     (countries, "country_payload_errors"),
+    (sales, "sales_order_corrections"),
+    (creatures, "creature_total_mismatches"),
+    (housing, "housing_copy_groups"),
+    (exchanges, "exchange_latest_listing"),
 ]
 
 
