@@ -18,7 +18,7 @@ from quarry.operators.html import html_records
 from quarry.operators.summaries import bar_series
 from quarry.operators.tables import preview
 from quarry.session import read_table
-from quarry.sinks import sink_jdbc_overwrite, sink_parquet
+from quarry.sinks import publish_version, sink_jdbc_overwrite
 
 TABLE = "book_pages"
 
@@ -93,12 +93,11 @@ def run_book_prices_job(
     conn: Mapping[str, str] | None = None,
     table: str = "book_prices",
 ) -> dict[str, DataFrame]:
-    """Parse landed pages (no second fetch), write the detail as Parquet and replace the database table.
+    """Parse landed pages (no second fetch), publish the detail as Parquet and replace the database table.
 
     The database load reads the Parquet just written, so pages are parsed once.
     """
-    sink_parquet(book_listing(pages), f"{out_dir}/detail", mode="overwrite")
-    detail = spark.read.parquet(f"{out_dir}/detail")
+    detail = spark.read.parquet(publish_version(book_listing(pages), f"{out_dir}/detail"))
     if conn is not None:
         sink_jdbc_overwrite(detail, conn, table)
     return {"detail": detail, "series": price_series(detail)}

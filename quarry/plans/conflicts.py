@@ -15,7 +15,7 @@ from quarry.functions import first_token
 from quarry.operators.summaries import count_by
 from quarry.operators.tables import drop_columns, replace_with_last
 from quarry.session import read_table
-from quarry.sinks import sink_csv, sink_object_store, sink_parquet
+from quarry.sinks import publish_version
 from quarry.sources.files import scan_parquet
 from quarry.sources.jdbc import RangePartitioning, scan_jdbc_query
 
@@ -71,14 +71,13 @@ def run_conflict_job(
     counts are then computed from the staged files.
     """
     raw = scan_jdbc_query(spark, conn, source_sql, partitioning)
-    sink_parquet(raw, f"{out_dir}/staged", mode="overwrite")
-    staged = scan_parquet(spark, f"{out_dir}/staged")
+    staged = scan_parquet(spark, publish_version(raw, f"{out_dir}/staged"))
     summary = count_by(staged, "Actors")
     detail = conflict_detail(staged)
-    sink_csv(summary, f"{out_dir}/summary", mode="overwrite")
-    sink_parquet(detail, f"{out_dir}/detail", mode="overwrite")
+    publish_version(summary, f"{out_dir}/summary", "csv")
+    publish_version(detail, f"{out_dir}/detail")
     if publish_uri is not None:
-        sink_object_store(detail, publish_uri, "parquet", mode="overwrite")
+        publish_version(detail, publish_uri)
     return {"detail": detail, "summary": summary}
 
 

@@ -28,7 +28,7 @@ from quarry.operators.tables import (
     rename_columns,
 )
 from quarry.session import read_table
-from quarry.sinks import sink_csv, sink_documents, sink_json_records, sink_parquet
+from quarry.sinks import publish_version, sink_documents
 from quarry.sources.files import scan_csv, scan_csv_inferred
 
 TABLE = "creature_stats"
@@ -167,16 +167,16 @@ def run_creature_documents_job(
 ) -> dict[str, DataFrame]:
     """Read the export by its header, publish complete rows as Parquet and as documents.
 
-    The detail replaces earlier Parquet output; documents are appended, so a
-    rerun appends them again (the incremental job avoids that). The legendary
-    counts are written as JSON records.
+    The detail is published as a new Parquet version; documents are appended,
+    so a rerun appends them again (the incremental job avoids that). The
+    legendary counts are written as JSON records.
     """
     raw = scan_csv_inferred(spark, export_uri)
     detail = creature_detail(raw)
     summary = count_by(detail, "legendary" if "legendary" in detail.columns else "Legendary")
-    sink_parquet(detail, f"{out_dir}/detail", mode="overwrite")
+    publish_version(detail, f"{out_dir}/detail")
     sink_documents(detail, collection)
-    sink_json_records(summary, f"{out_dir}/summary", mode="overwrite")
+    publish_version(summary, f"{out_dir}/summary", "json")
     return {"detail": detail, "summary": summary}
 
 
@@ -189,7 +189,7 @@ def run_creature_profile_job(spark: SparkSession, export_uri: str, out_dir: str)
         "types": profile_columns(raw),
         "detail": profile_detail(raw),
     }
-    sink_csv(outputs["detail"], f"{out_dir}/detail", mode="overwrite")
+    publish_version(outputs["detail"], f"{out_dir}/detail", "csv")
     return outputs
 
 
@@ -199,7 +199,7 @@ def run_creature_totals_job(
     """Read the roster by position, recompute totals, write the detail as Parquet."""
     raw = scan_csv(spark, export_uri, ROSTER_SCHEMA, header=header)
     detail = roster_totals(raw)
-    sink_parquet(detail, f"{out_dir}/detail", mode="overwrite")
+    publish_version(detail, f"{out_dir}/detail")
     return {"detail": detail, "summary": type_hp(detail)}
 
 

@@ -16,7 +16,7 @@ from quarry.functions import iso_date
 from quarry.operators.summaries import count_by
 from quarry.operators.tables import drop_nested, fill_nulls, project, replace_with_last
 from quarry.session import read_table
-from quarry.sinks import sink_csv, sink_object_store
+from quarry.sinks import publish_version
 from quarry.sources.web import json_array_rows
 
 TABLE = "exchange_payloads"
@@ -116,9 +116,9 @@ def run_exchange_job(
         "quarantine": bad_payloads(payloads),
     }
     for name in ("listing", "descriptions"):
-        sink_csv(outputs[name], f"{out_dir}/{name}", mode="overwrite")
+        publish_version(outputs[name], f"{out_dir}/{name}", "csv")
         if publish_uri is not None:
-            sink_object_store(outputs[name], f"{publish_uri}/{name}", "csv", mode="overwrite")
+            publish_version(outputs[name], f"{publish_uri}/{name}", "csv")
     return outputs
 
 

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.session import read_table
-from quarry.sinks import sink_parquet
+from quarry.sinks import publish_version
 from quarry.sources.web import Transport, fetch_urls
 
 PAGE_TABLES = ("book_pages", "shop_pages")
@@ -43,9 +43,13 @@ def land_pages(
     concurrency: int = 8,
     transport: Transport | None = None,
 ) -> DataFrame:
-    """Fetch and write the results as Parquet (replacing earlier output); return the landed table."""
-    sink_parquet(fetch_listing_pages(urls, headers, concurrency, transport), target, mode="overwrite")
-    return spark.read.parquet(target)
+    """Fetch, publish the results as a new Parquet version under ``target``, and return them.
+
+    Parsing jobs read this landed copy, so Spark re-running a parse never
+    repeats a request.
+    """
+    fetched = fetch_listing_pages(urls, headers, concurrency, transport)
+    return spark.read.parquet(publish_version(fetched, target))
 
 
 def land_listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from quarry.operators.summaries import (
 )
 from quarry.operators.tables import cap_rows, drop_columns, drop_null_rows, preview
 from quarry.session import read_table
-from quarry.sinks import sink_csv, sink_jdbc_create, sink_warehouse
+from quarry.sinks import publish_version, sink_jdbc_create, sink_warehouse
 from quarry.sources.files import scan_csv
 from quarry.plans.profile_sql import column_profile_sql, numeric_profile_sql
 
@@ -248,12 +248,15 @@ def run_sales_profit_job(
     """The flagship job from the CSV export to its published outputs.
 
     Reads the export with its declared types (a bad cell becomes NULL), writes
-    the typed detail and the region summary as CSV (replacing earlier output),
-    loads the capped slice into a warehouse table that must not exist yet,
-    writes the same slice as CSV, and writes the summary of the slice.
+    the typed detail and the region summary as CSV, loads the capped slice into
+    a warehouse table that must not exist yet, writes the same slice as CSV, and
+    writes the summary of the slice. Each CSV output is a new version under
+    ``out_dir/<name>`` (see :func:`quarry.sinks.read_latest`), so a rerun
+    replaces what readers see without deleting anything.
     """
     raw = scan_csv(spark, export_uri, SALES_SCHEMA, header=header)
-    detail = type_sales(raw)
+    # The export is parsed once; every output is computed from the staged detail.
+    detail = spark.read.parquet(publish_version(type_sales(raw), f"{out_dir}/staged"))
     outputs = {
         "detail": detail,
         "summary": region_profit(detail),
@@ -261,7 +264,7 @@ def run_sales_profit_job(
     }
     outputs["loaded_summary"] = loaded_profit(outputs["loaded"])
     for name, df in outputs.items():
-        sink_csv(df, f"{out_dir}/{name}", mode="overwrite")
+        publish_version(df, f"{out_dir}/{name}", "csv")
     if warehouse is not None:
         sink_warehouse(outputs["loaded"], warehouse, warehouse_schema, warehouse_table)
     return outputs
@@ -277,9 +280,9 @@ def run_sales_clean_job(
 ) -> dict[str, DataFrame]:
     """The second sales job: complete day-first rows into a new database table, plus the chart series."""
     raw = scan_csv(spark, export_uri, SALES_SCHEMA, header=header)
-    detail = clean_sales(raw)
+    detail = spark.read.parquet(publish_version(clean_sales(raw), f"{out_dir}/staged"))
     outputs = {"detail": detail, "summary": mean_by_strict(detail, "region", "total_profit", "mean_profit")}
-    sink_csv(outputs["summary"], f"{out_dir}/summary", mode="overwrite")
+    publish_version(outputs["summary"], f"{out_dir}/summary", "csv")
     if conn is not None:
         sink_jdbc_create(detail, conn, table)
     return outputs

@@ -16,7 +16,7 @@ from quarry.functions import first_token
 from quarry.operators.summaries import mean_by
 from quarry.operators.tables import drop_columns, take_groups
 from quarry.session import read_table
-from quarry.sinks import sink_csv, sink_jdbc_create, sink_json_records
+from quarry.sinks import publish_version, sink_jdbc_create
 from quarry.sources.files import scan_csv
 
 TABLE = "energy_series"
@@ -86,8 +86,8 @@ def run_series_job(
     """Read the CSV by position, publish the kept means as JSON records and the detail as CSV and a new table."""
     raw = scan_csv(spark, csv_uri, SERIES_SCHEMA, header=header)
     outputs = {"summary": category_means(raw), "detail": series_trim(raw)}
-    sink_json_records(outputs["summary"], f"{out_dir}/summary", mode="overwrite")
-    sink_csv(outputs["detail"], f"{out_dir}/detail", mode="overwrite")
+    publish_version(outputs["summary"], f"{out_dir}/summary", "json")
+    publish_version(outputs["detail"], f"{out_dir}/detail", "csv")
     if conn is not None:
         sink_jdbc_create(outputs["detail"], conn, table)
     return outputs

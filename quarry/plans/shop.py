@@ -17,7 +17,7 @@ from quarry.operators.html import html_elements, html_lists
 from quarry.operators.summaries import bar_series
 from quarry.operators.tables import zip_arrays
 from quarry.session import read_table
-from quarry.sinks import sink_parquet
+from quarry.sinks import publish_version
 
 TABLE = "shop_pages"
 KEPT_PRICES = 12
@@ -94,8 +94,7 @@ def shop_item_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_product_prices_job(spark: SparkSession, pages: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Parse landed pages once, write the paired detail as Parquet and the chart series from it."""
-    sink_parquet(paired_prices(page_lists(pages)), f"{out_dir}/detail", mode="overwrite")
-    detail = spark.read.parquet(f"{out_dir}/detail")
+    detail = spark.read.parquet(publish_version(paired_prices(page_lists(pages)), f"{out_dir}/detail"))
     series = bar_series(detail, "product", "price", "sum", "price")
-    sink_parquet(series, f"{out_dir}/series", mode="overwrite")
+    publish_version(series, f"{out_dir}/series")
     return {"detail": detail, "series": series}

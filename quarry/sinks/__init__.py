@@ -2,6 +2,8 @@
 
 from quarry.sinks.files import (
     json_record,
+    publish_version,
+    read_latest,
     sink_csv,
     sink_json_records,
     sink_object_store,
@@ -9,6 +11,7 @@ from quarry.sinks.files import (
     to_json_records,
 )
 from quarry.sinks.stores import (
+    register_table,
     sink_catalog_table,
     sink_documents,
     sink_jdbc_create,
@@ -18,6 +21,9 @@ from quarry.sinks.stores import (
 
 __all__ = [
     "json_record",
+    "publish_version",
+    "read_latest",
+    "register_table",
     "sink_catalog_table",
     "sink_csv",
     "sink_documents",

@@ -1,16 +1,25 @@
-"""File sinks: Parquet, CSV, JSON records and object stores.
-
-Every sink takes a save mode. Recurring jobs pass ``overwrite`` so that a second
-run replaces the first instead of failing on an existing path. Rows go from the
-executors straight to storage; nothing is collected on the driver.
+"""File sinks: Parquet, CSV, JSON records and object stores, plus versioned publishing.
+
+Every sink takes a save mode and defaults to failing on an existing path; a
+caller who wants Spark to replace a path passes ``mode='overwrite'`` knowingly.
+The jobs themselves never delete: a recurring output is published as a new
+``version=`` folder under its base path, and readers take the newest complete
+version (:func:`read_latest`), so a rerun replaces what readers see while a
+failed run leaves the previous version in place. Rows go from the executors
+straight to storage; nothing is collected on the driver.
 """
 
 from __future__ import annotations
 
+import datetime
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+VERSION_COLUMN = "version"
 
 
 def _writer(df: DataFrame, mode: str, partition_by: Sequence[str] | None):
@@ -26,7 +35,7 @@ def sink_parquet(
 
 
 def sink_csv(
-    df: DataFrame, uri: str, mode: str = "overwrite", partition_by: Sequence[str] | None = None
+    df: DataFrame, uri: str, mode: str = "errorifexists", partition_by: Sequence[str] | None = None
 ) -> None:
     """Write CSV with a header and no row index.
 
@@ -44,7 +53,7 @@ def sink_csv(
 
 
 def sink_json_records(
-    df: DataFrame, uri: str, mode: str = "overwrite", partition_by: Sequence[str] | None = None
+    df: DataFrame, uri: str, mode: str = "errorifexists", partition_by: Sequence[str] | None = None
 ) -> None:
     """Write one JSON object per row (JSON Lines), keeping NULL fields as null.
 
@@ -54,15 +63,56 @@ def sink_json_records(
 
 
 def sink_object_store(
-    df: DataFrame, uri: str, format: str = "parquet", mode: str = "overwrite", **options: str
+    df: DataFrame, uri: str, format: str = "parquet", mode: str = "errorifexists", **options: str
 ) -> None:
     """Publish straight to a bucket through its Hadoop file system (s3a://, gs://, abfs://)."""
     if format == "csv":
         sink_csv(df, uri, mode)
+    elif format == "json":
+        sink_json_records(df, uri, mode)
     else:
         df.write.format(format).mode(mode).options(**options).save(uri)
 
 
+def new_version_path(base: str) -> str:
+    """A fresh ``version=`` folder under ``base``; names sort in time order."""
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    return f"{base.rstrip('/')}/{VERSION_COLUMN}={stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def publish_version(df: DataFrame, base: str, format: str = "parquet") -> str:
+    """Write ``df`` as a new version under ``base`` and return its path.
+
+    Earlier versions stay untouched; :func:`read_latest` reads the newest one.
+    """
+    path = new_version_path(base)
+    sink_object_store(df, path, format)
+    return path
+
+
+def read_latest(
+    spark: SparkSession,
+    base: str,
+    format: str = "parquet",
+    schema: str | T.StructType | None = None,
+    **options: str,
+) -> DataFrame:
+    """The newest version published under ``base`` by :func:`publish_version`.
+
+    Only committed files are visible, so a run that failed while writing is
+    skipped in favour of the last complete version.
+    """
+    reader = spark.read.format(format).options(**options)
+    if format == "csv":
+        reader = reader.option("header", True).option("escape", '"')
+    if schema is not None:
+        full = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        reader = reader.schema(T.StructType([*full.fields, T.StructField(VERSION_COLUMN, T.StringType())]))
+    versions = reader.load(base)
+    newest = versions.agg(F.max(VERSION_COLUMN).alias(VERSION_COLUMN))
+    return versions.join(F.broadcast(newest), VERSION_COLUMN).drop(VERSION_COLUMN)
+
+
 def json_record(*cols: str | Column) -> Column:
     """One JSON object per row from the given columns (all by default), NULLs kept."""
     struct = F.struct(*cols) if cols else F.struct("*")

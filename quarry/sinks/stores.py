@@ -11,6 +11,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.sinks.files import publish_version
+
 
 def _jdbc(df: DataFrame, conn: Mapping[str, str], table: str, batch_size: int, partitions: int | None):
     w = df.write.format("jdbc").options(**dict(conn)).option("dbtable", table)
@@ -70,6 +72,26 @@ def sink_documents(df: DataFrame, target: str, format: str = "json", **options:
     w.save(target)
 
 
+def register_table(
+    spark: SparkSession, namespace: str, table: str, location: str, format: str = "parquet"
+) -> None:
+    """Point an external catalog table at ``location``, creating namespace and table if missing.
+
+    Only metadata changes; no files are removed. A managed table of the same name
+    (whose files the catalog owns) is refused rather than repointed.
+    """
+    name = f"`{namespace}`.`{table}`"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    if spark.catalog.tableExists(f"{namespace}.{table}"):
+        kind = spark.catalog.getTable(f"{namespace}.{table}").tableType
+        if kind != "EXTERNAL":
+            raise ValueError(f"{namespace}.{table} is a {kind} table; refusing to repoint it")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(f"{namespace}.{table}")
+    else:
+        spark.sql(f"CREATE TABLE {name} USING {format} LOCATION '{location}'")
+
+
 def sink_catalog_table(
     spark: SparkSession,
     df: DataFrame,
@@ -77,11 +99,12 @@ def sink_catalog_table(
     table: str,
     uri: str,
     format: str = "parquet",
-    mode: str = "overwrite",
-) -> None:
-    """Write files at ``uri`` and register them as a catalog table over that location.
+) -> str:
+    """Publish ``df`` as a new version under ``uri`` and point the catalog table at it.
 
-    The namespace is created when it is missing.
+    Readers of the table switch to the new files once they are complete;
+    earlier versions stay where they are. Returns the new version's path.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
-    df.write.format(format).mode(mode).option("path", uri).saveAsTable(f"`{namespace}`.`{table}`")
+    path = publish_version(df, uri, format)
+    register_table(spark, namespace, table, path, format)
+    return path

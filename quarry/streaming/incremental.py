@@ -7,20 +7,19 @@ checkpoint, and stops. A rerun with nothing new adds nothing, and a run that
 stops half way resumes from the last committed batch without losing or
 repeating rows.
 
-Three output styles are used:
-
-* append to a file sink, whose own commit log makes the output exactly-once;
-* ``foreachBatch`` writing each micro-batch to its own ``batch_id=`` folder in
-  overwrite mode, so a replayed batch replaces itself (used when one batch
-  feeds two outputs, such as accepted rows and a quarantine);
-* a running aggregate whose state lives in the checkpoint, with each batch's
-  complete result written to its own ``epoch=`` folder; readers take the
-  latest epoch.
+Two output styles are used, and neither deletes anything:
+
+* a file sink, whose commit log makes the output exactly-once. When one batch
+  feeds several outputs (accepted rows and a quarantine), they share one sink
+  partitioned by an ``outcome`` column, and readers select their outcome;
+* a running aggregate whose state lives in the checkpoint. Each batch appends
+  its complete result to its own ``epoch=`` folder, and readers take the newest
+  epoch, one row per key, so a replayed batch that appends again changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +28,8 @@ from pyspark.sql import types as T
 
 from quarry.session import state_dir
 
+OUTCOME = "outcome"
+
 
 def stream_path(uri: str) -> str:
     """A path the file stream source accepts for a folder or for a single file.
@@ -62,18 +63,20 @@ def run_available(
     output: str,
     checkpoint: str,
     format: str = "parquet",
+    partition_by: Sequence[str] = (),
     **options: str,
 ) -> None:
     """Append what is available to a file sink, then stop."""
-    query = (
+    writer = (
         stream.writeStream.format(format)
         .outputMode("append")
         .options(**options)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start(output)
     )
-    query.awaitTermination()
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.start(output).awaitTermination()
 
 
 def refresh_incremental(
@@ -94,51 +97,48 @@ def refresh_incremental(
     run_available(stream, target, checkpoint, target_format)
 
 
-def run_available_batches(
-    stream: DataFrame,
-    outputs: Mapping[str, Callable[[DataFrame], DataFrame]],
-    folder: str,
-    checkpoint: str,
-    format: str = "parquet",
-) -> None:
-    """Write several outputs of each micro-batch, then stop.
+def run_available_outcomes(stream: DataFrame, output: str, checkpoint: str) -> None:
+    """Append rows carrying an ``outcome`` column to one sink partitioned by it, then stop."""
+    run_available(stream, output, checkpoint, "parquet", partition_by=[OUTCOME])
 
-    ``outputs`` maps an output name to a function of the batch. Each batch goes
-    to ``folder/<name>/batch_id=<id>`` in overwrite mode, so a batch replayed
-    after a failure replaces its earlier attempt instead of adding to it.
-    """
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for name, build in outputs.items():
-                build(batch).write.mode("overwrite").format(format).save(
-                    f"{folder}/{name}/batch_id={batch_id}"
-                )
-        finally:
-            batch.unpersist()
+def _as_struct(schema: str | T.StructType) -> T.StructType:
+    return T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def read_output(
+    spark: SparkSession, path: str, schema: str | T.StructType, format: str = "parquet"
+) -> DataFrame:
+    """Read accumulated output; before the first batch there is none, which reads as empty."""
+    try:
+        return spark.read.format(format).schema(schema).load(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
 
-    query = (
-        stream.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+
+def read_outcome(
+    spark: SparkSession, path: str, schema: str | T.StructType, outcome: str
+) -> DataFrame:
+    """The rows of one outcome written by :func:`run_available_outcomes`."""
+    full = _as_struct(schema)
+    with_outcome = T.StructType([*full.fields, T.StructField(OUTCOME, T.StringType())])
+    rows = read_output(spark, path, with_outcome)
+    return rows.where(F.col(OUTCOME) == outcome).select(*[f"`{f.name}`" for f in full.fields])
 
 
 def run_available_snapshots(
     aggregate: DataFrame, folder: str, checkpoint: str, format: str = "parquet"
 ) -> None:
-    """Keep a running aggregate in the checkpoint and write its complete result per batch.
+    """Keep a running aggregate in the checkpoint and append its complete result per batch.
 
-    Each batch writes ``folder/epoch=<id>`` in overwrite mode; :func:`latest_snapshot`
-    reads the newest one. The state holds one row per group, so its size follows
-    the number of groups, not the number of rows.
+    The state holds one row per group, so its size follows the number of
+    groups, not the number of rows. :func:`latest_snapshot` reads the result.
     """
 
     def write(result: DataFrame, batch_id: int) -> None:
-        result.write.mode("overwrite").format(format).save(f"{folder}/epoch={batch_id}")
+        result.write.mode("append").format(format).save(f"{folder}/epoch={batch_id}")
 
     query = (
         aggregate.writeStream.outputMode("complete")
@@ -150,32 +150,24 @@ def run_available_snapshots(
     query.awaitTermination()
 
 
-def read_output(
-    spark: SparkSession, path: str, schema: str | T.StructType, format: str = "parquet"
+def latest_snapshot(
+    spark: SparkSession, path: str, schema: str | T.StructType, keys: Sequence[str]
 ) -> DataFrame:
-    """Read accumulated output; before the first batch there is none, which reads as empty."""
-    try:
-        return spark.read.format(format).schema(schema).load(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
+    """The newest complete result written by :func:`run_available_snapshots`, one row per key.
 
-
-def read_batches(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
-    """All rows written by :func:`run_available_batches` for one output, without ``batch_id``."""
-    full = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    with_batch = T.StructType([*full.fields, T.StructField("batch_id", T.LongType())])
-    return read_output(spark, path, with_batch).drop("batch_id")
-
-
-def latest_snapshot(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
-    """The newest complete result written by :func:`run_available_snapshots`."""
-    full = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    A batch replayed after a failure appends its result a second time; taking
+    one row per key removes that copy.
+    """
+    full = _as_struct(schema)
     with_epoch = T.StructType([*full.fields, T.StructField("epoch", T.LongType())])
     snapshots = read_output(spark, path, with_epoch)
     newest = snapshots.agg(F.max("epoch").alias("epoch"))
-    return snapshots.join(F.broadcast(newest), "epoch").drop("epoch")
+    latest = snapshots.join(F.broadcast(newest), "epoch")
+    values = [f.name for f in full.fields if f.name not in keys]
+    picked = latest.groupBy(*keys).agg(F.max(F.struct(*values)).alias("v"))
+    return picked.select(*keys, *[F.col("v").getField(v).alias(v) for v in values]).select(
+        *[f.name for f in full.fields]
+    )
 
 
 def job_state(spark: SparkSession, job: str, source: str, state: str | None = None) -> str:

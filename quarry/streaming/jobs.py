@@ -19,13 +19,14 @@ from pyspark.sql import types as T
 from quarry.plans import books, catalog, conflicts, creatures, exchanges, housing, sales, series
 from quarry.session import table_path
 from quarry.streaming.incremental import (
+    OUTCOME,
     job_state,
     latest_snapshot,
-    read_batches,
+    read_outcome,
     read_output,
     read_stream,
     refresh_incremental,
-    run_available_batches,
+    run_available_outcomes,
     run_available_snapshots,
 )
 
@@ -42,6 +43,7 @@ CONFLICT_SCHEMA = (
 PAGE_SCHEMA = "page_id BIGINT, url STRING, fetched_at TIMESTAMP_NTZ, html STRING"
 PAYLOAD_SCHEMA = "payload_id BIGINT, fetched_at TIMESTAMP_NTZ, source STRING, body STRING"
 POST_SCHEMA = "post_id BIGINT, posted_at TIMESTAMP_NTZ, title STRING, price STRING"
+TYPED_POST_SCHEMA = POST_SCHEMA + ", price_int INT, error STRING"
 
 
 def _output_schema(
@@ -105,43 +107,53 @@ def exchange_listing_stream(spark: SparkSession, tables_dir: str, state: str | N
     """Flat exchange listing from payloads as they are fetched; unreadable bodies quarantined."""
     src = table_path(tables_dir, exchanges.TABLE)
     folder = job_state(spark, "exchange_listing_stream", src, state)
-
-    def listing(batch: DataFrame) -> DataFrame:
-        return exchanges.flat_listing(exchanges.exchange_rows(batch))
-
-    run_available_batches(
-        read_stream(spark, src, PAYLOAD_SCHEMA),
-        {"listing": listing, "quarantine": exchanges.bad_payloads},
-        folder,
+    run_available_outcomes(
+        _listing_or_quarantine(read_stream(spark, src, PAYLOAD_SCHEMA)),
+        f"{folder}/output",
         f"{folder}/checkpoint",
     )
-    return read_batches(spark, f"{folder}/listing", _output_schema(spark, listing, PAYLOAD_SCHEMA))
+    schema = _output_schema(spark, _listing, PAYLOAD_SCHEMA)
+    return read_outcome(spark, f"{folder}/output", schema, "listing")
+
+
+def _listing(payloads: DataFrame) -> DataFrame:
+    return exchanges.flat_listing(exchanges.exchange_rows(payloads))
+
+
+def _listing_or_quarantine(payloads: DataFrame) -> DataFrame:
+    # Listing rows and refused payloads go to one sink, told apart by outcome.
+    listing = _listing(payloads).withColumn(OUTCOME, F.lit("listing"))
+    refused = exchanges.bad_payloads(payloads).withColumn(OUTCOME, F.lit("quarantine"))
+    return listing.unionByName(refused, allowMissingColumns=True)
 
 
 def exchange_quarantine(spark: SparkSession, state: str) -> DataFrame:
     """Payloads the exchange stream refused, as written to its quarantine."""
-    return read_batches(spark, f"{state}/quarantine", "payload_id BIGINT, fetched_at TIMESTAMP_NTZ, source STRING")
+    schema = "payload_id BIGINT, fetched_at TIMESTAMP_NTZ, source STRING"
+    return read_outcome(spark, f"{state}/output", schema, "quarantine")
+
+
+def _posts_with_outcome(posts: DataFrame) -> DataFrame:
+    typed = catalog.typed_posts(posts)
+    outcome = F.when(F.col("error").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+    return typed.withColumn(OUTCOME, outcome)
 
 
 def catalog_post_intake_stream(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Accepted catalog posts as they arrive; refused posts go to a quarantine."""
     src = table_path(tables_dir, catalog.POSTS)
     folder = job_state(spark, "catalog_post_intake_stream", src, state)
-    run_available_batches(
-        read_stream(spark, src, POST_SCHEMA),
-        {"accepted": catalog.accepted_posts, "rejected": catalog.rejected_posts},
-        folder,
-        f"{folder}/checkpoint",
+    run_available_outcomes(
+        _posts_with_outcome(read_stream(spark, src, POST_SCHEMA)), f"{folder}/output", f"{folder}/checkpoint"
     )
-    return read_batches(spark, f"{folder}/accepted", "post_id BIGINT, title STRING, price INT")
+    accepted = read_outcome(spark, f"{folder}/output", TYPED_POST_SCHEMA, "accepted")
+    return accepted.select("post_id", "title", F.col("price_int").alias("price"))
 
 
 def catalog_quarantine(spark: SparkSession, state: str) -> DataFrame:
     """Posts the intake stream refused."""
-    return read_batches(
-        spark, f"{state}/rejected",
-        "post_id BIGINT, posted_at TIMESTAMP_NTZ, title STRING, price STRING, error STRING",
-    )
+    rejected = read_outcome(spark, f"{state}/output", TYPED_POST_SCHEMA, "rejected")
+    return rejected.select("post_id", "posted_at", "title", "price", "error")
 
 
 def sales_region_profit_stream(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
@@ -154,7 +166,7 @@ def sales_region_profit_stream(spark: SparkSession, tables_dir: str, state: str
     )
     run_available_snapshots(running, f"{folder}/snapshots", f"{folder}/checkpoint")
     latest = latest_snapshot(
-        spark, f"{folder}/snapshots", "region STRING, profit_sum DOUBLE, profit_count BIGINT"
+        spark, f"{folder}/snapshots", "region STRING, profit_sum DOUBLE, profit_count BIGINT", ["region"]
     )
     mean = F.when(F.col("profit_count") > 0, F.col("profit_sum") / F.col("profit_count"))
     return latest.select("region", mean.alias("mean_profit"))
@@ -166,4 +178,4 @@ def actor_counts_stream(spark: SparkSession, tables_dir: str, state: str | None
     folder = job_state(spark, "actor_counts_stream", src, state)
     reports = read_stream(spark, src, CONFLICT_SCHEMA).select("Actors")
     run_available_snapshots(reports.groupBy("Actors").count(), f"{folder}/snapshots", f"{folder}/checkpoint")
-    return latest_snapshot(spark, f"{folder}/snapshots", "Actors STRING, count BIGINT")
+    return latest_snapshot(spark, f"{folder}/snapshots", "Actors STRING, count BIGINT", ["Actors"])

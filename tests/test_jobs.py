@@ -52,7 +52,7 @@ def test_object_store_uris(spark, sf_small):
     uri = "file://" + fresh() + "/bucket/series"
     raw = spark.read.parquet(f"{sf_small}/energy_series.parquet")
     sink_object_store(raw, uri, "parquet")
-    sink_object_store(raw, uri, "parquet")
+    sink_object_store(raw, uri, "parquet", mode="overwrite")
     assert scan_object_store(spark, uri, "parquet").count() == raw.count()
     sink_object_store(raw.select("reference", "period"), uri + "-csv", "csv")
     assert scan_object_store(spark, uri + "-csv", "csv", header="true").count() == raw.count()

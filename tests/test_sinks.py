@@ -15,6 +15,8 @@ from pyspark.errors import PySparkException
 
 from quarry.plans import conflicts, sales, series
 from quarry.sinks import (
+    publish_version,
+    read_latest,
     sink_catalog_table,
     sink_csv,
     sink_documents,
@@ -42,7 +44,9 @@ def test_csv_round_trip_keeps_quotes_spaces_and_pound(spark):
     out = fresh() + "/csv"
     df = spark.createDataFrame([('a "q", b', "  padded  ", "£1.00"), (None, "x", "y")], "a string, b string, c string")
     sink_csv(df, out)
-    sink_csv(df, out)  # a rerun replaces
+    with pytest.raises(PySparkException):
+        sink_csv(df, out)
+    sink_csv(df, out, mode="overwrite")
     back = scan_csv(spark, out, "a string, b string, c string", header=True)
     assert normalized(back.collect()) == normalized(df.collect())
 
@@ -112,12 +116,27 @@ def test_parallel_subquery_read(spark, sf_small):
     assert df.count() == raw.count()
 
 
-def test_catalog_table(spark):
+def test_catalog_table_is_repointed_and_nothing_is_deleted(spark):
     out = fresh() + "/catalog_detail"
-    df = spark.createDataFrame([("North", 1.5)], "region string, average double")
-    sink_catalog_table(spark, df, "quarry_test_ns", "summary", out)
-    sink_catalog_table(spark, df, "quarry_test_ns", "summary", out)
-    assert spark.table("quarry_test_ns.summary").count() == 1
+    first = spark.createDataFrame([("North", 1.5)], "region string, average double")
+    second = spark.createDataFrame([("North", 2.5), ("South", 1.0)], "region string, average double")
+    v1 = sink_catalog_table(spark, first, "quarry_test_ns", "summary", out)
+    v2 = sink_catalog_table(spark, second, "quarry_test_ns", "summary", out)
+    assert spark.table("quarry_test_ns.summary").count() == 2
+    assert spark.read.parquet(v1).count() == 1 and v1 != v2
+    managed = spark.createDataFrame([(1,)], "x int")
+    managed.write.saveAsTable("quarry_test_ns.owned")
+    with pytest.raises(ValueError):
+        sink_catalog_table(spark, managed, "quarry_test_ns", "owned", out + "_owned")
+
+
+def test_versions_are_read_newest_first(spark):
+    base = fresh() + "/published"
+    publish_version(spark.createDataFrame([(1,)], "x int"), base)
+    publish_version(spark.createDataFrame([(2,), (3,)], "x int"), base, "csv")
+    publish_version(spark.createDataFrame([(4,), (5,), (6,)], "x int"), base, "csv")
+    latest = read_latest(spark, base, "csv", "x int").collect()
+    assert sorted(r.x for r in latest) == [4, 5, 6]
 
 
 def _write_export(spark, df, path):
@@ -134,7 +153,7 @@ def test_sales_job_from_csv_export_to_warehouse(spark, sf_small):
     expected = sales.type_sales(raw)
     assert outputs["detail"].count() == expected.count()
     assert scan_jdbc_table(spark, conn, "WH.SALES_DATA").count() == min(10000, raw.count())
-    back = scan_csv(spark, f"{out}/summary", "region string, mean_profit double", header=True)
+    back = read_latest(spark, f"{out}/summary", "csv", "region string, mean_profit double")
     assert back.count() == sales.region_profit(raw).count()
     with pytest.raises(PySparkException):
         sales.run_sales_profit_job(spark, export, out, warehouse=conn, warehouse_schema="WH")
