@@ -29,6 +29,9 @@ from pyspark.sql import types as T
 from quarry.session import state_dir
 
 OUTCOME = "outcome"
+# Upper bound on landed files per micro-batch, so a large backlog is processed
+# in batches of bounded size (each committed on its own) rather than in one.
+FILES_PER_BATCH = 1000
 
 
 def stream_path(uri: str) -> str:
@@ -48,10 +51,14 @@ def read_stream(
     uri: str,
     schema: str | T.StructType,
     format: str = "parquet",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
     **options: str,
 ) -> DataFrame:
-    """A stream over the files of a landing folder, with a declared schema."""
+    """A stream over the files of a landing folder, with a declared schema.
+
+    At most ``max_files_per_trigger`` files go into one micro-batch; a run with
+    ``availableNow`` still processes everything available, batch after batch.
+    """
     reader = spark.readStream.format(format).schema(schema).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.errors import PySparkException
 
-from quarry.plans import conflicts, sales
+from quarry.plans import books, catalog, conflicts, creatures, exchanges, housing, sales, series
 from quarry.streaming import jobs
 from tests.oracle import normalized
 
@@ -90,6 +90,31 @@ def test_failed_batch_adds_nothing_and_earlier_batches_stay(spark):
     assert len(kept) == 1
 
 
+BATCH_FORMS = {
+    "sales_refresh_incremental": lambda s, d: sales.sales_profit(s, d),
+    "sales_region_profit_stream": lambda s, d: sales.sales_region_profit(s, d),
+    "housing_refresh_incremental": lambda s, d: housing.housing_prices(s, d),
+    "series_refresh_incremental": lambda s, d: series.series_detail(s, d),
+    "creature_refresh_incremental": lambda s, d: creatures.creature_documents(s, d),
+    "exchange_listing_stream": lambda s, d: exchanges.exchange_listing(s, d),
+    "actor_counts_stream": lambda s, d: conflicts.actor_counts(s, d),
+    "book_prices_stream": lambda s, d: books.book_prices(s, d),
+    "catalog_post_intake_stream": lambda s, d: catalog.accepted_posts(s.read.parquet(f"{d}/catalog_posts.parquet")),
+}
+
+
+@pytest.mark.parametrize("name", sorted(BATCH_FORMS))
+def test_incremental_equals_batch_on_odd_tables(spark, data_root, name):
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        folder = os.path.join(data_root, "sf0.001")
+    state = tempfile.mkdtemp(prefix="state-")
+    got = normalized(getattr(jobs, name)(spark, folder, state=state).collect())
+    again = normalized(getattr(jobs, name)(spark, folder, state=state).collect())
+    want = normalized(BATCH_FORMS[name](spark, folder).collect())
+    assert got == want and again == want
+
+
 def test_intake_quarantines_refused_posts(spark, sf_small):
     state = tempfile.mkdtemp(prefix="state-")
     accepted = jobs.catalog_post_intake_stream(spark, sf_small, state=state)
