@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from quarry.functions._cols import quoted
 
 QUARTILES = (0.25, 0.5, 0.75)
-PROFILE_COLUMNS = ["column", "count", "mean", "std", "min", "q25", "median", "q75", "max"]
 
 
 def _keys(keys: str | Sequence[str]) -> list[Column]:
