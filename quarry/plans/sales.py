@@ -118,6 +118,24 @@ def date_pattern_check(raw: DataFrame) -> DataFrame:
 
 
 LANDING_COLUMNS = ("source_file", "ingested_at")
+LATE_AFTER_DAYS = 30
+
+
+def late_landings(raw: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per landing file: lines, lines with a readable order date, and lines that landed late.
+
+    The order date is read in whichever layout it is written (month-first with
+    dashes or day-first with slashes; the two cannot both match). A line is late
+    when it landed ``days`` or more days after its order date.
+    """
+    order_date = F.coalesce(parse_date("orderdate", MONTH_FIRST), parse_date("orderdate", DAY_FIRST))
+    delay = F.datediff(F.to_date("ingested_at"), order_date)
+    return raw.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(order_date).alias("dated"),
+        F.count(F.when(delay >= days, 1)).alias("late"),
+        F.max(delay).alias("max_delay_days"),
+    )
 
 
 def order_corrections(raw: DataFrame) -> DataFrame:
@@ -222,6 +240,11 @@ def item_type_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_values(read_table(spark, tables_dir, TABLE), "item_type")
 
 
+def sales_late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines of each landing file arrived 30 or more days after their order date."""
+    return late_landings(read_table(spark, tables_dir, TABLE))
+
+
 def sales_order_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order ids that were corrected after landing, with their latest landing."""
     return order_corrections(read_table(spark, tables_dir, TABLE))
@@ -409,3 +432,10 @@ SALES_ORDER_CORRECTIONS_SQL = (
     "SELECT l.order_id, l.lines, v.versions, f.latest_file, l.latest_ingested_at "
     "FROM l JOIN v ON l.order_id = v.order_id JOIN f ON l.order_id = f.order_id"
 )
+SALES_LATE_LANDINGS_SQL = (
+    f"WITH s AS (SELECT source_file, CAST(ingested_at AS DATE) AS landed, "
+    f"coalesce({_MONTH_FIRST_SQL}, {_day_first_sql('orderdate')}) AS od FROM sales_records) "
+    "SELECT source_file, count(*) AS rows, count(od) AS dated, "
+    "count(*) FILTER (WHERE date_diff('day', od, landed) >= 30) AS late, "
+    "max(date_diff('day', od, landed)) AS max_delay_days FROM s GROUP BY source_file"
+)
