@@ -118,6 +118,15 @@ def test_approximate_quartiles_meet_rank_bound(spark, data_root):
             assert _within_rank_bound(vals, q, p)
 
 
+def test_exact_quartiles_through_refinement_match_sql(spark, data_root):
+    from quarry.operators.summaries import describe_numeric
+
+    folder = os.path.join(data_root, "sf0.01")
+    raw = spark.read.parquet(f"{folder}/sales_records.parquet")
+    got = describe_numeric(raw, sales.NUMERIC, final_rows=100, bins=16).collect()
+    assert_same_rows(got, duckdb_rows(folder, sales.SALES_NUMERIC_PROFILE_SQL))
+
+
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
 def test_query_matches_sql(spark, data_root, module, name):
     sql = getattr(module, name.upper() + "_SQL")

@@ -62,6 +62,17 @@ def test_fill_nulls_by_type(spark):
     assert (row.n, row.s, row.b, row.keep) == (0, "0", False, None)
 
 
+def test_project_and_derive(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.operators.tables import derive_columns, project
+
+    df = spark.createDataFrame([(1, "a")], "`Sp. Atk` int, s string")
+    assert project(df, "Sp. Atk", F.upper("s").alias("u")).first() == (1, "A")
+    out = derive_columns(df, {"s": F.lit("b"), "n": F.col("`Sp. Atk`") * 2})
+    assert out.columns == ["Sp. Atk", "s", "n"] and out.first() == (1, "b", 2)
+
+
 def test_drop_nested_keeps_flat_columns(spark):
     df = spark.createDataFrame([(1, [1], {"a": 1}, (1,))], "a int, b array<int>, c map<string,int>, d struct<x:int>")
     assert drop_nested(df).columns == ["a"]
