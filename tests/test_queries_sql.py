@@ -73,6 +73,7 @@ CASES = [
     (creatures, "creature_total_mismatches"),
     (housing, "housing_copy_groups"),
     (exchanges, "exchange_latest_listing"),
+    (countries, "country_latest_records"),
 ]
 
 
