@@ -36,9 +36,15 @@ def scan_jdbc_table(
     table: str,
     partitioning: RangePartitioning | None = None,
     fetch_size: int = 10000,
+    **options: str,
 ) -> DataFrame:
-    """Read a whole table. ``conn`` holds ``url`` and, as needed, ``user``, ``password``, ``driver``."""
-    return _partitioned(_reader(spark, conn, fetch_size).option("dbtable", table), partitioning)
+    """Read a whole table. ``conn`` holds ``url`` and, as needed, ``user``, ``password``, ``driver``.
+
+    Further reader ``options`` pass through, for example ``pushDownPredicate='false'``
+    for databases that cannot filter some column types.
+    """
+    reader = _reader(spark, conn, fetch_size).options(**options).option("dbtable", table)
+    return _partitioned(reader, partitioning)
 
 
 def scan_jdbc_query(
@@ -47,6 +53,7 @@ def scan_jdbc_query(
     sql: str,
     partitioning: RangePartitioning | None = None,
     fetch_size: int = 10000,
+    **options: str,
 ) -> DataFrame:
     """Read the result of a query that the database evaluates.
 
@@ -54,7 +61,8 @@ def scan_jdbc_query(
     can be split into parallel ranges.
     """
     sub = f"({sql}) quarry_subquery"
-    return _partitioned(_reader(spark, conn, fetch_size).option("dbtable", sub), partitioning)
+    reader = _reader(spark, conn, fetch_size).options(**options).option("dbtable", sub)
+    return _partitioned(reader, partitioning)
 
 
 def _partitioned(reader, partitioning: RangePartitioning | None) -> DataFrame:

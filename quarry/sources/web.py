@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 from quarry.functions._cols import as_col
 
 FETCH_SCHEMA = "url string, status int, body string, error string, fetched_at timestamp"
+# JSON text whose first token, after JSON white space, opens an array.
+JSON_ARRAY_START = r"^[ \t\n\r]*\["
 
 Transport = Callable[[str, Mapping[str, str], float], tuple[int, bytes]]
 
@@ -113,8 +115,9 @@ def json_array_rows(
     array_type = T.ArrayType(element_schema)
     text = as_col(body)
     if root is None:
-        # from_json would wrap a lone object into a one-element array; only real arrays count.
-        parsed = F.when(F.json_array_length(text).isNotNull(), F.from_json(text, array_type))
+        # from_json would wrap a lone object into a one-element array, so only
+        # text that opens with '[' is parsed; a cut-off array parses to NULL.
+        parsed = F.when(text.rlike(JSON_ARRAY_START), F.from_json(text, array_type))
     else:
         wrapper = T.StructType([T.StructField(root, array_type)])
         parsed = F.from_json(text, wrapper).getField(root)
