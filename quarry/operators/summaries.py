@@ -10,11 +10,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions._cols import quoted
+from quarry.operators.ranks import FINAL_WINDOW_ROWS, REFINE_BINS, values_at_ranks
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -104,82 +105,6 @@ def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-# Exact quartiles: histogram refinement. Rather than sorting a whole column in one
-# task (a window over the column) or holding all its distinct values in memory
-# (the ``percentile`` aggregate), each wanted rank is located by narrowing a
-# value window: one pass counts the window's values in equal-width buckets, and
-# the bucket holding the rank becomes the next window. Every pass is a parallel
-# scan with a map-side partial aggregate; only bucket counts (at most ``bins`` per
-# wanted rank) are shuffled, and one row per wanted rank reaches the driver.
-# Once a window holds few enough values, a sort of just those values finishes.
-REFINE_BINS = 1024
-FINAL_WINDOW_ROWS = 1_000_000
-MAX_ROUNDS = 12
-
-
-def _tables(spark, windows: dict, wanted: list):
-    w_rows = [(wid, col, lo, hi) for wid, (col, lo, hi) in windows.items()]
-    w_table = spark.createDataFrame(w_rows, "wid int, w_column string, w_lo double, w_hi double")
-    r_table = spark.createDataFrame(wanted, "target int, r_wid int, w_rank long")
-    return w_table, r_table
-
-
-def _in_windows(values: DataFrame, windows: DataFrame) -> DataFrame:
-    # The window table has at most six rows per column, so it is broadcast.
-    cond = (
-        (F.col("column") == F.col("w_column"))
-        & (F.col("value") >= F.col("w_lo"))
-        & (F.col("value") <= F.col("w_hi"))
-    )
-    return values.join(F.broadcast(windows), cond, "inner")
-
-
-def _locate(counts: DataFrame, order: str, weight: str, ranks: DataFrame) -> DataFrame:
-    # Running totals per window in ``order``; keep the row whose rank range holds each wanted rank.
-    w = Window.partitionBy("wid").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    running = counts.withColumn("upto", F.sum(weight).over(w))
-    cond = (
-        (F.col("wid") == F.col("r_wid"))
-        & (F.col("upto") - F.col(weight) <= F.col("w_rank"))
-        & (F.col("w_rank") < F.col("upto"))
-    )
-    return running.join(F.broadcast(ranks), cond, "inner")
-
-
-def _refine(values: DataFrame, windows: dict, wanted: list, bins: int) -> dict:
-    """One pass: for each wanted rank, the bucket of its window holding it, as a new window."""
-    w_table, r_table = _tables(values.sparkSession, windows, wanted)
-    bucket = F.least(F.width_bucket("value", "w_lo", "w_hi", F.lit(bins)), F.lit(bins))
-    hist = (
-        _in_windows(values, w_table)
-        .groupBy("wid", bucket.alias("bucket"))
-        .agg(F.count(F.lit(1)).alias("cnt"), F.min("value").alias("vmin"), F.max("value").alias("vmax"))
-    )
-    located = _locate(hist, "bucket", "cnt", r_table).collect()
-    return {
-        r["target"]: (r["vmin"], r["vmax"], r["w_rank"] - (r["upto"] - r["cnt"]), r["cnt"])
-        for r in located
-    }
-
-
-def _finish(values: DataFrame, windows: dict, wanted: list) -> dict:
-    """The value at each wanted rank, by sorting only the values inside the windows."""
-    w_table, r_table = _tables(values.sparkSession, windows, wanted)
-    counted = _in_windows(values, w_table).groupBy("wid", "value").agg(F.count(F.lit(1)).alias("m"))
-    return {r["target"]: r["value"] for r in _locate(counted, "value", "m", r_table).collect()}
-
-
-def _group_windows(state: dict, columns: dict, targets) -> tuple[dict, list]:
-    # Targets whose windows coincide share one window, so each value is read once per pass.
-    ids: dict = {}
-    wanted = []
-    for t in targets:
-        lo, hi, rank, _ = state[t]
-        wid = ids.setdefault((columns[t], lo, hi), len(ids))
-        wanted.append((t, wid, rank))
-    return {wid: key for key, wid in ids.items()}, wanted
-
-
 def _exact_quartiles(
     values: DataFrame,
     stats: list,
@@ -189,33 +114,19 @@ def _exact_quartiles(
     """Quartiles by linear interpolation at position p*(count-1) of the ascending values, exactly.
 
     ``stats`` holds (column, count, min, max) per column; returns column -> (q25, median, q75).
+    The values at the neighbouring ranks come from :func:`values_at_ranks`.
     """
-    needs, targets = {}, {}
+    needs, ranks, spans = {}, {}, {}
     for column, count, vmin, vmax in stats:
         if not count:
             continue
+        spans[column] = (count, vmin, vmax)
         for p in QUARTILES:
             at = p * (count - 1)
             lo, hi = math.floor(at), math.ceil(at)
             needs[(column, p)] = (lo, hi, at - lo)
-            for rank in (lo, hi):
-                targets.setdefault((column, rank), (vmin, vmax, rank, count))
-    keys = list(targets)
-    columns = {i: k[0] for i, k in enumerate(keys)}
-    state = {i: targets[k] for i, k in enumerate(keys)}  # target -> (lo, hi, rank within, count)
-    found: dict[int, float] = {}
-    for _ in range(MAX_ROUNDS):
-        for i, (lo, hi, _, _) in state.items():
-            if i not in found and lo == hi:
-                found[i] = lo
-        wide = [i for i, s in state.items() if i not in found and s[3] > final_rows]
-        if not wide:
-            break
-        state.update(_refine(values, *_group_windows(state, columns, wide), bins))
-    rest = [i for i in state if i not in found]
-    if rest:
-        found.update(_finish(values, *_group_windows(state, columns, rest)))
-    value_at = {keys[i]: v for i, v in found.items()}
+            ranks.setdefault(column, set()).update((lo, hi))
+    value_at = values_at_ranks(values, spans, {c: sorted(r) for c, r in ranks.items()}, bins, final_rows)
     out = {}
     for column, count, _, _ in stats:
         if not count:

@@ -7,6 +7,7 @@ operators need an explicit order so that results never depend on partitioning.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions._cols import as_col, quoted
+from quarry.operators.ranks import values_at_ranks
 
 
 def _check_names(df: DataFrame, names: Iterable[str]) -> None:
@@ -163,34 +165,72 @@ def _sort_key(c: str | Column) -> Column:
 # Largest number of rows the final top-k merge may receive before the input is
 # first narrowed with a cutoff on the leading sort key.
 TOP_K_MERGE_ROWS = 2_000_000
-_CUTOFF_TYPES = (T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
-def leading_key_bound(df: DataFrame, key: str, n: int, accuracy: int = 1_000_000) -> Column | None:
+def _ordered_number(c: Column, dtype: T.DataType) -> Column | None:
+    # A double that orders like the key (ties may merge, which only widens a bound).
+    # NaN sorts after every number, so it is left out of the search like NULL.
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return F.nanvl(c.cast("double"), F.lit(None).cast("double"))
+    if isinstance(dtype, T.NumericType):
+        return c.cast("double")
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(c).cast("double")
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(c).cast("double")
+    return None
+
+
+def leading_key_bound(df: DataFrame, key: str, n: int) -> Column | None:
     """A filter that keeps every row able to rank among the first ``n`` by ``key`` (ascending, NULLs first).
 
-    Rows with NULL keys come first, then the smallest keys. An approximate
-    quantile proposes a cutoff a little past rank ``n``, and a count confirms
-    that at least ``n`` rows fall at or below it; ties at the cutoff are all
-    kept, so the filter never drops a row of the true top ``n``. Three narrow
-    aggregates over one column; the filter then reaches the Parquet scan. Returns
-    None when no useful bound exists.
+    Rows with NULL keys come first, then the smallest keys. The key value at the
+    rank that completes ``n`` rows is found exactly by
+    :func:`quarry.operators.ranks.values_at_ranks`, a few parallel passes over
+    this one column. Every row at or below it is kept, ties included, so the
+    filter never drops a row of the true top ``n``; for numeric keys Spark
+    pushes it into the Parquet scan. Returns None when no useful bound exists.
     """
     c = quoted(key)
-    if not isinstance(df.schema[key].dataType, _CUTOFF_TYPES):
+    v = _ordered_number(c, df.schema[key].dataType)
+    if v is None:
         return None
-    counts = df.agg(F.count(F.lit(1)).alias("rows"), F.count(c).alias("keyed")).first()
+    counts = df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(c).alias("keyed"),
+        F.count(v).alias("ordered"),
+        F.min(v).alias("lo"),
+        F.max(v).alias("hi"),
+    ).first()
     nulls = counts["rows"] - counts["keyed"]
     if nulls >= n:
         return c.isNull()
     need = n - nulls
-    if counts["keyed"] <= need:
-        return None
-    share = min(1.0, need / counts["keyed"] + 2.0 / accuracy)
-    cutoff = df.agg(F.percentile_approx(c, share, accuracy)).first()[0]
-    if cutoff is None or df.where(c <= F.lit(cutoff)).count() < need:
+    if counts["ordered"] <= need:
         return None
-    return c.isNull() | (c <= F.lit(cutoff))
+    values = df.select(F.lit(key).alias("column"), v.alias("value")).where(F.col("value").isNotNull())
+    spans = {key: (counts["ordered"], counts["lo"], counts["hi"])}
+    cutoff = values_at_ranks(values, spans, {key: [need - 1]})[(key, need - 1)]
+    typed = _in_key_type(cutoff, df.schema[key].dataType)
+    return c.isNull() | ((c <= typed) if typed is not None else (v <= F.lit(cutoff)))
+
+
+def _in_key_type(cutoff: float, dtype: T.DataType) -> Column | None:
+    # The cutoff as a literal of the key's own type, so the comparison reaches the
+    # Parquet scan. Integers are rounded up by one unit of the double's precision,
+    # so the bound never falls below the true key. NaN compares greater than any
+    # number, so a plain comparison leaves it out, as the search did. Decimals keep
+    # the comparison on the double view (None).
+    if isinstance(dtype, T.IntegralType):
+        top = {T.ByteType: 2**7, T.ShortType: 2**15, T.IntegerType: 2**31}.get(type(dtype), 2**63) - 1
+        return F.lit(min(math.floor(cutoff) + math.ceil(math.ulp(cutoff)), top)).cast(dtype)
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return F.lit(cutoff).cast(dtype)
+    if isinstance(dtype, T.DateType):
+        return F.date_from_unix_date(F.lit(int(cutoff)))
+    if isinstance(dtype, T.TimestampType):
+        return F.timestamp_micros(F.lit(int(cutoff)))
+    return None
 
 
 def preview(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators.summaries import (
     approx_quartiles_by,
@@ -63,8 +64,6 @@ def test_fill_nulls_by_type(spark):
 
 
 def test_project_and_derive(spark):
-    from pyspark.sql import functions as F
-
     from quarry.operators.tables import derive_columns, project
 
     df = spark.createDataFrame([(1, "a")], "`Sp. Atk` int, s string")
@@ -124,11 +123,38 @@ def test_narrowed_top_k_equals_plain_top_k(spark, sf_medium):
         plain = cap_rows(raw, n, order).collect()
         narrowed = cap_rows(raw, n, order, max_merge_rows=0).collect()
         assert narrowed == plain
+    dated = spark.read.parquet(f"{sf_medium}/sales_records.parquet").select(
+        F.try_to_date("orderdate", "MM-dd-yyyy").alias("d"), "order_id", "source_file"
+    )
+    assert cap_rows(dated, 300, ["d", "order_id", "source_file"], max_merge_rows=0).collect() == cap_rows(
+        dated, 300, ["d", "order_id", "source_file"]
+    ).collect()
+    typed = spark.read.parquet(f"{sf_medium}/sales_records.parquet").select(
+        F.col("total_profit").cast("decimal(18,2)").alias("p"), "ingested_at", "order_id"
+    )
+    for order in (["p", "order_id"], ["ingested_at", "order_id", "p"]):
+        assert cap_rows(typed, 50, order, max_merge_rows=0).collect() == cap_rows(typed, 50, order).collect()
+    floats = spark.createDataFrame(
+        [(float("nan"), 1), (None, 2)] + [(float(i % 7), i) for i in range(40)], "x double, i int"
+    )
+    for n in (1, 3, 20, 41):
+        assert cap_rows(floats, n, ["x", "i"], max_merge_rows=0).collect() == cap_rows(floats, n, ["x", "i"]).collect()
     with_nulls = spark.createDataFrame([(None, "a")] * 3 + [(i, "b") for i in range(50)], "k int, s string")
     assert cap_rows(with_nulls, 2, ["k", "s"], max_merge_rows=0).collect() == cap_rows(with_nulls, 2, ["k", "s"]).collect()
     assert cap_rows(with_nulls, 10, ["k", "s"], max_merge_rows=0).collect() == cap_rows(with_nulls, 10, ["k", "s"]).collect()
 
 
+def test_narrowing_filter_reaches_the_scan(spark, sf_medium):
+    from quarry.operators.tables import leading_key_bound
+    from tests.test_functions import physical_plan
+
+    raw = spark.read.parquet(f"{sf_medium}/sales_records.parquet")
+    bound = leading_key_bound(raw, "order_id", 100)
+    plan = physical_plan(raw.where(bound))
+    assert "LessThanOrEqual(order_id," in plan
+    assert raw.where(bound).count() >= 100
+
+
 def test_first_matches_and_positional_zip(spark):
     titles = spark.createDataFrame([(1, 0, "t0"), (1, 1, "t1"), (1, 2, "t2")], "page_id long, pos int, title string")
     prices = spark.createDataFrame([(1, 0, "p0"), (1, 1, "p1")], "page_id long, pos int, price string")
