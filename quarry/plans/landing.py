@@ -28,11 +28,11 @@ def listing_urls(*pages: DataFrame) -> DataFrame:
 def fetch_listing_pages(
     urls: DataFrame,
     headers: Mapping[str, str] | None = None,
-    concurrency: int = 8,
+    partitions: int | None = None,
     transport: Transport | None = None,
 ) -> DataFrame:
     """``url, status, body, error, fetched_at`` for every URL."""
-    return fetch_urls(urls, "url", headers, concurrency=concurrency, transport=transport)
+    return fetch_urls(urls, "url", headers, partitions=partitions, transport=transport)
 
 
 def land_pages(
@@ -40,7 +40,7 @@ def land_pages(
     urls: DataFrame,
     target: str,
     headers: Mapping[str, str] | None = None,
-    concurrency: int = 8,
+    partitions: int | None = None,
     transport: Transport | None = None,
 ) -> DataFrame:
     """Fetch, publish the results as a new Parquet version under ``target``, and return them.
@@ -48,7 +48,7 @@ def land_pages(
     Parsing jobs read this landed copy, so Spark re-running a parse never
     repeats a request.
     """
-    fetched = fetch_listing_pages(urls, headers, concurrency, transport)
+    fetched = fetch_listing_pages(urls, headers, partitions, transport)
     return spark.read.parquet(publish_version(fetched, target))
 
 

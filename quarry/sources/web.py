@@ -1,9 +1,9 @@
 """Web sources: fetch URLs on the executors and turn JSON payloads into rows.
 
 Fetching is the only network step. It runs as a ``mapInArrow`` over a table of
-URLs, so concurrency is bounded by the number of partitions, and it lands
-``status, body, error`` per URL; parsing always starts from the landed bodies,
-never from a second fetch.
+URLs, so concurrency is bounded by partitions times threads per task, and it
+lands ``status, body, error`` per URL; parsing always starts from the landed
+bodies, never from a second fetch.
 """
 
 from __future__ import annotations
@@ -37,36 +37,38 @@ def http_transport(url: str, headers: Mapping[str, str], timeout: float) -> tupl
         return err.code, err.read() or b""
 
 
-def _fetch_batches(url_col: str, headers: dict, timeout: float, transport: Transport):
+def _fetch_one(transport: Transport, url: str, headers: dict, timeout: float):
+    import datetime
+
+    when = datetime.datetime.now(datetime.timezone.utc)
+    try:
+        code, data = transport(url, headers, timeout)
+        return code, data.decode("utf-8", errors="replace"), None, when
+    except Exception as exc:  # the failure is the landed result for this URL
+        return None, None, f"{type(exc).__name__}: {exc}", when
+
+
+def _fetch_batches(url_col: str, headers: dict, timeout: float, transport: Transport, threads: int):
     def run(batches: Iterator) -> Iterator:
-        import datetime
+        from concurrent.futures import ThreadPoolExecutor
 
         import pyarrow as pa
 
-        for batch in batches:
-            urls = batch.column(batch.schema.get_field_index(url_col)).to_pylist()
-            status, body, error, when = [], [], [], []
-            for url in urls:
-                when.append(datetime.datetime.now(datetime.timezone.utc))
-                try:
-                    code, data = transport(url, headers, timeout)
-                    status.append(code)
-                    body.append(data.decode("utf-8", errors="replace"))
-                    error.append(None)
-                except Exception as exc:  # the failure is the landed result for this URL
-                    status.append(None)
-                    body.append(None)
-                    error.append(f"{type(exc).__name__}: {exc}")
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(urls, pa.string()),
-                    pa.array(status, pa.int32()),
-                    pa.array(body, pa.string()),
-                    pa.array(error, pa.string()),
-                    pa.array(when, pa.timestamp("us", tz="UTC")),
-                ],
-                names=["url", "status", "body", "error", "fetched_at"],
-            )
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            for batch in batches:
+                urls = batch.column(batch.schema.get_field_index(url_col)).to_pylist()
+                results = list(pool.map(lambda u: _fetch_one(transport, u, headers, timeout), urls))
+                status, body, error, when = (list(col) for col in zip(*results)) if results else ([], [], [], [])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(urls, pa.string()),
+                        pa.array(status, pa.int32()),
+                        pa.array(body, pa.string()),
+                        pa.array(error, pa.string()),
+                        pa.array(when, pa.timestamp("us", tz="UTC")),
+                    ],
+                    names=["url", "status", "body", "error", "fetched_at"],
+                )
 
     return run
 
@@ -75,24 +77,28 @@ def fetch_urls(
     df: DataFrame,
     url_col: str = "url",
     headers: Mapping[str, str] | None = None,
-    concurrency: int = 8,
+    partitions: int | None = None,
+    threads_per_task: int = 8,
     timeout: float = 20.0,
     transport: Transport | None = None,
 ) -> DataFrame:
     """GET every URL of a table and return ``url, status, body, error, fetched_at``.
 
-    ``concurrency`` partitions fetch in parallel, one request at a time each. A
-    failed request gives a row with ``error`` set instead of failing the job.
-    Spark may rerun a task and so repeat its requests: land the result (for
-    example with :func:`quarry.sinks.sink_parquet`) before parsing it.
-    ``transport`` replaces the HTTP client, e.g. to read from files.
+    URLs are spread over ``partitions`` tasks (the cluster's default parallelism
+    unless given), and each task keeps ``threads_per_task`` requests in flight,
+    since fetching waits on the network rather than the CPU. At most
+    ``partitions * threads_per_task`` requests run at once. A failed request
+    gives a row with ``error`` set instead of failing the job. Spark may rerun a
+    task and so repeat its requests: land the result (for example with
+    :func:`quarry.sinks.publish_version`) before parsing it. ``transport``
+    replaces the HTTP client, e.g. to read from files.
     """
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    fn = _fetch_batches(url_col, dict(headers or {}), timeout, transport or http_transport)
-    urls = df.select(url_col).repartition(concurrency)
-    return urls.mapInArrow(fn, FETCH_SCHEMA)
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    fn = _fetch_batches(url_col, dict(headers or {}), timeout, transport or http_transport, threads_per_task)
+    return df.select(url_col).repartition(n).mapInArrow(fn, FETCH_SCHEMA)
 
 
 def json_array_rows(
