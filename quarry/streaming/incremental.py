@@ -178,5 +178,12 @@ def latest_snapshot(
 
 
 def job_state(spark: SparkSession, job: str, source: str, state: str | None = None) -> str:
-    """The folder holding one job's checkpoints and outputs."""
-    return state.rstrip("/") if state else state_dir(spark, job, source)
+    """The folder holding one job's checkpoints and outputs.
+
+    By default it is keyed by the job, its source and the package version, so a
+    newer release with a changed transform starts fresh state instead of
+    resuming a checkpoint written by different code.
+    """
+    from quarry import __version__
+
+    return state.rstrip("/") if state else state_dir(spark, job, source, f"version {__version__}")
