@@ -19,7 +19,7 @@ Two output styles are used, and neither deletes anything:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -95,12 +95,14 @@ def refresh_incremental(
     schema: str | T.StructType,
     source_format: str = "parquet",
     target_format: str = "parquet",
+    source_options: Mapping[str, str] | None = None,
 ) -> None:
     """Apply a row-wise transform to files not yet processed, append to ``target``, stop.
 
-    Summaries over ``target`` are computed in batch from its files.
+    ``source_options`` go to the reader, for example ``{"header": "true"}`` for
+    landed CSV files. Summaries over ``target`` are computed in batch from its files.
     """
-    stream = transform(read_stream(spark, source, schema, source_format))
+    stream = transform(read_stream(spark, source, schema, source_format, **dict(source_options or {})))
     run_available(stream, target, checkpoint, target_format)
 
 

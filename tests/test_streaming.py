@@ -68,6 +68,30 @@ def test_running_mean_survives_restart(spark, sf_small):
         assert got[k] == pytest.approx(want[k])
 
 
+def test_refresh_from_landed_csv_files(spark, sf_small):
+    from quarry.sinks import sink_csv
+    from quarry.streaming.incremental import read_output, refresh_incremental
+
+    landing = tempfile.mkdtemp(prefix="landing-") + "/series"
+    state = tempfile.mkdtemp(prefix="state-")
+    raw = spark.read.parquet(f"{sf_small}/energy_series.parquet")
+    first, second = _split(raw, "reference")
+    sink_csv(first.coalesce(1), landing, mode="append")
+
+    def run():
+        refresh_incremental(
+            spark, landing, series.series_trim, f"{state}/out", f"{state}/ck", series.SERIES_SCHEMA,
+            source_format="csv", source_options={"header": "true", "escape": '"'},
+        )
+        schema = series.series_trim(spark.createDataFrame([], series.SERIES_SCHEMA)).schema
+        return normalized(read_output(spark, f"{state}/out", schema).collect())
+
+    assert run() == normalized(series.series_trim(first).collect())
+    sink_csv(second.coalesce(1), landing, mode="append")
+    assert run() == normalized(series.series_trim(raw).collect())
+    assert run() == normalized(series.series_trim(raw).collect())
+
+
 def test_failed_batch_adds_nothing_and_earlier_batches_stay(spark):
     landing = tempfile.mkdtemp(prefix="landing-")
     state = tempfile.mkdtemp(prefix="state-")
