@@ -73,7 +73,12 @@ def _refine(values: DataFrame, windows: dict, wanted: list, bins: int) -> dict:
 
 
 def _finish(values: DataFrame, windows: dict, wanted: list) -> dict:
-    """The value at each wanted rank, by sorting only the values inside the windows."""
+    """The value at each wanted rank, by sorting only the values inside the windows.
+
+    Each window holds at most ``final_rows`` values by construction, and equal
+    values are first combined into one row with their multiplicity, so the
+    sort per window is bounded and shrinks further with repeated values.
+    """
     w_table, r_table = _tables(values.sparkSession, windows, wanted)
     counted = _in_windows(values, w_table).groupBy("wid", "value").agg(F.count(F.lit(1)).alias("m"))
     return {r["target"]: r["value"] for r in _locate(counted, "value", "m", r_table).collect()}
