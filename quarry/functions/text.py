@@ -38,11 +38,13 @@ def remove_control_chars(col: str | Column, chars: str = "\n\t\r") -> Column:
 
 
 def strip_whitespace(col: str | Column) -> Column:
-    """Strip Unicode white space from both ends.
+    """Strip Unicode white space from both ends, as Python's ``str.strip()`` does.
 
-    ``F.trim`` removes only spaces, so tabs and newlines would survive it.
+    ``F.trim`` removes only spaces, so tabs and newlines would survive it. The
+    Unicode white-space class is widened by the four separator controls
+    U+001C..U+001F, which Python also counts as white space.
     """
-    return F.regexp_replace(as_col(col), r"(?U)^\s+|\s+$", "")
+    return F.regexp_replace(as_col(col), r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "")
 
 
 def trim_chars(col: str | Column, chars: str = " \t\n\r") -> Column:

@@ -161,6 +161,52 @@ def test_remove_phrases_matches_python(spark, texts):
     assert values(df, remove_phrases("v", ["Add to basket", "In stock"])) == want
 
 
+WHITE = " \t\n\r\x0b\x0c\x1c\x1f\x85\xa0 　"
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(alphabet=WHITE + "ab£1.", max_size=12), min_size=1, max_size=25))
+def test_strip_whitespace_matches_python(spark, texts):
+    df = one_col(spark, texts)
+    assert values(df, strip_whitespace("v")) == [t.strip() for t in texts]
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(alphabet="\n\t\r ab", max_size=12), min_size=1, max_size=25))
+def test_remove_control_chars_matches_python(spark, texts):
+    df = one_col(spark, texts)
+    want = [t.replace("\n", "").replace("\t", "").replace("\r", "") for t in texts]
+    assert values(df, remove_control_chars("v")) == want
+
+
+def _python_day_first(text):
+    import re
+
+    if text is None or not re.fullmatch(r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", text):
+        return None
+    try:
+        return datetime.datetime.strptime(text, "%d/%m/%Y").date()
+    except ValueError:
+        return None
+
+
+@settings(max_examples=25, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.integers(0, 32), st.integers(0, 13), st.integers(1, 9999), st.booleans()),
+        min_size=1,
+        max_size=25,
+    )
+)
+def test_day_first_dates_match_strptime(spark, parts):
+    texts = [f"{d:02d}/{m:02d}/{y:04d}" if pad else f"{d}/{m}/{y:04d}" for d, m, y, pad in parts]
+    df = one_col(spark, texts)
+    want = [_python_day_first(t) for t in texts]
+    assert values(df, parse_date_lenient("v")) == want
+    if all(w is not None for w in want):
+        assert values(df, parse_date_strict("v", DAY_FIRST)) == want
+
+
 def test_functions_stay_in_the_jvm(spark):
     df = one_col(spark, ["£1.00"]).select(parse_price("v"), strip_whitespace("v"), iso_date("v"))
     plan = physical_plan(df)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quarry.operators.summaries import (
@@ -217,6 +219,58 @@ def test_describe_numeric_small_and_empty_columns(spark):
     assert c["count"] == 0 and c.mean is None and c.q25 is None
 
 
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(st.one_of(st.none(), st.integers(-1000, 1000)), min_size=1, max_size=60),
+    st.sampled_from([(1_000_000, 1024), (3, 2)]),
+)
+def test_describe_numeric_matches_pandas_on_random_columns(spark, data, tuning):
+    df = spark.createDataFrame([(v,) for v in data], "x int")
+    got = describe_numeric(df, final_rows=tuning[0], bins=tuning[1]).first()
+    s = pd.Series([v for v in data if v is not None], dtype="float64")
+    assert got["count"] == len(s)
+    if len(s) == 0:
+        assert got.mean is None and got.q25 is None
+        return
+    want = s.describe()
+    for mine, theirs in ((got.mean, want["mean"]), (got.q25, want["25%"]), (got.median, want["50%"]),
+                         (got.q75, want["75%"]), (got["min"], want["min"]), (got["max"], want["max"])):
+        assert mine == pytest.approx(theirs)
+    if len(s) > 1:
+        assert got.std == pytest.approx(want["std"])
+    else:
+        assert got.std is None
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf_medium):
+    from quarry.plans import books, sales
+    from tests.oracle import normalized
+
+    raw = spark.read.parquet(f"{sf_medium}/sales_records.parquet")
+    spread = raw.repartition(13, "source_file")
+    for fn in (sales.date_pattern_check, sales.order_corrections):
+        assert normalized(fn(raw).collect()) == normalized(fn(spread).collect())
+    # Sums of doubles depend on their order, so means agree to rounding only.
+    for fn in (sales.region_profit, sales.country_profit):
+        a = sorted(fn(raw).collect(), key=lambda r: repr(r[0]))
+        b = sorted(fn(spread).collect(), key=lambda r: repr(r[0]))
+        assert [r[:-1] for r in a] == [r[:-1] for r in b]
+        assert [r[-1] for r in a] == pytest.approx([r[-1] for r in b], rel=1e-12)
+    for a, b in zip(
+        describe_numeric(raw, ["units_sold", "total_profit"]).collect(),
+        describe_numeric(spread, ["units_sold", "total_profit"]).collect(),
+    ):
+        exact = ("column", "count", "min", "q25", "median", "q75", "max")
+        assert [a[k] for k in exact] == [b[k] for k in exact]
+        assert (a.mean, a.std) == pytest.approx((b.mean, b.std), rel=1e-12)
+    order = ["order_id", *[c for c in raw.columns if c != "order_id"]]
+    assert cap_rows(raw, 100, order).collect() == cap_rows(spread, 100, order).collect()
+    pages = spark.read.parquet(f"{sf_medium}/book_pages.parquet")
+    assert normalized(books.book_listing(pages).collect()) == normalized(
+        books.book_listing(pages.repartition(5)).collect()
+    )
+
+
 def test_approx_quartiles_rank_bound(spark):
     values = [float((i * 7919) % 1000) for i in range(5000)]
     df = spark.createDataFrame([("g", v) for v in values] + [("empty", None)], "k string, v double")
