@@ -16,7 +16,7 @@ are searched together, so each value is read once per pass.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -95,7 +95,7 @@ def _group_windows(state: dict, columns: dict, targets) -> tuple[dict, list]:
 
 
 def values_at_ranks(
-    values: DataFrame,
+    values: DataFrame | Callable[[list[str]], DataFrame],
     stats: Mapping[str, tuple[int, float, float]],
     ranks: Mapping[str, Sequence[int]],
     bins: int = REFINE_BINS,
@@ -103,10 +103,19 @@ def values_at_ranks(
 ) -> dict[tuple[str, int], float]:
     """The value at each wanted 0-based rank of each column's ascending non-NULL values.
 
-    ``values`` has columns ``column`` (string) and ``value`` (double, no NULLs).
-    ``stats`` gives each column's (count, min, max); ``ranks`` the ranks wanted
-    per column, each below that column's count. Returns (column, rank) -> value.
+    ``values`` has columns ``column`` (string) and ``value`` (double, no NULLs),
+    or is a function that builds those rows for a list of columns; then each
+    pass reads only the columns whose search is still open, so later passes
+    scan less. ``stats`` gives each column's (count, min, max); ``ranks`` the
+    ranks wanted per column, each below that column's count. Returns
+    (column, rank) -> value.
     """
+
+    def rows_for(targets_left) -> DataFrame:
+        if isinstance(values, DataFrame):
+            return values
+        return values(sorted({columns[t] for t in targets_left}))
+
     targets = {}
     for column, wanted in ranks.items():
         count, vmin, vmax = stats[column]
@@ -123,8 +132,8 @@ def values_at_ranks(
         wide = [i for i, s in state.items() if i not in found and s[3] > final_rows]
         if not wide:
             break
-        state.update(_refine(values, *_group_windows(state, columns, wide), bins))
+        state.update(_refine(rows_for(wide), *_group_windows(state, columns, wide), bins))
     rest = [i for i in state if i not in found]
     if rest:
-        found.update(_finish(values, *_group_windows(state, columns, rest)))
+        found.update(_finish(rows_for(rest), *_group_windows(state, columns, rest)))
     return {keys[i]: v for i, v in found.items()}

@@ -8,7 +8,7 @@ rather than one shuffled row per input row. NULL keys form their own group.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,7 +106,7 @@ def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _exact_quartiles(
-    values: DataFrame,
+    values: DataFrame | Callable[[list[str]], DataFrame],
     stats: list,
     bins: int = REFINE_BINS,
     final_rows: int = FINAL_WINDOW_ROWS,
@@ -167,7 +167,7 @@ def describe_numeric(
     found = {r[0]: tuple(r[1:]) for r in values.groupBy("column").agg(*aggs).collect()}
     if exact:
         stats = [(c, v[0], v[3], v[4]) for c, v in found.items()]
-        quart = _exact_quartiles(values, stats, bins, final_rows)
+        quart = _exact_quartiles(lambda cols: _long_values(df, cols), stats, bins, final_rows)
     else:
         quart = {c: tuple(v[5]) for c, v in found.items()}
     rows = []
