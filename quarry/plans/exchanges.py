@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions import iso_date
 from quarry.operators.summaries import count_by
@@ -50,6 +51,35 @@ def bad_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
+def listing_with_refusals(payloads: DataFrame) -> DataFrame:
+    """The flat listing and the refused payloads from one pass over the payloads.
+
+    ``readable`` tells the rows apart. A listing row holds the flat listing
+    columns; a refused payload gives one row holding its ``payload_id``,
+    ``fetched_at`` and ``source``. Used where reading the payloads twice, once
+    for each output, would double the input read.
+    """
+    readable = F.json_array_length("body").isNotNull()
+    element = T.StructType.fromDDL(EXCHANGE_FIELDS)
+    parsed = F.when(readable, F.from_json("body", T.ArrayType(element)))
+    exploded = payloads.select(
+        "payload_id", "fetched_at", "source", readable.alias("readable"),
+        F.posexplode_outer(parsed).alias("pos", "_element"),
+    )
+    # posexplode_outer also yields one empty row for an empty array: keep it only when refused.
+    kept = exploded.where(~F.col("readable") | F.col("pos").isNotNull())
+    rows = kept.select(
+        "payload_id",
+        F.col("pos").cast("int").alias("pos"),
+        *[F.col("_element").getField(f.name).alias(f.name) for f in element.fields],
+        "fetched_at",
+        "source",
+        "readable",
+    )
+    filled = fill_nulls(rows, 0, exclude=["pos", "last_updated", "fetched_at", "source", "readable"])
+    return replace_with_last(filled, "last_updated", "last_updated", iso_date("last_updated"))
+
+
 def descriptions(listing: DataFrame) -> DataFrame:
     """Name and description of every listed exchange, after the fill."""
     return project(listing, "name", "description")

@@ -121,10 +121,11 @@ def _listing(payloads: DataFrame) -> DataFrame:
 
 
 def _listing_or_quarantine(payloads: DataFrame) -> DataFrame:
-    # Listing rows and refused payloads go to one sink, told apart by outcome.
-    listing = _listing(payloads).withColumn(OUTCOME, F.lit("listing"))
-    refused = exchanges.bad_payloads(payloads).withColumn(OUTCOME, F.lit("quarantine"))
-    return listing.unionByName(refused, allowMissingColumns=True)
+    # Listing rows and refused payloads come from one read of each batch and go
+    # to one sink, told apart by outcome.
+    rows = exchanges.listing_with_refusals(payloads)
+    outcome = F.when(F.col("readable"), F.lit("listing")).otherwise(F.lit("quarantine"))
+    return rows.withColumn(OUTCOME, outcome).drop("readable")
 
 
 def exchange_quarantine(spark: SparkSession, state: str) -> DataFrame:

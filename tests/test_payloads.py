@@ -30,6 +30,10 @@ def test_exchange_quarantine_matches_rows(spark):
     assert bad == [1, 2]
     listed = {r.payload_id for r in exchanges.exchange_rows(df).collect()}
     assert listed == {4, 6}
+    one_pass = exchanges.listing_with_refusals(df)
+    assert sorted(r.payload_id for r in one_pass.where("NOT readable").collect()) == bad
+    listing = one_pass.where("readable").select(*exchanges.flat_listing(exchanges.exchange_rows(df)).columns)
+    assert sorted(listing.collect()) == sorted(exchanges.flat_listing(exchanges.exchange_rows(df)).collect())
 
 
 # Country payloads made up for the test: errors reported, response missing,
