@@ -172,9 +172,9 @@ def run_creature_documents_job(
     legendary counts are written as JSON records.
     """
     raw = scan_csv_inferred(spark, export_uri)
-    detail = creature_detail(raw)
+    # The export is parsed once; documents and counts come from the published detail.
+    detail = spark.read.parquet(publish_version(creature_detail(raw), f"{out_dir}/detail"))
     summary = count_by(detail, "legendary" if "legendary" in detail.columns else "Legendary")
-    publish_version(detail, f"{out_dir}/detail")
     sink_documents(detail, collection)
     publish_version(summary, f"{out_dir}/summary", "json")
     return {"detail": detail, "summary": summary}

@@ -138,8 +138,12 @@ def exchange_bad_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_exchange_job(
     spark: SparkSession, payloads: DataFrame, out_dir: str, publish_uri: str | None = None
 ) -> dict[str, DataFrame]:
-    """Flatten landed payloads; write listing and descriptions as CSV and publish them."""
-    listing = flat_listing(exchange_rows(payloads))
+    """Flatten landed payloads; write listing and descriptions as CSV and publish them.
+
+    The payloads are parsed once into a staged Parquet version; the CSV files
+    and the published copies are written from it.
+    """
+    listing = spark.read.parquet(publish_version(flat_listing(exchange_rows(payloads)), f"{out_dir}/staged"))
     outputs = {
         "listing": listing,
         "descriptions": descriptions(listing),

@@ -121,9 +121,10 @@ def run_housing_job(
     location, creating the namespace when missing.
     """
     docs = scan_documents(spark, collection, HOUSING_SCHEMA, format=format, **options)
-    detail = type_housing(docs)
-    summary = region_means(spark, docs)
-    sink_catalog_table(spark, detail, namespace, "detail", f"{out_dir}/detail")
+    path = sink_catalog_table(spark, type_housing(docs), namespace, "detail", f"{out_dir}/detail")
+    # The summary reads the published detail, so the documents are read once.
+    detail = spark.read.parquet(path)
+    summary = region_means(spark, detail)
     sink_catalog_table(spark, summary, namespace, "summary", f"{out_dir}/summary")
     return {"detail": detail, "summary": summary}
 

@@ -85,7 +85,9 @@ def run_series_job(
 ) -> dict[str, DataFrame]:
     """Read the CSV by position, publish the kept means as JSON records and the detail as CSV and a new table."""
     raw = scan_csv(spark, csv_uri, SERIES_SCHEMA, header=header)
-    outputs = {"summary": category_means(raw), "detail": series_trim(raw)}
+    # The CSV is parsed once; both outputs come from the staged copy.
+    staged = spark.read.parquet(publish_version(raw, f"{out_dir}/staged"))
+    outputs = {"summary": category_means(staged), "detail": series_trim(staged)}
     publish_version(outputs["summary"], f"{out_dir}/summary", "json")
     publish_version(outputs["detail"], f"{out_dir}/detail", "csv")
     if conn is not None:

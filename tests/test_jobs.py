@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import books, catalog, countries, creatures, exchanges, housing, landing, sales, shop
@@ -119,6 +120,20 @@ def test_housing_job_publishes_catalog_tables(spark, sf_small):
     assert normalized(spark.table("housing_job_test.summary").collect()) == want
 
 
+def test_housing_job_with_a_bad_date_publishes_nothing(spark, sf_small):
+    from pyspark.errors import PySparkException
+
+    collection = fresh() + "/housing_bad"
+    docs = spark.read.parquet(f"{sf_small}/housing_docs.parquet")
+    # One document with an impossible date, made up for the test.
+    bad = docs.limit(1).withColumn("Date", F.lit("31/2/2025"))
+    sink_json_records(docs.unionByName(bad), collection)
+    with pytest.raises(PySparkException):
+        housing.run_housing_job(spark, collection, fresh(), namespace="housing_bad_test")
+    assert not spark.catalog.tableExists("housing_bad_test.detail")
+    assert not spark.catalog.tableExists("housing_bad_test.summary")
+
+
 def test_second_sales_job_and_catalog_job(spark, sf_small):
     raw = spark.read.parquet(f"{sf_small}/sales_records.parquet")
     export = fresh() + "/sales"
