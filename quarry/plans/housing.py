@@ -117,8 +117,9 @@ def run_housing_job(
     """Read every document, type it, and publish detail and summary as catalog tables.
 
     The detail is written first; a bad date fails that write, so nothing is
-    published. Each output replaces earlier files and is registered over its
-    location, creating the namespace when missing.
+    published. Each output is a new version of its files, and its catalog table
+    is pointed at that version (earlier files stay), creating the namespace
+    when missing.
     """
     docs = scan_documents(spark, collection, HOUSING_SCHEMA, format=format, **options)
     path = sink_catalog_table(spark, type_housing(docs), namespace, "detail", f"{out_dir}/detail")
