@@ -49,6 +49,17 @@ def test_fetch_lands_one_row_per_url_with_errors(spark):
     assert sorted(r.price for r in books.book_listing(pages).collect()) == [10, 11, 12]
 
 
+def test_command_line_publishes_a_version(spark, sf_small):
+    from quarry.__main__ import main
+    from quarry.sinks import read_latest
+
+    out = fresh() + "/region_profit"
+    path = main(["plans.sales:sales_region_profit", sf_small, out, "--format", "csv"])
+    assert path.startswith(out + "/version=")
+    got = read_latest(spark, out, "csv", "region string, mean_profit double")
+    assert got.count() == sales.sales_region_profit(spark, sf_small).count()
+
+
 def test_object_store_uris(spark, sf_small):
     uri = "file://" + fresh() + "/bucket/series"
     raw = spark.read.parquet(f"{sf_small}/energy_series.parquet")
