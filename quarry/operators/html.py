@@ -30,11 +30,13 @@ A missing element or attribute gives NULL.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterator, Mapping, Sequence
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
@@ -234,13 +236,16 @@ def html_elements(
     """One row per matching element of every page: ``page_id, pos, *fields``.
 
     ``pos`` numbers the matches of a page from 0 in document order. Only the id
-    and the markup are passed to Python.
+    and the markup are passed to Python, and only for pages whose text contains
+    ``<tag`` in any letter case: a page without it cannot hold a match, so the
+    JVM drops it before any parsing.
     """
     _check(fields)
     _ship_by_value()
     schema = f"{id_col} bigint, pos int, " + ", ".join(f"`{n}` string" for n in fields)
     fn = _element_rows(id_col, html_col, tag, css_class, dict(fields))
-    return _spread(pages.select(id_col, html_col)).mapInArrow(fn, schema)
+    mentioned = F.col(html_col).rlike("(?i)<" + re.escape(tag))
+    return _spread(pages.select(id_col, html_col).where(mentioned)).mapInArrow(fn, schema)
 
 
 def html_lists(

@@ -193,6 +193,14 @@ def test_general_pages_match_plain_python(spark, data_root):
     assert len(want_ads) == len(pages)
 
 
+def test_tag_names_in_any_case_survive_the_prefilter(spark):
+    pages = spark.createDataFrame(
+        [(1, "<ARTICLE><H3>Loud</H3></ARTICLE>"), (2, "<p>no match</p>"), (3, None)], "page_id long, html string"
+    )
+    got = [tuple(r) for r in html_child_text(pages, "article", None, "h3").collect()]
+    assert got == [(1, 0, "Loud")]
+
+
 @pytest.mark.parametrize("html", ["<div class='product-item'><a>no title</a></div>", "<div class='product-item'></div>"])
 def test_missing_link_or_title_gives_null(spark, html):
     pages = spark.createDataFrame([(1, html)], "page_id long, html string")
