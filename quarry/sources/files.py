@@ -15,8 +15,10 @@ from pyspark.sql import types as T
 from quarry.session import read_table, table_path
 
 __all__ = [
+    "csv_rejects",
     "read_table",
     "scan_csv",
+    "scan_csv_checked",
     "scan_csv_inferred",
     "scan_documents",
     "scan_json_records",
@@ -50,6 +52,46 @@ def scan_csv(
     )
 
 
+CORRUPT_RECORD = "_corrupt_record"
+
+
+def scan_csv_checked(
+    spark: SparkSession,
+    uri: str,
+    schema: str | T.StructType,
+    header: bool,
+) -> DataFrame:
+    """Read CSV like :func:`scan_csv`, keeping the raw text of every line that did not fit.
+
+    The result has the declared columns plus ``_corrupt_record``: NULL for a
+    clean line, the line's text when a cell did not fit its type (that cell is
+    NULL, the rest are kept). Spark fills this column reliably only when the
+    whole line is parsed, so the result is materialised once with a reliable
+    ``checkpoint()`` into the session's checkpoint folder, and later queries,
+    including ones that read only the rejects, read that copy.
+    """
+    from quarry.session import checkpoint_root
+
+    declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    with_raw = T.StructType([*declared.fields, T.StructField(CORRUPT_RECORD, T.StringType())])
+    df = (
+        spark.read.schema(with_raw)
+        .option("header", header)
+        .option("enforceSchema", True)
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", CORRUPT_RECORD)
+        .csv(uri)
+    )
+    checkpoint_root(spark)
+    return df.checkpoint(eager=True)
+
+
+def csv_rejects(checked: DataFrame) -> DataFrame:
+    """The lines of a :func:`scan_csv_checked` result whose cells did not all fit."""
+    return checked.where(F.col(CORRUPT_RECORD).isNotNull())
+
+
 def scan_csv_inferred(
     spark: SparkSession,
     uri: str,

@@ -61,6 +61,19 @@ def test_csv_bad_cell_becomes_null(spark):
     assert [r.s for r in inferred] == ["a", None]
 
 
+def test_checked_csv_keeps_rejected_lines(spark):
+    from quarry.sources.files import csv_rejects, scan_csv_checked
+
+    path = fresh() + "/landed.csv"
+    # Lines made up for the test: clean lines, and a decimal and a word where an integer is declared.
+    with open(path, "w") as f:
+        f.write("n,s\n1,a\n2.5,b\n3,c\nx,d\n")
+    checked = scan_csv_checked(spark, path, "n int, s string", header=True)
+    rejects = csv_rejects(checked).select("_corrupt_record").collect()
+    assert sorted(r[0] for r in rejects) == ["2.5,b", "x,d"]
+    assert [(r.n, r.s) for r in checked.orderBy("s").collect()] == [(1, "a"), (None, "b"), (3, "c"), (None, "d")]
+
+
 def test_json_records_round_trip(spark):
     out = fresh() + "/json"
     df = spark.createDataFrame([(i, None if i == 2 else f"v{i}") for i in range(4)], "id int, v string")
