@@ -37,27 +37,38 @@ def http_transport(url: str, headers: Mapping[str, str], timeout: float) -> tupl
         return err.code, err.read() or b""
 
 
-def _fetch_one(transport: Transport, url: str, headers: dict, timeout: float):
+def _fetch_one(transport: Transport, url: str, headers: dict, timeout: float, retries: int, backoff: float):
     import datetime
-
-    when = datetime.datetime.now(datetime.timezone.utc)
-    try:
-        code, data = transport(url, headers, timeout)
-        return code, data.decode("utf-8", errors="replace"), None, when
-    except Exception as exc:  # the failure is the landed result for this URL
-        return None, None, f"{type(exc).__name__}: {exc}", when
-
-
-def _fetch_batches(url_col: str, headers: dict, timeout: float, transport: Transport, threads: int):
+    import time
+
+    for attempt in range(retries + 1):
+        when = datetime.datetime.now(datetime.timezone.utc)
+        try:
+            code, data = transport(url, headers, timeout)
+            result = (code, data.decode("utf-8", errors="replace"), None, when)
+            transient = code == 429 or 500 <= code < 600
+        except Exception as exc:  # the failure is the landed result for this URL
+            result = (None, None, f"{type(exc).__name__}: {exc}", when)
+            transient = True
+        if not transient or attempt == retries:
+            return result
+        time.sleep(backoff * 2**attempt)
+    return result
+
+
+def _fetch_batches(url_col, headers, timeout, transport, threads, retries, backoff):
     def run(batches: Iterator) -> Iterator:
         from concurrent.futures import ThreadPoolExecutor
 
         import pyarrow as pa
 
+        def one(url):
+            return _fetch_one(transport, url, headers, timeout, retries, backoff)
+
         with ThreadPoolExecutor(max_workers=threads) as pool:
             for batch in batches:
                 urls = batch.column(batch.schema.get_field_index(url_col)).to_pylist()
-                results = list(pool.map(lambda u: _fetch_one(transport, u, headers, timeout), urls))
+                results = list(pool.map(one, urls))
                 status, body, error, when = (list(col) for col in zip(*results)) if results else ([], [], [], [])
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -81,15 +92,19 @@ def fetch_urls(
     threads_per_task: int = 8,
     timeout: float = 20.0,
     transport: Transport | None = None,
+    retries: int = 2,
+    backoff: float = 0.5,
 ) -> DataFrame:
     """GET every URL of a table and return ``url, status, body, error, fetched_at``.
 
     URLs are spread over ``partitions`` tasks (the cluster's default parallelism
     unless given), and each task keeps ``threads_per_task`` requests in flight,
     since fetching waits on the network rather than the CPU. At most
-    ``partitions * threads_per_task`` requests run at once. A failed request
-    gives a row with ``error`` set instead of failing the job. Spark may rerun a
-    task and so repeat its requests: land the result (for example with
+    ``partitions * threads_per_task`` requests run at once. A request that fails
+    to connect or answers 429 or 5xx is tried again up to ``retries`` times,
+    waiting ``backoff`` seconds and doubling each time; the row holds the last
+    outcome, and a failure gives ``error`` instead of failing the job. Spark may
+    rerun a task and so repeat its requests: land the result (for example with
     :func:`quarry.sinks.publish_version`) before parsing it. ``transport``
     replaces the HTTP client, e.g. to read from files.
     """
@@ -97,7 +112,9 @@ def fetch_urls(
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    fn = _fetch_batches(url_col, dict(headers or {}), timeout, transport or http_transport, threads_per_task)
+    fn = _fetch_batches(
+        url_col, dict(headers or {}), timeout, transport or http_transport, threads_per_task, retries, backoff
+    )
     return df.select(url_col).repartition(n).mapInArrow(fn, FETCH_SCHEMA)
 
 

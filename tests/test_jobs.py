@@ -49,6 +49,29 @@ def test_fetch_lands_one_row_per_url_with_errors(spark):
     assert sorted(r.price for r in books.book_listing(pages).collect()) == [10, 11, 12]
 
 
+def test_fetch_retries_transient_failures(spark):
+    from quarry.sources.web import fetch_urls
+
+    def flaky(url, headers, timeout):
+        # Made-up responses: the first request to each URL is refused as busy.
+        seen = flaky.calls.setdefault(url, 0)
+        flaky.calls[url] = seen + 1
+        if url.endswith("/down"):
+            raise ConnectionError("refused")
+        if seen == 0:
+            return 503, b"busy"
+        return 200, f"ok after {seen + 1}".encode()
+
+    flaky.calls = {}
+    urls = spark.createDataFrame([("http://h.example/a",), ("http://h.example/down",)], "url string")
+    rows = {r.url: r for r in fetch_urls(urls, partitions=1, transport=flaky, retries=2, backoff=0.01).collect()}
+    assert (rows["http://h.example/a"].status, rows["http://h.example/a"].body) == (200, "ok after 2")
+    down = rows["http://h.example/down"]
+    assert down.status is None and "ConnectionError" in down.error
+    no_retry = fetch_urls(urls, partitions=1, transport=flaky, retries=0, backoff=0.01).collect()
+    assert {r.url: r.status for r in no_retry}["http://h.example/a"] == 503
+
+
 def test_command_line_publishes_a_version(spark, sf_small):
     from quarry.__main__ import main
     from quarry.sinks import read_latest
