@@ -176,7 +176,7 @@ def run_creature_documents_job(
     detail = spark.read.parquet(publish_version(creature_detail(raw), f"{out_dir}/detail"))
     summary = count_by(detail, "legendary" if "legendary" in detail.columns else "Legendary")
     sink_documents(detail, collection)
-    publish_version(summary, f"{out_dir}/summary", "json")
+    publish_version(summary, f"{out_dir}/summary", "json-array")
     return {"detail": detail, "summary": summary}
 
 

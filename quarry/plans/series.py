@@ -88,7 +88,7 @@ def run_series_job(
     # The CSV is parsed once; both outputs come from the staged copy.
     staged = spark.read.parquet(publish_version(raw, f"{out_dir}/staged"))
     outputs = {"summary": category_means(staged), "detail": series_trim(staged)}
-    publish_version(outputs["summary"], f"{out_dir}/summary", "json")
+    publish_version(outputs["summary"], f"{out_dir}/summary", "json-array")
     publish_version(outputs["detail"], f"{out_dir}/detail", "csv")
     if conn is not None:
         sink_jdbc_create(outputs["detail"], conn, table)

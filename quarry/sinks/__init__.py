@@ -5,6 +5,7 @@ from quarry.sinks.files import (
     publish_version,
     read_latest,
     sink_csv,
+    sink_json_array,
     sink_json_records,
     sink_object_store,
     sink_parquet,
@@ -29,6 +30,7 @@ __all__ = [
     "sink_documents",
     "sink_jdbc_create",
     "sink_jdbc_overwrite",
+    "sink_json_array",
     "sink_json_records",
     "sink_object_store",
     "sink_parquet",

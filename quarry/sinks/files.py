@@ -62,14 +62,29 @@ def sink_json_records(
     _writer(df, mode, partition_by).option("ignoreNullFields", False).json(uri)
 
 
+def sink_json_array(df: DataFrame, uri: str, mode: str = "errorifexists") -> None:
+    """Write all rows as one JSON array of objects in a single file, NULL fields kept.
+
+    Meant for small summaries (a few groups): every row is gathered into one
+    value, so one task writes it. Large tables belong in :func:`sink_json_records`.
+    """
+    array = F.to_json(F.collect_list(F.struct(*[F.col(f"`{c}`") for c in df.columns])), {"ignoreNullFields": "false"})
+    df.agg(array.alias("value")).write.mode(mode).text(uri)
+
+
 def sink_object_store(
     df: DataFrame, uri: str, format: str = "parquet", mode: str = "errorifexists", **options: str
 ) -> None:
-    """Publish straight to a bucket through its Hadoop file system (s3a://, gs://, abfs://)."""
+    """Publish straight to a bucket through its Hadoop file system (s3a://, gs://, abfs://).
+
+    ``format`` is a Spark source name, or ``json-array`` for :func:`sink_json_array`.
+    """
     if format == "csv":
         sink_csv(df, uri, mode)
     elif format == "json":
         sink_json_records(df, uri, mode)
+    elif format == "json-array":
+        sink_json_array(df, uri, mode)
     else:
         df.write.format(format).mode(mode).options(**options).save(uri)
 

@@ -86,6 +86,22 @@ def test_json_records_round_trip(spark):
         scan_json_records(spark, out, "id int", layout="guess")
 
 
+def test_json_array_of_records(spark):
+    from quarry.sinks.files import sink_json_array
+
+    def written(path):
+        parts = [f for f in os.listdir(path) if f.startswith("part-")]
+        return [json.loads(line) for p in parts for line in open(f"{path}/{p}") if line.strip()]
+
+    out = fresh() + "/array"
+    sink_json_array(spark.createDataFrame([(True, 3), (None, 1)], "legendary boolean, count bigint"), out)
+    (array,) = written(out)
+    assert sorted(array, key=repr) == sorted([{"legendary": True, "count": 3}, {"legendary": None, "count": 1}], key=repr)
+    empty = fresh() + "/empty"
+    sink_json_array(spark.createDataFrame([], "a int"), empty)
+    assert written(empty) == [[]]
+
+
 def test_to_json_records_keeps_nulls(spark):
     df = spark.createDataFrame([(None, "t", 3)], "product_id bigint, title string, price int")
     rec = json.loads(to_json_records(df).first().record)
@@ -191,4 +207,9 @@ def test_series_job(spark, sf_small):
     out = fresh()
     outputs = series.run_series_job(spark, export, out, conn=derby("series"), table="SERIES")
     assert outputs["summary"].count() <= 10
-    assert spark.read.json(out + "/summary").count() == outputs["summary"].count()
+    parts = [
+        os.path.join(root, f) for root, _, files in os.walk(out + "/summary") for f in files if f.startswith("part-")
+    ]
+    records = [rec for p in parts for line in open(p) if line.strip() for rec in json.loads(line)]
+    assert len(parts) == 1 and len(records) == outputs["summary"].count()
+    assert set(records[0]) == {"series_title_2", "mean_value"}
