@@ -92,6 +92,22 @@ def test_refresh_from_landed_csv_files(spark, sf_small):
     assert run() == normalized(series.series_trim(raw).collect())
 
 
+def test_one_run_over_many_batches(spark, sf_small):
+    from quarry.streaming.incremental import latest_snapshot, read_stream, run_available_snapshots
+
+    landing = tempfile.mkdtemp(prefix="landing-")
+    state = tempfile.mkdtemp(prefix="state-")
+    raw = spark.read.parquet(f"{sf_small}/conflict_reports.parquet")
+    for i, part in enumerate(_split(raw, "event_id", 3)):
+        _land(spark, part, landing, "conflict_reports", i)
+    stream = read_stream(spark, f"{landing}/conflict_reports.parquet", jobs.CONFLICT_SCHEMA, max_files_per_trigger=1)
+    run_available_snapshots(stream.groupBy("Actors").count(), f"{state}/snapshots", f"{state}/ck")
+    epochs = [d for d in os.listdir(f"{state}/snapshots") if d.startswith("epoch=")]
+    assert len(epochs) >= 3
+    got = latest_snapshot(spark, f"{state}/snapshots", "Actors STRING, count BIGINT", ["Actors"])
+    assert normalized(got.collect()) == normalized(conflicts.count_by(raw, "Actors").collect())
+
+
 def test_failed_batch_adds_nothing_and_earlier_batches_stay(spark):
     landing = tempfile.mkdtemp(prefix="landing-")
     state = tempfile.mkdtemp(prefix="state-")
