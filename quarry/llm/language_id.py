@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import re
-import sys
-import unicodedata
 from dataclasses import dataclass, field
 from itertools import chain
 
@@ -24,13 +22,13 @@ CACHED_WORDS = 400_000
 LEXICON_WORDS = 2000
 
 
-def _numerals() -> str:
-    """Characters that ``\\w`` accepts though they are neither letters nor decimal digits."""
-    found = (chr(c) for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c)) in ("Nl", "No"))
-    return re.escape("".join(found))
+WORD = re.compile(r"[^\W\d_]+")
 
 
-WORD = re.compile(rf"[^\W\d_{_numerals()}]+")
+def split_words(text: str) -> list[str]:
+    """The words of a text in lower case; marks like ``²`` that aren't letters make no word."""
+    words = WORD.findall(text.lower())
+    return words if text.isascii() else [w for w in words if w.isalpha() or any(map(str.isalpha, w))]
 
 
 def word_features(words: list[str], lexicon: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +121,7 @@ class LanguageField:
 
         Texts are cut into chains of at most 32 words, each labelled on its own.
         """
-        words = [WORD.findall(text.lower()) for text in texts]
+        words = [split_words(text) for text in texts]
         counts = np.fromiter(map(len, words), np.int64, len(words))
         rows = self.word_rows(words)
         chains = -(-counts // CHAIN_WORDS)
@@ -158,7 +156,7 @@ def train_field(texts: list[str], labels: list[str], *, rounds: int = 30, rate:
     names = sorted(set(labels))
     index = {name: i for i, name in enumerate(names)}
     random = np.random.default_rng(seed)
-    words = [WORD.findall(text.lower()) for text in texts]
+    words = [split_words(text) for text in texts]
     seen: dict[str, np.ndarray] = {}
     for own, label in zip(words, labels, strict=True):
         for word in own:
@@ -244,7 +242,7 @@ def fit_on_documents(docs: DataFrame, *, sample_rows: int = 300, sample_chars: i
     if not found:
         return None
     rows = sample.select("lang", F.substring("text", 1, sample_chars).alias("text"), "doc_id").collect()
-    rows = sorted((r.doc_id, r.lang, r.text) for r in rows if WORD.search(r.text))
+    rows = sorted((r.doc_id, r.lang, r.text) for r in rows if split_words(r.text))
     return train_field([r[2] for r in rows], [r[1] for r in rows]) if rows else None
 
 
