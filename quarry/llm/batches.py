@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 8 << 20
 
 
-def text_slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that a slice holds about ``SLICE_BYTES`` of text, or one longer text."""
+def text_slices(batch: pa.RecordBatch, column: int, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that a slice holds at most ``most`` bytes of text, or one longer text."""
     start, held = 0, 0
     for row, size in enumerate(pc.binary_length(batch.column(column)).to_pylist()):
-        if held and held + size > SLICE_BYTES:
+        if held and held + size > most:
             yield batch.slice(start, row - start)
             start, held = row, 0
         held += size

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from quarry.llm.batches import map_texts
 from quarry.llm.components import connected_components
-from quarry.session import checkpoint_root, read_table
+from quarry.llm.staging import stored
+from quarry.session import read_table
 
 CACHED_WORDS = 800_000
 BROADCAST_ROWS = 1_000_000
@@ -138,9 +139,9 @@ def index_sets(rows: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _with_rows(rows: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
-    """Join on ``row``; a list of rows that is short enough is sent to every task."""
+    """Join on the one column of ``wanted``; a list of rows that is short enough goes to every task."""
     small = wanted.count() <= BROADCAST_ROWS
-    return rows.join(F.broadcast(wanted) if small else wanted, "row", how)
+    return rows.join(F.broadcast(wanted) if small else wanted, wanted.columns[0], how)
 
 
 def verify_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -181,20 +182,19 @@ def link_near_duplicates(
     still belongs to another component. So large groups of copies cost a few comparisons
     for each member, and no link between two components is missed.
     """
-    checkpoint_root(docs.sparkSession)
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text")
     )
     sets = index_sets(rows.select(F.struct("row", "id").alias("key"), "text"), words, percent)
-    sets = sets.select("key.row", "key.id", "n_shingles", "print_a", "print_b", "entries").checkpoint()
+    sets = stored(sets.select("key.row", "key.id", "n_shingles", "print_a", "print_b", "entries"))
     order = F.struct(F.col("id").isNull().alias("last"), "id", "row")
     nodes = sets.filter("n_shingles > 0").groupBy("n_shingles", "print_a", "print_b")
     nodes = nodes.agg(F.min("row").alias("node"), F.min(order).alias("first"), F.first("entries").alias("entries"))
     entries = nodes.select(F.explode("entries").alias("entry"), "node")
     shared = entries.groupBy("entry").agg(F.count("*").alias("n")).filter("n > 1").select("entry")
-    entries = entries.join(shared, "entry").checkpoint()
+    entries = stored(entries.join(shared, "entry"))
     texts = _with_rows(rows.select("row", "text"), entries.select(F.col("node").alias("row")).distinct(), "left_semi")
-    texts = texts.checkpoint()
+    texts = stored(texts)
 
     links = tested = None
     current = entries.withColumn("label", F.col("node"))
@@ -217,21 +217,21 @@ def link_near_duplicates(
         pairs = pairs.distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
+        pairs = stored(pairs)
         if pairs.isEmpty():
             break
-        found = verify_pairs(pairs, texts, words, percent).checkpoint()
+        found = stored(verify_pairs(pairs, texts, words, percent))
         tested = pairs if tested is None else tested.union(pairs)
         links = found if links is None else links.union(found)
         labels = connected_components(links)
         current = entries.join(labels, "node", "left").select("entry", "node", F.coalesce("label", "node").alias("label"))
-        current = current.checkpoint()
+        current = stored(current)
 
     if links is not None:
         labels = nodes.select("node", "print_a", "print_b", "n_shingles", "first").join(labels, "node", "left")
     else:
         labels = nodes.select("node", "print_a", "print_b", "n_shingles", "first", F.lit(None).cast("long").alias("label"))
-    labels = labels.withColumn("label", F.coalesce("label", "node")).checkpoint()
+    labels = stored(labels.withColumn("label", F.coalesce("label", "node")))
     firsts = labels.groupBy("label").agg(F.min("first").alias("keeper"))
     groups = labels.join(firsts, "label").select("n_shingles", "print_a", "print_b", "keeper")
     return sets.join(groups, ["n_shingles", "print_a", "print_b"], "left").select(
@@ -245,11 +245,9 @@ def link_near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, **options: object) -> DataFrame:
     """The documents without those that link to one with a smaller id; one of each group stays."""
-    dropped = link_near_duplicates(docs, **options).filter("NOT kept").select("row").checkpoint()
-    rows = docs.withColumn("row", F.monotonically_increasing_id()) if "row" not in docs.columns else None
-    if rows is None:
-        raise ValueError("rename the input column 'row' first")
-    return _with_rows(rows, dropped, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    dropped = link_near_duplicates(docs, **options).filter("NOT kept").select(F.col("row").alias("_row"))
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    return _with_rows(rows, stored(dropped), "left_anti").drop("_row")
 
 
 def document_links(spark: SparkSession, tables_dir: str) -> DataFrame:
