@@ -25,8 +25,8 @@ from quarry.session import read_table
 PASSAGE = 50
 SAMPLE = 8
 WINDOW = PASSAGE - SAMPLE + 1
-SLICE_BYTES = 3 << 20
-BUCKET_BYTES = 6 << 20
+SLICE_BYTES = 3 << 19
+BUCKET_BYTES = 2 << 20
 BROADCAST_ROWS = 200_000
 STEP = np.uint64(0xD1342543DE82EF95)
 BYTE_VALUES = np.random.default_rng(17).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -162,29 +162,40 @@ PACKED = pa.schema([("bucket", pa.int64()), ("n", pa.int64()), ("runs", pa.binar
 FOUND = pa.schema([("row", pa.int64()), ("first", pa.int64()), ("last", pa.int64())])
 
 
+def _unpacked(content: pa.Scalar, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text of the runs in one packed row, and where each run begins in it."""
+    data = np.frombuffer(zstandard.ZstdDecompressor().decompress(content.as_py()), np.uint8)
+    lengths = counts + PASSAGE - 1
+    return data, np.cumsum(lengths) - lengths
+
+
 def _compare(table: pa.Table) -> pa.Table:
     """Passages of one bucket that a smaller id has too, as spans of bytes in their texts."""
-    runs, contents, dropped = [], [], []
-    for packed in table.to_pylist():
-        columns = np.stack(unsqueezed(packed["runs"], 5))
-        runs.append(columns[:, : packed["n"]])
-        dropped.append(columns[:4, packed["n"] :])
-        contents.append(zstandard.ZstdDecompressor().decompress(packed["content"]))
-    rows, ids, places, counts, offset = np.concatenate(runs, axis=1)
-    data = np.frombuffer(b"".join(contents), np.uint8)
-    del contents, runs
-    lengths = counts + PASSAGE - 1
-    begins = np.cumsum(lengths) - lengths
+    runs, sampled, dropped, packs = [], [], [], table.column("content")
+    for content, packed, n in zip(packs, table.column("runs"), table.column("n").to_pylist(), strict=True):
+        columns = np.stack(unsqueezed(packed.as_py(), 5))
+        dropped.append(columns[:4, n:])
+        runs.append(columns[:4, :n])
+        data, begins = _unpacked(content, columns[3, :n])
+        sampled.append(data[(begins + columns[4, :n])[:, None] + np.arange(SAMPLE)].view(np.uint64).ravel())
+    parts = np.cumsum([0, *map(len, sampled)])
+    rows, ids, places, counts = np.concatenate(runs, axis=1)
+    sampled = np.concatenate(sampled)
     found = []
     if len(rows):
-        sampled = data[(begins + offset)[:, None] + np.arange(SAMPLE)].copy().view(np.uint64).ravel()
         # A sample that only one document has can't have an equal passage elsewhere.
         order = np.argsort(sampled, kind="stable")
         first = np.flatnonzero(np.append(True, np.diff(sampled[order]) != 0))
         several = np.minimum.reduceat(ids[order], first) != np.maximum.reduceat(ids[order], first)
         kept = np.sort(order[np.repeat(several, np.diff(np.append(first, len(order))))])
-        data = data[indices(begins[kept], lengths[kept])]
-        rows, ids, places, counts, lengths = (x[kept] for x in (rows, ids, places, counts, lengths))
+        texts = []
+        for content, start, end in zip(packs, parts, parts[1:], strict=False):
+            own = kept[(kept >= start) & (kept < end)]
+            data, begins = _unpacked(content, counts[start:end])
+            texts.append(data[indices(begins[own - start], counts[own] + PASSAGE - 1)])
+        data = np.concatenate(texts)
+        rows, ids, places, counts = (x[kept] for x in (rows, ids, places, counts))
+        lengths = counts + PASSAGE - 1
         starts = indices(np.cumsum(lengths) - lengths, counts)
         owner = np.repeat(np.arange(len(rows)), counts)
         repeated = np.flatnonzero(later_members(SpanHashes(data).of(starts, PASSAGE), ids[owner]))
