@@ -96,7 +96,8 @@ class _TreeBuilder(HTMLParser):
     def _attrs(self, attrs) -> dict[str, str | None]:
         out: dict[str, str | None] = {}
         for name, value in attrs:
-            out.setdefault(name, value)  # the first of repeated attributes wins
+            # The first of repeated attributes wins; one without a value has an empty one.
+            out.setdefault(name, value or "")
         return out
 
     def handle_starttag(self, tag, attrs):

@@ -7,16 +7,14 @@ operators need an explicit order so that results never depend on partitioning.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions._cols import as_col, quoted
-from quarry.operators.ranks import values_at_ranks
 
 
 def _check_names(df: DataFrame, names: Iterable[str]) -> None:
@@ -162,109 +160,38 @@ def _sort_key(c: str | Column) -> Column:
     return quoted(c).asc_nulls_first() if isinstance(c, str) else c
 
 
-# Largest number of rows the final top-k merge may receive before the input is
-# first narrowed with a cutoff on the leading sort key.
-TOP_K_MERGE_ROWS = 2_000_000
+# Tasks that narrow a long capped slice before the last merge.
+MERGE_TASKS = 64
+GROUP_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
-def _ordered_number(c: Column, dtype: T.DataType) -> Column | None:
-    # A double that orders like the key (ties may merge, which only widens a bound).
-    # NaN sorts after every number, so it is left out of the search like NULL.
-    if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        return F.nanvl(c.cast("double"), F.lit(None).cast("double"))
-    if isinstance(dtype, T.NumericType):
-        return c.cast("double")
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(c).cast("double")
-    if isinstance(dtype, T.TimestampType):
-        return F.unix_micros(c).cast("double")
-    return None
-
-
-def leading_key_bound(df: DataFrame, key: str, n: int) -> Column | None:
-    """A filter that keeps every row able to rank among the first ``n`` by ``key`` (ascending, NULLs first).
-
-    Rows with NULL keys come first, then the smallest keys. The key value at the
-    rank that completes ``n`` rows is found exactly by
-    :func:`quarry.operators.ranks.values_at_ranks`, a few parallel passes over
-    this one column. Every row at or below it is kept, ties included, so the
-    filter never drops a row of the true top ``n``; for numeric keys Spark
-    pushes it into the Parquet scan. Returns None when no useful bound exists.
-    """
-    c = quoted(key)
-    v = _ordered_number(c, df.schema[key].dataType)
-    if v is None:
-        return None
-    counts = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(c).alias("keyed"),
-        F.count(v).alias("ordered"),
-        F.min(v).alias("lo"),
-        F.max(v).alias("hi"),
-    ).first()
-    nulls = counts["rows"] - counts["keyed"]
-    if nulls >= n:
-        return c.isNull()
-    need = n - nulls
-    if counts["ordered"] <= need:
-        return None
-    values = df.select(F.lit(key).alias("column"), v.alias("value")).where(F.col("value").isNotNull())
-    spans = {key: (counts["ordered"], counts["lo"], counts["hi"])}
-    cutoff = values_at_ranks(values, spans, {key: [need - 1]})[(key, need - 1)]
-    typed = _in_key_type(cutoff, df.schema[key].dataType)
-    return c.isNull() | ((c <= typed) if typed is not None else (v <= F.lit(cutoff)))
-
-
-def _in_key_type(cutoff: float, dtype: T.DataType) -> Column | None:
-    # The cutoff as a literal of the key's own type, so the comparison reaches the
-    # Parquet scan. Integers are rounded up by one unit of the double's precision,
-    # so the bound never falls below the true key. NaN compares greater than any
-    # number, so a plain comparison leaves it out, as the search did. Decimals keep
-    # the comparison on the double view (None).
-    if isinstance(dtype, T.IntegralType):
-        top = {T.ByteType: 2**7, T.ShortType: 2**15, T.IntegerType: 2**31}.get(type(dtype), 2**63) - 1
-        return F.lit(min(math.floor(cutoff) + math.ceil(math.ulp(cutoff)), top)).cast(dtype)
-    if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        return F.lit(cutoff).cast(dtype)
-    if isinstance(dtype, T.DateType):
-        return F.date_from_unix_date(F.lit(int(cutoff)))
-    if isinstance(dtype, T.TimestampType):
-        return F.timestamp_micros(F.lit(int(cutoff)))
-    return None
-
-
-def preview(
-    df: DataFrame,
-    n: int = 20,
-    order_by: Sequence[str | Column] | None = None,
-    max_merge_rows: int = TOP_K_MERGE_ROWS,
-) -> DataFrame:
+def preview(df: DataFrame, n: int = 20, order_by: Sequence[str | Column] | None = None) -> DataFrame:
     """The first ``n`` rows in a fixed order.
 
     Plain names sort ascending with NULLs first; Columns are used as given. The
     default order is every column in table order. Spark plans this as a top-k
     (TakeOrderedAndProject): each task keeps ``n`` rows and one task merges them,
-    so nothing is fully sorted. When that merge would receive more than
-    ``max_merge_rows`` rows (``n`` per input partition), the input is first
-    narrowed by :func:`leading_key_bound`.
+    so nothing is fully sorted.
     """
     keys = list(order_by) if order_by is not None else df.columns
-    first = keys[0] if keys else None
-    if isinstance(first, str) and n * df.rdd.getNumPartitions() > max_merge_rows:
-        bound = leading_key_bound(df, first, n)
-        if bound is not None:
-            df = df.where(bound)
     return df.orderBy(*[_sort_key(k) for k in keys]).limit(n)
 
 
-def cap_rows(
-    df: DataFrame,
-    n: int,
-    order_by: Sequence[str | Column] | None = None,
-    max_merge_rows: int = TOP_K_MERGE_ROWS,
-) -> DataFrame:
-    """Keep the first ``n`` rows in a fixed order, as before a capped load."""
-    return preview(df, n, order_by, max_merge_rows)
+def cap_rows(df: DataFrame, n: int, order_by: Sequence[str | Column] | None = None) -> DataFrame:
+    """Keep the first ``n`` rows in a fixed order, as before a capped load.
+
+    For slices of thousands of rows. Each input task keeps its first ``n`` rows, a fixed
+    number of tasks merge these, and the last merge gets ``n`` rows from each of them,
+    however many tasks read the input. The session's limit for ranks that Spark applies
+    before a shuffle is raised to ``n`` where it is lower.
+    """
+    session = df.sparkSession
+    if int(session.conf.get(GROUP_LIMIT)) < n:
+        session.conf.set(GROUP_LIMIT, str(n))
+    keys = [_sort_key(k) for k in (order_by if order_by is not None else df.columns)]
+    dealt = df.withColumn("_merge", F.spark_partition_id() % MERGE_TASKS)
+    ranked = dealt.withColumn("_rank", F.row_number().over(Window.partitionBy("_merge").orderBy(*keys)))
+    return ranked.where(F.col("_rank") <= n).drop("_merge", "_rank").orderBy(*keys).limit(n)
 
 
 def take_groups(summary: DataFrame, n: int, order_by: Sequence[str | Column]) -> DataFrame:

@@ -18,7 +18,7 @@ from quarry.operators.summaries import count_by
 from quarry.operators.tables import drop_nested, fill_nulls, project, replace_with_last
 from quarry.session import read_table
 from quarry.sinks import publish_version
-from quarry.sources.web import json_array_rows
+from quarry.sources.web import json_array_rows, json_elements
 
 TABLE = "exchange_payloads"
 
@@ -46,7 +46,7 @@ def flat_listing(rows: DataFrame) -> DataFrame:
 
 def bad_payloads(payloads: DataFrame) -> DataFrame:
     """Payloads whose body is not a readable JSON array."""
-    return payloads.where(F.json_array_length("body").isNull()).select(
+    return payloads.where(json_elements("body").isNull()).select(
         "payload_id", "fetched_at", "source"
     )
 
@@ -59,13 +59,12 @@ def listing_with_refusals(payloads: DataFrame) -> DataFrame:
     ``fetched_at`` and ``source``. Used where reading the payloads twice, once
     for each output, would double the input read.
     """
-    readable = F.json_array_length("body").isNotNull()
     element = T.StructType.fromDDL(EXCHANGE_FIELDS)
-    parsed = F.when(readable, F.from_json("body", T.ArrayType(element)))
-    exploded = payloads.select(
-        "payload_id", "fetched_at", "source", readable.alias("readable"),
-        F.posexplode_outer(parsed).alias("pos", "_element"),
-    )
+    parsed = payloads.withColumn("_elements", json_elements("body"))
+    exploded = parsed.select(
+        "payload_id", "fetched_at", "source", F.col("_elements").isNotNull().alias("readable"),
+        F.posexplode_outer("_elements").alias("pos", "_text"),
+    ).withColumn("_element", F.from_json("_text", element))
     # posexplode_outer also yields one empty row for an empty array: keep it only when refused.
     kept = exploded.where(~F.col("readable") | F.col("pos").isNotNull())
     rows = kept.select(
@@ -138,7 +137,7 @@ def exchange_bad_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_exchange_job(
     spark: SparkSession, payloads: DataFrame, out_dir: str, publish_uri: str | None = None
 ) -> dict[str, DataFrame]:
-    """Flatten landed payloads; write listing and descriptions as CSV and publish them.
+    """Flatten landed payloads; write listing, descriptions and refused payloads, and publish the first two.
 
     The payloads are parsed once into a staged Parquet version; the CSV files
     and the published copies are written from it.
@@ -153,6 +152,7 @@ def run_exchange_job(
         publish_version(outputs[name], f"{out_dir}/{name}", "csv")
         if publish_uri is not None:
             publish_version(outputs[name], f"{publish_uri}/{name}", "csv")
+    publish_version(outputs["quarantine"], f"{out_dir}/quarantine")
     return outputs
 
 

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.session import read_table
+from quarry.session import read_table, state_dir
 from quarry.sinks import publish_version
 from quarry.sources.web import Transport, fetch_urls
 
@@ -53,6 +53,6 @@ def land_pages(
 
 
 def land_listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fetch every distinct listing URL of the book and shop pages."""
+    """Fetch every distinct listing URL of the book and shop pages once, and return the landed copy."""
     pages = [read_table(spark, tables_dir, t) for t in PAGE_TABLES]
-    return fetch_listing_pages(listing_urls(*pages))
+    return land_pages(spark, listing_urls(*pages), state_dir(spark, "landing", tables_dir))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,12 +24,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
-    When it is unset, a folder under the session's warehouse is used instead, as
-    shared as the tables themselves. Either way the context's checkpoint folder
-    is set when it is still missing, so ``DataFrame.checkpoint()`` works.
+    A session on one machine may leave it unset and then uses a folder under its
+    warehouse; on a cluster that is an error, as executors need to share the folder.
+    The context's checkpoint folder is set when it is still missing, so
+    ``DataFrame.checkpoint()`` works.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_checkpoints"
     sc = spark.sparkContext
@@ -37,6 +41,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def file_stamp(spark: SparkSession, path: str) -> list[str]:
+    """Length and time of change of a single file; nothing for a folder or a pattern."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = place.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(place)
+    if found is None or len(found) != 1 or found[0].isDirectory():
+        return []
+    return [f"{found[0].getLen()} bytes", f"changed {found[0].getModificationTime()}"]
+
+
 def state_dir(spark: SparkSession, job: str, *sources: str) -> str:
     """A stable folder for one job over given sources: checkpoints and accumulated output.
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,6 +95,16 @@ def new_version_path(base: str) -> str:
     return f"{base.rstrip('/')}/{VERSION_COLUMN}={stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def newest_complete(
+    spark: SparkSession, base: str, column: str, order: Callable[[str], object] = str
+) -> str | None:
+    """The ``column=value`` folder under ``base`` with the largest value among those written completely."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{column}=*/_SUCCESS")
+    found = place.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(place) or []
+    folders = [status.getPath().getParent().toString() for status in found]
+    return max(folders, key=lambda folder: order(folder.rsplit("=", 1)[1]), default=None)
+
+
 def publish_version(df: DataFrame, base: str, format: str = "parquet") -> str:
     """Write ``df`` as a new version under ``base`` and return its path.
 
@@ -114,18 +124,19 @@ def read_latest(
 ) -> DataFrame:
     """The newest version published under ``base`` by :func:`publish_version`.
 
-    Only committed files are visible, so a run that failed while writing is
-    skipped in favour of the last complete version.
+    Only that version's folder is read, also when it has no rows. A run that failed
+    while writing left no ``_SUCCESS`` file and is skipped in favour of the last
+    complete version.
     """
+    newest = newest_complete(spark, base, VERSION_COLUMN)
+    if newest is None:
+        raise FileNotFoundError(f"no complete version under {base}")
     reader = spark.read.format(format).options(**options)
     if format == "csv":
         reader = reader.option("header", True).option("escape", '"')
     if schema is not None:
-        full = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        reader = reader.schema(T.StructType([*full.fields, T.StructField(VERSION_COLUMN, T.StringType())]))
-    versions = reader.load(base)
-    newest = versions.agg(F.max(VERSION_COLUMN).alias(VERSION_COLUMN))
-    return versions.join(F.broadcast(newest), VERSION_COLUMN).drop(VERSION_COLUMN)
+        reader = reader.schema(schema)
+    return reader.load(newest)
 
 
 def json_record(*cols: str | Column) -> Column:

@@ -19,7 +19,6 @@ from quarry.functions._cols import as_col
 
 FETCH_SCHEMA = "url string, status int, body string, error string, fetched_at timestamp"
 # JSON text whose first token, after JSON white space, opens an array.
-JSON_ARRAY_START = r"^[ \t\n\r]*\["
 
 Transport = Callable[[str, Mapping[str, str], float], tuple[int, bytes]]
 
@@ -118,6 +117,23 @@ def fetch_urls(
     return df.select(url_col).repartition(n).mapInArrow(fn, FETCH_SCHEMA)
 
 
+def strict_json(text: str | Column) -> Column:
+    """A text's JSON value, NULL unless the whole text is one valid value.
+
+    The JSON readers stop after the first value; wrapped into an array, anything that
+    follows it shows as a second element or breaks the array.
+    """
+    whole = F.json_array_length(F.concat(F.lit("["), as_col(text), F.lit("]"))) == 1
+    return F.when(whole, F.try_parse_json(as_col(text)))
+
+
+def json_elements(text: str | Column, root: str | None = None) -> Column:
+    """The JSON text of each element of an array, the whole body or under ``root``; else NULL."""
+    path = "$" if root is None else f"$.{root}"
+    items = F.try_variant_get(strict_json(text), path, "array<variant>")
+    return F.transform(items, lambda item: F.to_json(item))
+
+
 def json_array_rows(
     df: DataFrame,
     body: str | Column,
@@ -131,20 +147,14 @@ def json_array_rows(
     With ``root=None`` the body itself must be an array; otherwise the array sits
     under key ``root`` of a top-level object. Invalid JSON, a body of the wrong
     shape and empty arrays give no rows. ``pos`` numbers the elements from 0.
-    A field of the wrong JSON type is NULL, the rest of the element is kept.
+    A field of the wrong JSON type is NULL, the rest of the element is kept; an
+    element that is no object gives a row of NULLs.
     """
     if isinstance(element_schema, str):
         element_schema = T.StructType.fromDDL(element_schema)
-    array_type = T.ArrayType(element_schema)
-    text = as_col(body)
-    if root is None:
-        # from_json would wrap a lone object into a one-element array, so only
-        # text that opens with '[' is parsed; a cut-off array parses to NULL.
-        parsed = F.when(text.rlike(JSON_ARRAY_START), F.from_json(text, array_type))
-    else:
-        wrapper = T.StructType([T.StructField(root, array_type)])
-        parsed = F.from_json(text, wrapper).getField(root)
-    exploded = df.select(*keep, F.posexplode(parsed).alias(pos, "_element"))
+    elements = json_elements(as_col(body), root)
+    exploded = df.select(*keep, F.posexplode(elements).alias(pos, "_text"))
+    exploded = exploded.withColumn("_element", F.from_json("_text", element_schema))
     fields = [F.col("_element").getField(f.name).alias(f.name) for f in element_schema.fields]
     return exploded.select(*keep, F.col(pos).cast("int").alias(pos), *fields)
 

@@ -26,12 +26,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.session import state_dir
+from quarry.session import file_stamp, state_dir
+from quarry.sinks.files import newest_complete
 
 OUTCOME = "outcome"
 # Upper bound on landed files per micro-batch, so a large backlog is processed
 # in batches of bounded size (each committed on its own) rather than in one.
 FILES_PER_BATCH = 1000
+# Spark skips files much older than the newest one it has seen, 7 days by default.
+# Landing folders receive late files, so none may count as too old.
+MAX_FILE_AGE = "36500d"
 
 
 def stream_path(uri: str) -> str:
@@ -57,9 +61,10 @@ def read_stream(
     """A stream over the files of a landing folder, with a declared schema.
 
     At most ``max_files_per_trigger`` files go into one micro-batch; a run with
-    ``availableNow`` still processes everything available, batch after batch.
+    ``availableNow`` still processes everything available, batch after batch. A file
+    is read however late it lands.
     """
-    reader = spark.readStream.format(format).schema(schema).options(**options)
+    reader = spark.readStream.format(format).schema(schema).options(**{"maxFileAge": MAX_FILE_AGE, **options})
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(stream_path(uri))
@@ -168,10 +173,10 @@ def latest_snapshot(
     one row per key removes that copy.
     """
     full = _as_struct(schema)
-    with_epoch = T.StructType([*full.fields, T.StructField("epoch", T.LongType())])
-    snapshots = read_output(spark, path, with_epoch)
-    newest = snapshots.agg(F.max("epoch").alias("epoch"))
-    latest = snapshots.join(F.broadcast(newest), "epoch")
+    newest = newest_complete(spark, path, "epoch", int)
+    if newest is None:
+        return spark.createDataFrame([], full)
+    latest = spark.read.schema(full).parquet(newest)
     values = [f.name for f in full.fields if f.name not in keys]
     picked = latest.groupBy(*keys).agg(F.max(F.struct(*values)).alias("v"))
     return picked.select(*keys, *[F.col("v").getField(v).alias(v) for v in values]).select(
@@ -184,8 +189,12 @@ def job_state(spark: SparkSession, job: str, source: str, state: str | None = No
 
     By default it is keyed by the job, its source and the package version, so a
     newer release with a changed transform starts fresh state instead of
-    resuming a checkpoint written by different code.
+    resuming a checkpoint written by different code. A source that is a single
+    file also adds its length and time of change: a table rewritten in place is
+    new input, not one already read.
     """
     from quarry import __version__
 
-    return state.rstrip("/") if state else state_dir(spark, job, source, f"version {__version__}")
+    if state:
+        return state.rstrip("/")
+    return state_dir(spark, job, source, f"version {__version__}", *file_stamp(spark, source))

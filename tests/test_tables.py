@@ -118,43 +118,29 @@ def test_preview_is_top_k_with_nulls_first(spark):
     assert "TakeOrderedAndProject" in physical_plan(cap_rows(df, 2, ["k"]))
 
 
-def test_narrowed_top_k_equals_plain_top_k(spark, sf_medium):
-    raw = spark.read.parquet(f"{sf_medium}/sales_records.parquet").repartition(16)
+def test_capped_rows_equal_a_full_sort(spark, sf_medium):
+    raw = spark.read.parquet(f"{sf_medium}/sales_records.parquet").repartition(100)
     order = ["order_id", *[c for c in raw.columns if c != "order_id"]]
+    keys = [F.col(c).asc_nulls_first() for c in order]
     for n in (1, 20, 5000):
-        plain = cap_rows(raw, n, order).collect()
-        narrowed = cap_rows(raw, n, order, max_merge_rows=0).collect()
-        assert narrowed == plain
-    dated = spark.read.parquet(f"{sf_medium}/sales_records.parquet").select(
-        F.try_to_date("orderdate", "MM-dd-yyyy").alias("d"), "order_id", "source_file"
-    )
-    assert cap_rows(dated, 300, ["d", "order_id", "source_file"], max_merge_rows=0).collect() == cap_rows(
-        dated, 300, ["d", "order_id", "source_file"]
-    ).collect()
-    typed = spark.read.parquet(f"{sf_medium}/sales_records.parquet").select(
-        F.col("total_profit").cast("decimal(18,2)").alias("p"), "ingested_at", "order_id"
-    )
-    for order in (["p", "order_id"], ["ingested_at", "order_id", "p"]):
-        assert cap_rows(typed, 50, order, max_merge_rows=0).collect() == cap_rows(typed, 50, order).collect()
+        assert cap_rows(raw, n, order).collect() == raw.orderBy(*keys).limit(n).collect()
     floats = spark.createDataFrame(
         [(float("nan"), 1), (None, 2)] + [(float(i % 7), i) for i in range(40)], "x double, i int"
-    )
-    for n in (1, 3, 20, 41):
-        assert cap_rows(floats, n, ["x", "i"], max_merge_rows=0).collect() == cap_rows(floats, n, ["x", "i"]).collect()
-    with_nulls = spark.createDataFrame([(None, "a")] * 3 + [(i, "b") for i in range(50)], "k int, s string")
-    assert cap_rows(with_nulls, 2, ["k", "s"], max_merge_rows=0).collect() == cap_rows(with_nulls, 2, ["k", "s"]).collect()
-    assert cap_rows(with_nulls, 10, ["k", "s"], max_merge_rows=0).collect() == cap_rows(with_nulls, 10, ["k", "s"]).collect()
+    ).repartition(70)
+    for n in (1, 3, 20, 41, 100):
+        assert str(cap_rows(floats, n, ["x", "i"]).collect()) == str(floats.orderBy("x", "i").limit(n).collect())
 
 
-def test_narrowing_filter_reaches_the_scan(spark, sf_medium):
-    from quarry.operators.tables import leading_key_bound
+def test_capped_rows_with_more_null_keys_than_wanted(spark):
+    rows = spark.range(5000).repartition(90).selectExpr("if(id % 2 = 0, NULL, id) AS k", "id AS v")
+    assert [r.v for r in cap_rows(rows, 1500, ["k", "v"]).collect()] == list(range(0, 3000, 2))
+
+
+def test_capping_limits_rows_before_the_shuffle(spark):
     from tests.test_functions import physical_plan
 
-    raw = spark.read.parquet(f"{sf_medium}/sales_records.parquet")
-    bound = leading_key_bound(raw, "order_id", 100)
-    plan = physical_plan(raw.where(bound))
-    assert "LessThanOrEqual(order_id," in plan
-    assert raw.where(bound).count() >= 100
+    plan = physical_plan(cap_rows(spark.range(1_000_000).repartition(3), 5000, ["id"]))
+    assert plan.count("WindowGroupLimit") >= 2
 
 
 def test_first_matches_and_positional_zip(spark):
