@@ -27,7 +27,7 @@ SAMPLE = 8
 WINDOW = PASSAGE - SAMPLE + 1
 SLICE_BYTES = 3 << 19
 BUCKET_BYTES = 2 << 20
-BROADCAST_ROWS = 200_000
+BROADCAST_SPANS = 1_000_000
 STEP = np.uint64(0xD1342543DE82EF95)
 BYTE_VALUES = np.random.default_rng(17).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 NO_ID = np.iinfo(np.int64).max
@@ -120,6 +120,15 @@ def unsqueezed(data: bytes, count: int) -> list[np.ndarray]:
     return [np.cumsum(np.ascontiguousarray(p.T).view(np.int64).ravel()) for p in planes]
 
 
+# Overlapping and touching spans of one text as one.
+MERGED = """aggregate(array_sort(collect_list(struct(first, last))),
+    CAST(array() AS array<struct<first: bigint, last: bigint>>),
+    (done, s) -> IF(size(done) > 0 AND done[size(done) - 1].last >= s.first,
+        concat(slice(done, 1, size(done) - 1),
+            array(struct(done[size(done) - 1].first AS first, greatest(done[size(done) - 1].last, s.last) AS last))),
+        array_append(done, s)))"""
+
+
 def _deal(buckets: int):
     """Cut slices of texts into runs, and pack the runs of each bucket into one row."""
 
@@ -249,8 +258,9 @@ def remove_repeats(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
     buckets = max(1, total // BUCKET_BYTES)
     packed = rows.mapInArrow(_deal(buckets), "bucket long, n long, runs binary, content binary")
     found = packed.groupBy("bucket").applyInArrow(_compare, "row long, first long, last long")
-    spans = stored(found.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
-    spans = F.broadcast(spans) if spans.count() <= BROADCAST_ROWS else spans
+    spans = stored(found.groupBy("row").agg(F.expr(MERGED).alias("spans")))
+    held = spans.agg(F.sum(F.size("spans") + 1)).first()[0] or 0
+    spans = F.broadcast(spans) if held <= BROADCAST_SPANS else spans
     cut = rows.join(spans, "row", "left").select("id", "text", "spans")
     cut = cut.mapInArrow(_cut, "id long, n_bytes long, kept binary, removed array<struct<first: long, last: long>>")
     return cut.withColumnRenamed("id", id_column)
