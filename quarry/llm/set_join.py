@@ -13,13 +13,17 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import map_texts
+from quarry.llm.batches import map_texts, text_slices
 from quarry.llm.components import connected_components
+from quarry.llm.packing import squeezed, unsqueezed
 from quarry.llm.staging import stored
 from quarry.session import read_table
 
 CACHED_WORDS = 800_000
 BROADCAST_ROWS = 1_000_000
+BUCKET_SHINGLES = 1_000_000
+ENTRY_BITS = 40
+MERGED_ENTRIES = 1 << 20
 EMPTY_SEGMENT_COST = 1000.0
 STAR_ROUNDS = 3
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -120,22 +124,107 @@ def _shingles(words: int) -> Shingles:
     return Shingles(words)
 
 
-def index_sets(rows: DataFrame, words: int, percent: int) -> DataFrame:
-    """Size, 128-bit fingerprint and index entries of each document's set, keyed by ``key``."""
+def fingerprint_sets(rows: DataFrame, words: int) -> DataFrame:
+    """Size and 128-bit fingerprint of each document's set, keyed by ``key``."""
 
     def work(texts: list[str]) -> dict[str, object]:
         sets = _shingles(words).sets(texts)
-        entries = [signatures(s, percent) for s in sets]
-        offsets = np.concatenate([[0], np.cumsum([len(e) for e in entries])]).astype(np.int32)
         return {
             "n_shingles": np.array([len(s) for s in sets], np.int64),
             "print_a": np.array([mixed(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
             "print_b": np.array([mixed(s + ODD).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
-            "entries": pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int64), *entries])),
         }
 
-    schema = "n_shingles long, print_a long, print_b long, entries array<long>"
-    return map_texts(rows, work, schema, id_column="key")
+    return map_texts(rows, work, "n_shingles long, print_a long, print_b long", id_column="key")
+
+
+def _pack_entries(words: int, percent: int, buckets: int):
+    """Index slices of texts, and pack the entries that fall into one bucket into one row."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, 1):
+                found = [signatures(s, percent) for s in _shingles(words).sets(part.column(1).to_pylist())]
+                entries = np.concatenate([np.empty(0, np.int64), *found]).view(np.uint64)
+                if not len(entries):
+                    continue
+                nodes = np.repeat(part.column(0).to_numpy(), [len(f) for f in found])
+                bucket = (mixed(entries) % np.uint64(buckets)).astype(np.int64)
+                short = (entries & np.uint64((1 << ENTRY_BITS) - 1)).astype(np.int64)
+                order = np.lexsort([short, bucket])
+                cuts = np.flatnonzero(np.diff(bucket[order])) + 1
+                chosen = np.split(order, cuts)
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "bucket": pa.array([int(bucket[c[0]]) for c in chosen], pa.int64()),
+                        "packed": pa.array([squeezed(short[c], nodes[c]) for c in chosen], pa.binary()),
+                    }
+                )
+
+    return run
+
+
+class SharedEntries:
+    """Finds the entries of one bucket that come more than once, while they stream past.
+
+    Only the first node of each distinct entry is held, so an entry that very many nodes
+    share takes no more memory than any other.
+    """
+
+    def __init__(self):
+        self.entries, self.nodes, self.told = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)
+        self.waiting: list[list[np.ndarray]] = []
+        self.n_waiting = 0
+
+    def add(self, entries: np.ndarray, nodes: np.ndarray) -> bool:
+        """Take more entries; True when enough wait to be worth a merge."""
+        self.waiting.append([entries, nodes])
+        self.n_waiting += len(entries)
+        return self.n_waiting >= max(MERGED_ENTRIES, len(self.entries))
+
+    def merge(self) -> tuple[np.ndarray, np.ndarray]:
+        """Shared entries and their nodes that were not returned before."""
+        entries = np.concatenate([self.entries, *(e for e, _ in self.waiting)])
+        order = np.argsort(entries, kind="stable")
+        entries = entries[order]
+        nodes = np.concatenate([self.nodes, *(n for _, n in self.waiting)])[order]
+        told = np.append(self.told, np.zeros(self.n_waiting, bool))[order]
+        self.waiting, self.n_waiting = [], 0
+        first = np.flatnonzero(np.append(True, np.diff(entries) != 0)[: len(entries)])
+        sizes = np.diff(np.append(first, len(entries)))
+        new = np.repeat(sizes > 1, sizes) & ~told
+        self.entries, self.nodes, self.told = entries[first], nodes[first], told[first] | (sizes > 1)
+        return entries[new], nodes[new]
+
+
+def _find_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shared entries of packed rows that arrive bucket by bucket."""
+
+    def rows(bucket: int, entries: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"entry": entries + (bucket << ENTRY_BITS), "node": nodes})
+
+    current, shared = None, SharedEntries()
+    for batch in batches:
+        for bucket, packed in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            if bucket != current:
+                if current is not None:
+                    yield rows(current, *shared.merge())
+                current, shared = bucket, SharedEntries()
+            if shared.add(*unsqueezed(packed.as_py(), 2)):
+                yield rows(current, *shared.merge())
+    if current is not None:
+        yield rows(current, *shared.merge())
+
+
+def shared_entries(texts: DataFrame, words: int, percent: int, buckets: int) -> DataFrame:
+    """Index entries that several of the ``node, text`` rows have: ``entry, node``.
+
+    Entries travel as 40 bits within their bucket. Two different ones that fall together
+    only add a pair to verify, and such pairs grow in proportion to the data.
+    """
+    packed = texts.mapInArrow(_pack_entries(words, percent, buckets), "bucket long, packed binary")
+    packed = packed.repartition("bucket").sortWithinPartitions("bucket")
+    return packed.mapInArrow(_find_shared, "entry long, node long")
 
 
 def _with_rows(rows: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
@@ -185,14 +274,14 @@ def link_near_duplicates(
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text")
     )
-    sets = index_sets(rows.select(F.struct("row", "id").alias("key"), "text"), words, percent)
-    sets = stored(sets.select("key.row", "key.id", "n_shingles", "print_a", "print_b", "entries"))
+    sets = fingerprint_sets(rows.select(F.struct("row", "id").alias("key"), "text"), words)
+    sets = stored(sets.select("key.row", "key.id", "n_shingles", "print_a", "print_b"))
     order = F.struct(F.col("id").isNull().alias("last"), "id", "row")
     nodes = sets.filter("n_shingles > 0").groupBy("n_shingles", "print_a", "print_b")
-    nodes = nodes.agg(F.min("row").alias("node"), F.min(order).alias("first"), F.first("entries").alias("entries"))
-    entries = nodes.select(F.explode("entries").alias("entry"), "node")
-    shared = entries.groupBy("entry").agg(F.count("*").alias("n")).filter("n > 1").select("entry")
-    entries = stored(entries.join(shared, "entry"))
+    nodes = stored(nodes.agg(F.min("row").alias("node"), F.min(order).alias("first")))
+    buckets = (nodes.agg(F.sum("n_shingles")).first()[0] or 0) // BUCKET_SHINGLES + 1
+    own = _with_rows(rows.select("row", "text"), nodes.select(F.col("node").alias("row")), "left_semi")
+    entries = stored(shared_entries(own.select(F.col("row").alias("node"), "text"), words, percent, buckets))
     texts = _with_rows(rows.select("row", "text"), entries.select(F.col("node").alias("row")).distinct(), "left_semi")
     texts = stored(texts)
 

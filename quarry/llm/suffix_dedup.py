@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import text_slices
+from quarry.llm.packing import squeezed, unsqueezed
 from quarry.llm.staging import stored
 from quarry.session import read_table
 
@@ -109,17 +110,6 @@ def later_members(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return later
 
 
-def squeezed(*columns: np.ndarray) -> bytes:
-    """Compress columns of integers as differences, byte by byte."""
-    planes = [np.diff(c.astype(np.int64), prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes() for c in columns]
-    return zstandard.ZstdCompressor(3).compress(b"".join(planes))
-
-
-def unsqueezed(data: bytes, count: int) -> list[np.ndarray]:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(count, 8, -1)
-    return [np.cumsum(np.ascontiguousarray(p.T).view(np.int64).ravel()) for p in planes]
-
-
 # Overlapping and touching spans of one text as one.
 MERGED = """aggregate(array_sort(collect_list(struct(first, last))),
     CAST(array() AS array<struct<first: bigint, last: bigint>>),
