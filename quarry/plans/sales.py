@@ -144,17 +144,16 @@ def order_corrections(raw: DataFrame) -> DataFrame:
     ``lines`` counts every landed line of the id, ``versions`` its distinct
     contents (landing columns aside, so exact repeats are one version).
     ``latest_file`` and ``latest_ingested_at`` name the landing with the
-    greatest (ingested_at, source_file). Both aggregates group on ``order_id``
-    with map-side partial aggregation; the join meets two outputs already
-    partitioned on that key.
+    greatest (ingested_at, source_file). Lines are counted on ``order_id`` alone
+    first, so contents are compared only for ids that have several lines.
     """
     keyed = raw.where(F.col("order_id").isNotNull())
     content = [c for c in raw.columns if c not in LANDING_COLUMNS]
-    versions = keyed.select(*content).distinct().groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("versions")
-    )
-    latest = F.max_by(F.struct("ingested_at", "source_file"), F.struct("ingested_at", "source_file"))
+    latest = F.max(F.struct("ingested_at", "source_file"))
     landings = keyed.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"), latest.alias("latest"))
+    landings = landings.where("lines > 1")
+    compared = keyed.select(*content).join(landings.select("order_id"), "order_id", "left_semi")
+    versions = compared.distinct().groupBy("order_id").agg(F.count(F.lit(1)).alias("versions"))
     return (
         landings.join(versions.where("versions > 1"), "order_id")
         .select(
@@ -167,6 +166,21 @@ def order_corrections(raw: DataFrame) -> DataFrame:
     )
 
 
+def latest_landings(raw: DataFrame) -> DataFrame:
+    """The lines of each order id's latest landing; lines without an id all stay.
+
+    The latest landing has the greatest (ingested_at, source_file), NULL lowest. Its
+    exact repeats stay too. Only ids with several landings are joined back, and
+    lines without an id never are, so neither gathers in one task.
+    """
+    landing = F.struct("ingested_at", "source_file")
+    keyed = raw.where(F.col("order_id").isNotNull())
+    corrected = keyed.groupBy("order_id").agg(F.min(landing).alias("_first"), F.max(landing).alias("_latest"))
+    corrected = corrected.where("_first <> _latest").drop("_first")
+    current = keyed.join(corrected, "order_id", "left").where(F.col("_latest").isNull() | (F.col("_latest") == landing))
+    return current.select(raw.columns).union(raw.where(F.col("order_id").isNull()))
+
+
 # --- queries over the landed table ------------------------------------------
 
 
@@ -250,6 +264,11 @@ def sales_order_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_corrections(read_table(spark, tables_dir, TABLE))
 
 
+def sales_corrected_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed detail with corrected orders as they landed last."""
+    return type_sales(latest_landings(read_table(spark, tables_dir, TABLE)))
+
+
 def sales_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 20 landed lines by order id, then every other column."""
     raw = read_table(spark, tables_dir, TABLE)
@@ -280,11 +299,9 @@ def run_sales_profit_job(
     raw = scan_csv(spark, export_uri, SALES_SCHEMA, header=header)
     # The export is parsed once; every output is computed from the staged detail.
     detail = spark.read.parquet(publish_version(type_sales(raw), f"{out_dir}/staged"))
-    outputs = {
-        "detail": detail,
-        "summary": region_profit(detail),
-        "loaded": loaded_rows(detail),
-    }
+    # So is the slice, which its CSV, its summary and the warehouse all read.
+    loaded = spark.read.parquet(publish_version(loaded_rows(detail), f"{out_dir}/staged_loaded"))
+    outputs = {"detail": detail, "summary": region_profit(detail), "loaded": loaded}
     outputs["loaded_summary"] = loaded_profit(outputs["loaded"])
     for name, df in outputs.items():
         publish_version(df, f"{out_dir}/{name}", "csv")
@@ -432,6 +449,11 @@ SALES_ORDER_CORRECTIONS_SQL = (
     "SELECT l.order_id, l.lines, v.versions, f.latest_file, l.latest_ingested_at "
     "FROM l JOIN v ON l.order_id = v.order_id JOIN f ON l.order_id = f.order_id"
 )
+SALES_CORRECTED_DETAIL_SQL = (
+    f"SELECT {_DETAIL_COLS}, {_MONTH_FIRST_SQL} AS order_date FROM (SELECT *, rank() OVER (PARTITION BY order_id "
+    "ORDER BY ingested_at DESC NULLS LAST, source_file DESC NULLS LAST) AS landing FROM sales_records) "
+    "WHERE order_id IS NULL OR landing = 1"
+)
 SALES_LATE_LANDINGS_SQL = (
     f"WITH s AS (SELECT source_file, CAST(ingested_at AS DATE) AS landed, "
     f"coalesce({_MONTH_FIRST_SQL}, {_day_first_sql('orderdate')}) AS od FROM sales_records) "

@@ -69,6 +69,7 @@ CASES = [
     (countries, "continent_death_totals"),
     (countries, "country_payload_errors"),
     (sales, "sales_order_corrections"),
+    (sales, "sales_corrected_detail"),
     (sales, "sales_late_landings"),
     (creatures, "creature_total_mismatches"),
     (housing, "housing_copy_groups"),

@@ -285,3 +285,22 @@ def test_exact_quartiles_by_refinement_match_numpy(spark):
     for col, data in (("d", vals), ("k", [i % 11 for i in range(len(vals))])):
         for name, p in (("q25", 25), ("median", 50), ("q75", 75)):
             assert got[col][name] == pytest.approx(float(np.percentile(np.array(data, dtype=float), p)), rel=1e-12)
+
+
+def test_latest_landings_settle_ties_and_keep_repeats_and_lines_without_id(spark):
+    from quarry.plans import sales
+
+    rows = [
+        (1, "old", 1, "a"),
+        (1, "new", 2, "a"),
+        (1, "tie", 2, "b"),
+        (1, "tie", 2, "b"),
+        (2, "only", None, None),
+        (3, "undated", None, "z"),
+        (3, "dated", 1, "a"),
+        (None, "x", 1, "a"),
+        (None, "y", 2, "a"),
+    ]
+    raw = spark.createDataFrame(rows, "order_id long, item string, ingested_at long, source_file string")
+    kept = sorted(r["item"] for r in sales.latest_landings(raw).collect())
+    assert kept == ["dated", "only", "tie", "tie", "x", "y"]
