@@ -24,7 +24,7 @@ BROADCAST_ROWS = 1_000_000
 BUCKET_SHINGLES = 1_000_000
 ENTRY_BITS = 40
 MERGED_ENTRIES = 1 << 20
-EMPTY_SEGMENT_COST = 1000.0
+UNSAFE_SET_COST = 100_000.0
 STAR_ROUNDS = 3
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SCHEME_SALTS = np.arange(1, 1000, dtype=np.uint64) * ODD
@@ -74,48 +74,67 @@ def size_bands(percent: int) -> list[int]:
 
 
 @lru_cache(maxsize=4096)
-def segment_plan(percent: int, band: int) -> tuple[int, int]:
-    """How many segments of the universe to match exactly, and how many with one deletion.
+def segment_plan(percent: int, band: int) -> tuple[int, int, int]:
+    """How many segments of the universe to match exactly, how many with one deletion, and the slack.
 
     Two similar sets, the smaller of them in this band, differ in at most ``most`` shingles.
-    With ``exact + 2 * near > most`` segments, they agree on an exact one, or differ by one
-    shingle at most in another. Near segments take an entry per shingle, but are larger
-    and so rarely empty; the plan with the least expected cost is taken. Bands where
-    similar means equal need no segments.
+    An exact segment takes one difference to break and a near one takes two, so with
+    ``exact + 2 * near > most`` they agree somewhere. What is left over is slack: so much
+    may be lost to empty segments, in which unrelated sets agree too.
+    The plan with the least expected cost is taken: entries, and sets that exceed the slack.
+    Bands where similar means equal need no segments.
     """
     edges = size_bands(percent)
-    smaller = edges[band + 1] - 1
+    size, smaller = edges[band], edges[band + 1] - 1
     most = (smaller + smaller * 100 // percent) * (100 - percent) // (100 + percent)
     if most == 0:
-        return 0, 0
+        return 0, 0, 0
+    tilt = np.linspace(0, 12, 49)
 
-    def cost(near: int) -> float:
-        exact = max(0, most + 1 - 2 * near)
-        held = edges[band] / (exact + near)
-        return exact + near * (1 + held) + EMPTY_SEGMENT_COST * (exact + near) * math.exp(-held)
+    def cost(plan: tuple[int, int, int]) -> float:
+        exact, near, slack = plan
+        share = 1 / (exact + near)
+        empty, single = (1 - share) ** size, size * share * (1 - share) ** (size - 1)
+        once, twice = exact * empty + near * single, near * empty
+        # Chernoff's bound on the chance that empty segments use up the slack.
+        exceeds = (once * np.expm1(tilt) + twice * np.expm1(2 * tilt) - tilt * (slack + 1)).min()
+        return exact + near * (1 + size * share) + UNSAFE_SET_COST * math.exp(min(0.0, exceeds))
 
-    near = min(range(most // 2 + 2), key=cost)
-    return max(0, most + 1 - 2 * near), near
+    plans = []
+    for slack in range(0, most + 9, max(1, most // 32)):
+        near = (most + 2 + slack) // 2
+        plans += [(most + 1 + slack, 0, slack), (0, near, 2 * near - most - 1)]
+    return min(plans, key=cost)
 
 
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Index entries of one set: equal for two similar sets at least once."""
+    """Index entries of one set: equal for two similar sets at least once.
+
+    Empty segments are left out, unless the set has so many that the others may not suffice;
+    then all its segments are in the index. Of two similar sets, if one is within the slack,
+    a segment with shingles agrees, and both have its entry. A near segment with a single
+    shingle counts too, as one difference can empty it.
+    """
     if not len(shingles):
         return np.empty(0, np.int64)
     band = int(np.searchsorted(size_bands(percent), len(shingles), side="right")) - 1
     found = []
     for scheme in (band, band - 1):
-        exact, near = segment_plan(percent, scheme) if scheme >= 0 else (0, 0)
+        exact, near, slack = segment_plan(percent, scheme) if scheme >= 0 else (0, 0, 0)
         if exact + near == 0:
             continue
         own = mixed(shingles + SCHEME_SALTS[scheme])
         segment = (own >> np.uint64(33)).astype(np.int64) % (exact + near)
+        held = np.bincount(segment, minlength=exact + near)
+        lost = np.count_nonzero(held == 0) + np.count_nonzero(held[exact:] <= 1)
+        least = 1 if lost <= slack else 0
         sums = np.zeros(exact + near, np.uint64)
         np.add.at(sums, segment, own)
         tags = mixed(np.arange(exact + near, dtype=np.uint64) + SCHEME_SALTS[scheme])
-        found.append(mixed(sums + tags))
-        one_less = segment >= exact
-        found.append(mixed(sums[segment[one_less]] - own[one_less] + tags[segment[one_less]]))
+        found.append(mixed(sums + tags)[held >= least])
+        if near:
+            one_less = (segment >= exact) & (held[segment] > least)
+            found.append(mixed(sums[segment[one_less]] - own[one_less] + tags[segment[one_less]]))
     return np.unique(np.concatenate([np.empty(0, np.uint64), *found])).view(np.int64)
 
 
