@@ -10,7 +10,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import map_texts, text_slices
@@ -26,6 +26,7 @@ ENTRY_BITS = 40
 MERGED_ENTRIES = 1 << 20
 UNSAFE_SET_COST = 100_000.0
 STAR_ROUNDS = 3
+PARITY_WORDS = 8
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SCHEME_SALTS = np.arange(1, 1000, dtype=np.uint64) * ODD
 
@@ -143,8 +144,25 @@ def _shingles(words: int) -> Shingles:
     return Shingles(words)
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether each of 512 classes of shingles has an odd number of members, as bits.
+
+    Each shingle that only one of two sets has flips one bit, so sets differ in at least
+    as many shingles as their parities differ in bits.
+    """
+    held = np.bincount((shingles & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64), minlength=64 * PARITY_WORDS)
+    return np.packbits(held & 1).view(np.int64)
+
+
+def may_link(a: str, b: str, percent: int) -> Column:
+    """False for two rows with ``n_shingles`` and ``parity`` that are certain not to be similar."""
+    flipped = " + ".join(f"bit_count({a}.parity[{i}] ^ {b}.parity[{i}])" for i in range(PARITY_WORDS))
+    least = f"greatest(abs({a}.n_shingles - {b}.n_shingles), {flipped})"
+    return F.expr(f"{least} * {100 + percent} <= ({a}.n_shingles + {b}.n_shingles) * {100 - percent}")
+
+
 def fingerprint_sets(rows: DataFrame, words: int) -> DataFrame:
-    """Size and 128-bit fingerprint of each document's set, keyed by ``key``."""
+    """Size, 128-bit fingerprint and parities of each document's set, keyed by ``key``."""
 
     def work(texts: list[str]) -> dict[str, object]:
         sets = _shingles(words).sets(texts)
@@ -152,9 +170,10 @@ def fingerprint_sets(rows: DataFrame, words: int) -> DataFrame:
             "n_shingles": np.array([len(s) for s in sets], np.int64),
             "print_a": np.array([mixed(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
             "print_b": np.array([mixed(s + ODD).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
+            "parity": pa.array([parities(s) for s in sets], pa.list_(pa.int64())),
         }
 
-    return map_texts(rows, work, "n_shingles long, print_a long, print_b long", id_column="key")
+    return map_texts(rows, work, "n_shingles long, print_a long, print_b long, parity array<long>", id_column="key")
 
 
 def _pack_entries(words: int, percent: int, buckets: int):
@@ -287,17 +306,17 @@ def link_near_duplicates(
 
     Documents with equal sets are one node. Nodes that share an index entry are candidates.
     First each is compared with one node per entry, then with every node of the entry that
-    still belongs to another component. So large groups of copies cost a few comparisons
+    still belongs to another component, unless sizes and parities rule a link out. So large groups of copies cost a few comparisons
     for each member, and no link between two components is missed.
     """
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text")
     )
     sets = fingerprint_sets(rows.select(F.struct("row", "id").alias("key"), "text"), words)
-    sets = stored(sets.select("key.row", "key.id", "n_shingles", "print_a", "print_b"))
+    sets = stored(sets.select("key.row", "key.id", "n_shingles", "print_a", "print_b", "parity"))
     order = F.struct(F.col("id").isNull().alias("last"), "id", "row")
     nodes = sets.filter("n_shingles > 0").groupBy("n_shingles", "print_a", "print_b")
-    nodes = stored(nodes.agg(F.min("row").alias("node"), F.min(order).alias("first")))
+    nodes = stored(nodes.agg(F.min("row").alias("node"), F.min(order).alias("first"), F.any_value("parity").alias("parity")))
     buckets = (nodes.agg(F.sum("n_shingles")).first()[0] or 0) // BUCKET_SHINGLES + 1
     own = _with_rows(rows.select("row", "text"), nodes.select(F.col("node").alias("row")), "left_semi")
     entries = stored(shared_entries(own.select(F.col("row").alias("node"), "text"), words, percent, buckets))
@@ -317,11 +336,14 @@ def link_near_duplicates(
             pairs = current.join(mixed_entries, "entry").filter("label <> hub.label")
             pairs = pairs.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"))
         else:
-            main = current.join(mixed_entries.select("entry"), "entry", "left_semi").groupBy("entry", "label").count()
+            several = current.join(mixed_entries.select("entry"), "entry", "left_semi")
+            main = several.groupBy("entry", "label").count()
             main = main.groupBy("entry").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
-            outside = current.join(main, "entry").filter("label <> main")
-            pairs = outside.select("entry", F.col("node").alias("x"), F.col("label").alias("own")).join(current, "entry")
-            pairs = pairs.filter("own <> label").select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b"))
+            several = several.join(nodes.select("node", "n_shingles", "parity"), "node")
+            outside = several.join(main, "entry").filter("label <> main")
+            pairs = outside.alias("x").join(several.alias("y"), "entry").filter("x.label <> y.label")
+            pairs = pairs.filter(may_link("x", "y", percent))
+            pairs = pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
         pairs = pairs.distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
