@@ -324,6 +324,7 @@ def link_near_duplicates(
     texts = stored(texts)
 
     links = tested = None
+    sizes = nodes.select("node", "n_shingles", "parity")
     current = entries.withColumn("label", F.col("node"))
     for turn in range(STAR_ROUNDS + 1):
         mixed_entries = current.groupBy("entry").agg(
@@ -335,11 +336,13 @@ def link_near_duplicates(
         if turn < STAR_ROUNDS:
             pairs = current.join(mixed_entries, "entry").filter("label <> hub.label")
             pairs = pairs.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"))
+            pairs = pairs.join(sizes.alias("x"), F.col("a") == F.col("x.node")).join(sizes.alias("y"), F.col("b") == F.col("y.node"))
+            pairs = pairs.filter(may_link("x", "y", percent)).select("a", "b")
         else:
             several = current.join(mixed_entries.select("entry"), "entry", "left_semi")
             main = several.groupBy("entry", "label").count()
             main = main.groupBy("entry").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
-            several = several.join(nodes.select("node", "n_shingles", "parity"), "node")
+            several = several.join(sizes, "node")
             outside = several.join(main, "entry").filter("label <> main")
             pairs = outside.alias("x").join(several.alias("y"), "entry").filter("x.label <> y.label")
             pairs = pairs.filter(may_link("x", "y", percent))
@@ -349,7 +352,7 @@ def link_near_duplicates(
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = stored(pairs)
         if pairs.isEmpty():
-            break
+            continue  # the last turn may still have pairs that no hub was part of
         found = stored(verify_pairs(pairs, texts, words, percent))
         tested = pairs if tested is None else tested.union(pairs)
         links = found if links is None else links.union(found)
