@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.session import read_table
+from quarry.session import checkpoint_root, read_table
 
 PROJECTIONS = 64
 COLLIDING = 0.6
@@ -62,7 +62,7 @@ class CollisionIndex:
 
     def search(self, query: np.ndarray, ids: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and inner products of the nearest candidates, ties to the smaller id."""
-        found = self.candidates(query, k + 1)
+        found = self.candidates(query, k + int(np.count_nonzero(ids == own)))
         found = found[ids[found] != own]
         rough = self.single[found] @ query.astype(np.float32)
         if len(found) > k:
@@ -83,40 +83,46 @@ def search_vectors(
 ) -> DataFrame:
     """The ``k`` rows with the largest inner product for each query: ``query_id, rank, vec_id, score``.
 
-    Rows are dealt into blocks and queries into groups, both of bounded size; each task
-    searches one block for one group, and the best of all blocks are merged. Vectors that
-    are NULL, all zero, of another length than the longest, or hold a NULL or non-finite
-    component take no part, nor do rows without an id. A repeated id counts once.
+    Vectors are compared with those of their own length. Rows of each length are dealt into
+    blocks and queries into groups, both of bounded size; each task searches one block for
+    one group, and the best of all blocks are merged. Vectors that are NULL, all zero, or
+    hold a NULL or non-finite component take no part, nor do rows without an id. Rows with
+    the same id and vector count once. Different vectors of one id are all searched, each
+    is a query of its own, and none is a neighbour of another.
     """
 
     def usable(rows: DataFrame) -> DataFrame:
         rows = rows.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("v"))
         finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         rows = rows.filter(F.col("id").isNotNull() & finite & F.exists("v", lambda x: x != 0))
-        return rows.groupBy("id").agg(F.min("v").alias("v"))
+        return rows.distinct().select("id", "v", F.size("v").alias("length"), F.xxhash64("id", "v").alias("key"))
 
+    def parts(rows: DataFrame, name: str, size: int) -> DataFrame:
+        return rows.groupBy("length").agg(F.ceil(F.count("*") / F.lit(size)).cast("int").alias(name))
+
+    checkpoint_root(vectors.sparkSession)
     rows, asked = usable(vectors), usable(queries)
-    count, length = rows.agg(F.count("*"), F.max(F.size("v"))).first()
-    blocks, groups = -(-count // BLOCK_ROWS) or 1, -(-asked.count() // QUERY_ROWS) or 1
-    dealt = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block")
-    grouped = F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int").alias("part")
-    same = F.size("v") == F.lit(length or 0)
-    left = rows.filter(same).select("id", "v", dealt, F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("part"))
-    right = asked.filter(same).select("id", "v", grouped, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    # One row for each length that both sides have.
+    counts = F.broadcast(parts(rows, "blocks", BLOCK_ROWS).join(parts(asked, "parts", QUERY_ROWS), "length").checkpoint())
+    block, part = F.pmod("key", "blocks").cast("int").alias("block"), F.pmod("key", "parts").cast("int").alias("part")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    left = rows.join(counts, "length").select("id", "v", "length", block, every_part)
+    right = asked.join(counts, "length").select("id", "v", "key", "length", part, every_block)
 
     def search(block: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(block) and len(part):
             ids = block["id"].to_numpy()
             index = CollisionIndex(np.vstack(block["v"].to_numpy()))
-            for own, query in zip(part["id"], part["v"], strict=True):
+            for own, key, query in zip(part["id"], part["key"], part["v"], strict=True):
                 near, scores = index.search(np.asarray(query), ids, own, k)
-                found.append(pd.DataFrame({"query_id": own, "vec_id": near, "score": scores}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+                found.append(pd.DataFrame({"query_id": own, "key": key, "vec_id": near, "score": scores}))
+        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "key": [], "vec_id": [], "score": []})
 
-    pairs = left.groupBy("block", "part").cogroup(right.groupBy("block", "part"))
-    best = pairs.applyInPandas(search, "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    pairs = left.groupBy("length", "block", "part").cogroup(right.groupBy("length", "block", "part"))
+    best = pairs.applyInPandas(search, "query_id long, key long, vec_id long, score double")
+    order = Window.partitionBy("query_id", "key").orderBy(F.desc("score"), "vec_id")
     best = best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return best.select("query_id", "rank", "vec_id", "score")
 
