@@ -20,6 +20,8 @@ EDGE_LETTERS = 12
 CHAIN_WORDS = 32
 CACHED_WORDS = 400_000
 LEXICON_WORDS = 2000
+SCORED_WORDS = (256, 64, 16, 4, 1)
+LEAST_SCORED = 100
 
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -246,6 +248,45 @@ def fit_on_documents(docs: DataFrame, *, sample_rows: int = 300, sample_chars: i
     return train_field([r[2] for r in rows], [r[1] for r in rows]) if rows else None
 
 
+def least_scores(docs: DataFrame, model: LanguageField, *, sample_rows: int = 300, sample_chars: int = 2000) -> dict[int, float]:
+    """The lowest score of labelled texts that training never saw, by number of words.
+
+    Only texts whose label is found count: the others don't read like their language.
+    Short texts score lower, so the first 1, 4, 16, 64 and 256 words are scored apart. A
+    number of words with fewer than a hundred such texts has no lowest score.
+    """
+    labelled = docs.select("doc_id", "text", "lang").filter(F.col("text").isNotNull() & held_out(F.col("doc_id")))
+    sample, _ = hashed_sample(labelled, F.col("doc_id"), F.col("lang"), sample_rows)
+    rows = sample.select("lang", F.substring("text", 1, sample_chars).alias("text")).collect()
+    texts = [(r.lang, split_words(r.text)) for r in rows]
+    least = {}
+    for n in SCORED_WORDS:
+        cut = [(lang, " ".join(words[:n])) for lang, words in texts if len(words) >= n]
+        found = zip(cut, *model.predict([text for _, text in cut]), strict=True)
+        scores = [float(score) for (lang, _), name, score in found if name == lang]
+        if len(scores) >= LEAST_SCORED:
+            least[n] = min(scores)
+    return least
+
+
+def keep_language_texts(docs: DataFrame) -> DataFrame:
+    """The documents that read like a language, with ``lang_pred``, NULL without labels to learn from.
+
+    A text needs a letter, and a score no lower than labelled texts of its length have.
+    """
+    model = fit_on_documents(docs)
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}")).withColumn("lang_pred", F.lit(None).cast("string"))
+    least = F.lit(0.0)
+    words = F.regexp_count("text", F.lit(r"\p{L}+"))
+    for n, score in sorted(least_scores(docs, model).items()):
+        least = F.when(F.col("doc._words") >= n, F.lit(score)).otherwise(least)
+    keyed = docs.select(F.struct("*", words.alias("_words")).alias("doc"), "text")
+    found = predict_languages(keyed, model, id_column="doc")
+    kept = found.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least))
+    return kept.select("doc.*", "lang_pred").drop("_words")
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document, with the documents held out of training marked."""
     docs = read_table(spark, tables_dir, "documents")
