@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.token_counts import with_token_counts
 from quarry.session import checkpoint_root, read_table
 
 BLOCKS = 4096
@@ -131,5 +132,6 @@ def _place(slot: Column, turn: Column) -> Column:
 def document_mix(spark: SparkSession, tables_dir: str, max_repeats: float = 2.0) -> DataFrame:
     """The training order of all documents: small sources repeat up to twice, none loses a text."""
     docs = read_table(spark, tables_dir, "documents").withColumn("n_words", count_words(F.col("text")))
-    mixed = mix_sources(docs, max_repeats=max_repeats, tokens=F.col("n_words"))
-    return mixed.select("doc_id", "source", "n_words", "copy", "block")
+    counted = with_token_counts(docs, "doc_id", "source", "n_words")
+    mixed = mix_sources(counted, max_repeats=max_repeats, tokens=F.col("n_tokens"))
+    return mixed.select("doc_id", "source", "n_words", "n_tokens", "copy", "block")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarry.llm.batches import map_texts
+from quarry.llm.staging import stored
 from quarry.session import read_table
 
 CACHED_WORDS = 800_000
@@ -79,6 +80,13 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, *, id_column: str = "doc_
     return map_texts(docs, work, "n_bytes long, n_tokens long", id_column=id_column, text_column=text_column)
 
 
+def with_token_counts(docs: DataFrame, *columns: str) -> DataFrame:
+    """The named columns and ``n_tokens`` of the text, stored so that texts are encoded once."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counts = count_tokens(docs.select(F.struct(*columns).alias("doc"), "text"), path, id_column="doc")
+    return stored(counts.select("doc.*", "n_tokens"))
+
+
 def document_token_counts(
     spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None, context: int = 2048
 ) -> DataFrame:
