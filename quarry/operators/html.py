@@ -175,7 +175,8 @@ def _element_rows(id_col, html_col, tag, css_class, fields):
                     out_pos.append(pos)
                     for c, v in zip(cols, values):
                         c.append(v)
-            arrays = [pa.array(out_ids, pa.int64()), pa.array(out_pos, pa.int32())]
+            id_type = batch.schema.field(id_col).type
+            arrays = [pa.array(out_ids, id_type), pa.array(out_pos, pa.int32())]
             arrays += [pa.array(c, pa.string()) for c in cols]
             yield pa.RecordBatch.from_arrays(arrays, names=[id_col, "pos", *names])
 
@@ -243,7 +244,8 @@ def html_elements(
     """
     _check(fields)
     _ship_by_value()
-    schema = f"{id_col} bigint, pos int, " + ", ".join(f"`{n}` string" for n in fields)
+    id_type = pages.schema[id_col].dataType.simpleString()
+    schema = f"{id_col} {id_type}, pos int, " + ", ".join(f"`{n}` string" for n in fields)
     fn = _element_rows(id_col, html_col, tag, css_class, dict(fields))
     mentioned = F.col(html_col).rlike("(?i)<" + re.escape(tag))
     return _spread(pages.select(id_col, html_col).where(mentioned)).mapInArrow(fn, schema)
@@ -288,10 +290,13 @@ def html_child_attr(
 
 
 def html_records(
-    pages: DataFrame, container: tuple[str, str | None], fields: Mapping[str, FieldSpec]
+    pages: DataFrame,
+    container: tuple[str, str | None],
+    fields: Mapping[str, FieldSpec],
+    id_col: str = "page_id",
 ) -> DataFrame:
     """One row per container element (e.g. one product), with named fields taken inside it."""
-    return html_elements(pages, container[0], container[1], fields)
+    return html_elements(pages, container[0], container[1], fields, id_col=id_col)
 
 
 __all__: Sequence[str] = [

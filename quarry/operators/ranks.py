@@ -5,30 +5,45 @@ chosen 0-based ranks of each column's ascending values. Sorting a column in a
 single task (a window over the whole column) or holding all its distinct values
 in memory (the ``percentile`` aggregate) does not scale, so each wanted rank is
 found by narrowing a value window instead. One pass counts the window's values
-in equal-width buckets (``width_bucket``), and the bucket that holds the rank
-becomes the next window. Each pass is a parallel scan with a map-side partial
-aggregate. Only bucket counts (at most ``bins`` per window) are shuffled, and
-one row per wanted rank reaches the driver. Once a window holds at most
-``final_rows`` values, a sort of just those values finishes the search.
+in buckets, and the bucket that holds the rank becomes the next window. Each pass
+is a parallel scan with a map-side partial aggregate. Only bucket counts are
+shuffled, and one row per wanted rank reaches the driver. Once a window holds at
+most ``final_rows`` values, a sort of just those values finishes the search.
 Windows that coincide (for example the first window of every rank of a column)
 are searched together, so each value is read once per pass.
+
+A window that spans more than a factor of two is cut by sign and sixteenths of a
+power of two, every other one into ``bins`` buckets of equal width. A double has
+52 bits below its power of two and 1,024 buckets settle 10 of them, so a search
+needs at most seven passes, whatever the values are.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 REFINE_BINS = 1024
 FINAL_WINDOW_ROWS = 1_000_000
-MAX_ROUNDS = 12
+POWER_PARTS = 16
+
+
+def _within_factor_two(low: float, high: float) -> bool:
+    return 0 < low <= high <= 2 * low < math.inf or -math.inf < 2 * high <= low <= high < 0
+
+
+def _power_bucket(value: Column) -> Column:
+    """A number that never falls as the value grows, and differs for values a factor of two apart."""
+    part = F.floor(F.least(F.log2(F.abs(value)), F.lit(1024.0)) * POWER_PARTS) + 1100 * POWER_PARTS
+    return F.when(value == 0, 0).otherwise(F.signum(value).cast("int") * part)
 
 
 def _tables(spark, windows: dict, wanted: list):
-    w_rows = [(wid, col, lo, hi) for wid, (col, lo, hi) in windows.items()]
-    w_table = spark.createDataFrame(w_rows, "wid int, w_column string, w_lo double, w_hi double")
+    w_rows = [(wid, col, lo, hi, not _within_factor_two(lo, hi)) for wid, (col, lo, hi) in windows.items()]
+    w_table = spark.createDataFrame(w_rows, "wid int, w_column string, w_lo double, w_hi double, w_wide boolean")
     r_table = spark.createDataFrame(wanted, "target int, r_wid int, w_rank long")
     return w_table, r_table
 
@@ -59,7 +74,8 @@ def _locate(counts: DataFrame, order: str, weight: str, ranks: DataFrame) -> Dat
 def _refine(values: DataFrame, windows: dict, wanted: list, bins: int) -> dict:
     """One pass: for each wanted rank, the bucket of its window holding it, as a new window."""
     w_table, r_table = _tables(values.sparkSession, windows, wanted)
-    bucket = F.least(F.width_bucket("value", "w_lo", "w_hi", F.lit(bins)), F.lit(bins))
+    even = F.least(F.width_bucket("value", "w_lo", "w_hi", F.lit(bins)), F.lit(bins))
+    bucket = F.when(F.col("w_wide"), _power_bucket(F.col("value"))).otherwise(even)
     hist = (
         _in_windows(values, w_table)
         .groupBy("wid", bucket.alias("bucket"))
@@ -125,7 +141,7 @@ def values_at_ranks(
     columns = {i: k[0] for i, k in enumerate(keys)}
     state = {i: targets[k] for i, k in enumerate(keys)}  # target -> (lo, hi, rank within, count)
     found: dict[int, float] = {}
-    for _ in range(MAX_ROUNDS):
+    while True:
         for i, (lo, hi, _, _) in state.items():
             if i not in found and lo == hi:
                 found[i] = lo

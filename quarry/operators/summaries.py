@@ -18,6 +18,8 @@ from quarry.functions._cols import quoted
 from quarry.operators.ranks import FINAL_WINDOW_ROWS, REFINE_BINS, values_at_ranks
 
 QUARTILES = (0.25, 0.5, 0.75)
+SKETCH_SIZE = 16384
+MERGE_TASKS = 256
 
 
 def _keys(keys: str | Sequence[str]) -> list[Column]:
@@ -144,7 +146,6 @@ def describe_numeric(
     df: DataFrame,
     columns: Sequence[str] | None = None,
     exact: bool = True,
-    accuracy: int = 10000,
     final_rows: int = FINAL_WINDOW_ROWS,
     bins: int = REFINE_BINS,
 ) -> DataFrame:
@@ -152,24 +153,20 @@ def describe_numeric(
 
     Statistics skip NULL and NaN and come back as doubles, all NULL for a column
     with no values; ``std`` is NULL below two values. With ``exact=True`` the
-    quartiles interpolate linearly between neighbouring values; with
-    ``exact=False`` they come from ``percentile_approx`` (rank error at most
-    count/accuracy), whose memory does not grow with the data. ``final_rows`` and
+    quartiles interpolate linearly between neighbouring values; with ``exact=False``
+    they are approximate, see :func:`approx_quartiles_by`. ``final_rows`` and
     ``bins`` tune the exact search (see :func:`_exact_quartiles`).
     """
     columns = list(columns) if columns is not None else numeric_columns(df)
     values = _long_values(df, columns)
-    q = F.percentile_approx("value", list(QUARTILES), accuracy)
     aggs = [F.count("value"), F.avg("value"), F.stddev_samp("value"), F.min("value"), F.max("value")]
-    if not exact:
-        aggs.append(q)
     # One row per column: a small result, collected once and reused below.
     found = {r[0]: tuple(r[1:]) for r in values.groupBy("column").agg(*aggs).collect()}
     if exact:
         stats = [(c, v[0], v[3], v[4]) for c, v in found.items()]
         quart = _exact_quartiles(lambda cols: _long_values(df, cols), stats, bins, final_rows)
     else:
-        quart = {c: tuple(v[5]) for c, v in found.items()}
+        quart = {r[0]: (r.q25, r.median, r.q75) for r in approx_quartiles_by(values, "column", "value").collect()}
     rows = []
     for c in columns:
         count, mean, std, vmin, vmax = found.get(c, (0, None, None, None, None))[:5]
@@ -182,25 +179,30 @@ def describe_numeric(
     return df.sparkSession.createDataFrame(rows, schema)
 
 
-def approx_quartiles_by(
-    df: DataFrame, keys: str | Sequence[str], col: str, accuracy: int = 10000
-) -> DataFrame:
-    """Per group: the number of non-missing values and their approximate quartiles.
+def approx_quartiles_by(df: DataFrame, keys: str | Sequence[str], col: str) -> DataFrame:
+    """Per group: the number of non-missing values ``n`` and their approximate quartiles.
 
-    ``percentile_approx`` keeps a bounded summary per group and merges partial
-    summaries, so memory does not grow with group size; rank error is at most
-    n/accuracy.
+    Each quartile is one of the group's values. Its rank is off by 0.04 % of the group's
+    size in 99 of 100 cases and practically never by 0.1 %; groups of up to 16,384
+    values are exact. Every task sketches its part of a group, 256 tasks merge these
+    sketches and one merges the rest, so no task gets a sketch from every input task.
     """
-    v = F.nanvl(quoted(col).cast("double"), F.lit(None).cast("double"))
-    q = F.percentile_approx(v, list(QUARTILES), accuracy)
-    return (
-        df.groupBy(*_keys(keys))
-        .agg(F.count(v).alias("n"), q.alias("q"))
-        .select(
-            *[quoted(k) for k in ([keys] if isinstance(keys, str) else keys)],
-            F.col("n").cast("bigint").alias("n"),
-            F.col("q")[0].alias("q25"),
-            F.col("q")[1].alias("median"),
-            F.col("q")[2].alias("q75"),
-        )
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    names = [f"_k{i}" for i in range(len(keys))]
+    value = F.nanvl(quoted(col).cast("double"), F.lit(None).cast("double"))
+    rows = df.select(
+        *[quoted(k).alias(n) for k, n in zip(keys, names)],
+        (F.spark_partition_id() % MERGE_TASKS).alias("_slot"),
+        value.alias("_v"),
+    )
+    parts = rows.groupBy(*names, "_slot").agg(F.count("_v").alias("_n"), F.kll_sketch_agg_double("_v", SKETCH_SIZE).alias("_s"))
+    merged = parts.groupBy(*names).agg(F.sum("_n").alias("n"), F.kll_merge_agg_double("_s", SKETCH_SIZE).alias("_s"))
+
+    def quantile(p: float) -> Column:
+        return F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("_s", F.lit(p)))
+
+    return merged.select(
+        *[F.col(n).alias(k) for k, n in zip(keys, names)],
+        "n",
+        *[quantile(p).alias(name) for p, name in zip(QUARTILES, ("q25", "median", "q75"))],
     )

@@ -7,6 +7,7 @@ operators need an explicit order so that results never depend on partitioning.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions._cols import as_col, quoted
+from quarry.session import stored
 
 
 def _check_names(df: DataFrame, names: Iterable[str]) -> None:
@@ -160,11 +162,6 @@ def _sort_key(c: str | Column) -> Column:
     return quoted(c).asc_nulls_first() if isinstance(c, str) else c
 
 
-# Tasks that narrow a long capped slice before the last merge.
-MERGE_TASKS = 64
-GROUP_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
-
-
 def preview(df: DataFrame, n: int = 20, order_by: Sequence[str | Column] | None = None) -> DataFrame:
     """The first ``n`` rows in a fixed order.
 
@@ -177,21 +174,56 @@ def preview(df: DataFrame, n: int = 20, order_by: Sequence[str | Column] | None
     return df.orderBy(*[_sort_key(k) for k in keys]).limit(n)
 
 
-def cap_rows(df: DataFrame, n: int, order_by: Sequence[str | Column] | None = None) -> DataFrame:
+def _sample_groups(n: int) -> int:
+    """Random groups to deal rows into so that some group holds none of the first ``n`` rows.
+
+    The odds against it are below 1 in 10**17.
+    """
+    groups = 64
+    while groups * math.exp(-n / groups) < 40:
+        groups += groups // 16
+    return groups
+
+
+def cap_rows(df: DataFrame, n: int, order_by: Sequence[str] | None = None) -> DataFrame:
     """Keep the first ``n`` rows in a fixed order, as before a capped load.
 
-    For slices of thousands of rows. Each input task keeps its first ``n`` rows, a fixed
-    number of tasks merge these, and the last merge gets ``n`` rows from each of them,
-    however many tasks read the input. The session's limit for ranks that Spark applies
-    before a shuffle is raised to ``n`` where it is lower.
+    Columns sort ascending with NULLs first; those not named in ``order_by`` settle ties,
+    in table order. The rows can't hold maps.
+
+    Dealt into random groups, the last of the groups' first rows comes after the first
+    ``n`` rows of the table, but only about twice as far down the order. The leading
+    column alone is bounded that way first, if it is a number, and then the whole row.
+    The rows up to there are kept and equal ones counted, so the last merge gets about
+    ``2 * n`` rows from the whole table, also where a million rows share the first key
+    or are copies of each other.
     """
-    session = df.sparkSession
-    if int(session.conf.get(GROUP_LIMIT)) < n:
-        session.conf.set(GROUP_LIMIT, str(n))
-    keys = [_sort_key(k) for k in (order_by if order_by is not None else df.columns)]
-    dealt = df.withColumn("_merge", F.spark_partition_id() % MERGE_TASKS)
-    ranked = dealt.withColumn("_rank", F.row_number().over(Window.partitionBy("_merge").orderBy(*keys)))
-    return ranked.where(F.col("_rank") <= n).drop("_merge", "_rank").orderBy(*keys).limit(n)
+    names = list(dict.fromkeys([*(order_by if order_by is not None else df.columns), *df.columns]))
+    place = F.struct(*[quoted(c) for c in names])
+    groups = _sample_groups(n)
+    while True:
+        dealt = F.floor(F.rand() * groups)
+        narrowed, rows = False, df
+        if isinstance(df.schema[names[0]].dataType, T.NumericType):
+            leading = quoted(names[0])
+            firsts = df.groupBy(dealt).agg(F.min(leading).alias("_first"))
+            found, bound = firsts.agg(F.count("_first"), F.max("_first")).first()
+            if found == groups:
+                narrowed, rows = True, df.where(leading.isNull() | (leading <= F.lit(bound)))
+        rows = rows.select(place.alias("_row"))
+        found, bound = rows.groupBy(dealt).agg(F.min("_row").alias("_first")).agg(F.count("_first"), F.max("_first")).first()
+        if found == groups:
+            last = df.sparkSession.createDataFrame([(bound,)], T.StructType([T.StructField("_last", rows.schema["_row"].dataType)]))
+            narrowed, rows = True, rows.join(F.broadcast(last), F.col("_row") <= F.col("_last"))
+        counted = stored(rows.groupBy("_row").agg(F.count(F.lit(1)).alias("_copies")))
+        if not narrowed or (counted.agg(F.sum("_copies")).first()[0] or 0) >= n:
+            break
+        groups *= 2
+    before = F.sum("_copies").over(Window.orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_copies")
+    wanted = counted.withColumn("_left", F.lit(n) - before).where("_left > 0")
+    copies = wanted.select("_row", F.explode(F.sequence(F.lit(1), F.least("_copies", "_left"))))
+    out = copies.select(*[F.col("_row").getField(c).alias(c) for c in df.columns])
+    return out.orderBy(*[_sort_key(c) for c in names]).limit(n)
 
 
 def take_groups(summary: DataFrame, n: int, order_by: Sequence[str | Column]) -> DataFrame:

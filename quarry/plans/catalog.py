@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import integer_error, parse_integer
+from quarry.operators.periods import repeats_within
 from quarry.operators.tables import append_records, coerce_records
 from quarry.session import read_table
 from quarry.sinks import json_record
@@ -75,6 +76,24 @@ def catalog_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejected_posts(read_table(spark, tables_dir, POSTS))
 
 
+DOUBLE_POST_SECONDS = 60
+
+
+def double_posts(posts: DataFrame, seconds: int = DOUBLE_POST_SECONDS) -> DataFrame:
+    """Posts that repeat the title and price text of one posted at most ``seconds`` earlier.
+
+    Texts are compared as posted. In a chain of quick repeats every post after the first
+    is listed, each with the post just before it as ``earlier_post_id``.
+    """
+    columns = posts.select("post_id", "posted_at", "title", "price")
+    return repeats_within(columns, ["title", "price"], "posted_at", "post_id", seconds, earlier="earlier_post_id")
+
+
+def catalog_double_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts that look like double submissions: the same content again within a minute."""
+    return double_posts(read_table(spark, tables_dir, POSTS))
+
+
 # --- whole job: sources bound -------------------------------------------------
 
 
@@ -90,6 +109,7 @@ def run_catalog_job(
     return {
         "records": catalog_with_posts(products, posts),
         "rejected": rejected_posts(posts),
+        "doubles": double_posts(posts),
         "typed": typed,
     }
 
@@ -120,3 +140,8 @@ CATALOG_REJECTS_SQL = (
     "ELSE 'not an integer' END AS error FROM catalog_posts "
     f"WHERE NOT {_ACCEPTED}"
 )
+CATALOG_DOUBLE_POSTS_SQL = (
+    "SELECT post_id, posted_at, title, price, earlier_post_id FROM (SELECT *, lag(post_id) OVER w AS earlier_post_id, "
+    "lag(posted_at) OVER w AS earlier FROM catalog_posts WINDOW w AS (PARTITION BY title, price ORDER BY posted_at, post_id)) "
+    "WHERE posted_at - earlier <= INTERVAL 60 SECOND"
+)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions import iso_date
+from quarry.operators.periods import value_periods
 from quarry.operators.summaries import count_by
 from quarry.operators.tables import drop_nested, fill_nulls, project, replace_with_last
 from quarry.session import read_table
@@ -121,6 +122,22 @@ def latest_listing(payloads: DataFrame) -> DataFrame:
     return flat.groupBy("id").agg(newest.alias("row")).select("row.*")
 
 
+def status_history(payloads: DataFrame) -> DataFrame:
+    """The periods during which each exchange stayed active or inactive.
+
+    Listings are ordered by fetch time, payload and position. A missing status counts as
+    inactive and a missing id as ``0``, as in the flat listing.
+    """
+    listed = json_array_rows(payloads, "body", "id STRING, active BOOLEAN", keep=["payload_id", "fetched_at"])
+    filled = fill_nulls(listed, 0, exclude=["payload_id", "pos"])
+    return value_periods(filled, ["id"], "active", "fetched_at", ["payload_id", "pos"], count="records")
+
+
+def exchange_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each exchange was active or not, condensed from the repeated listings."""
+    return status_history(read_table(spark, tables_dir, TABLE))
+
+
 def exchange_latest_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current listing: each exchange once, as last fetched."""
     return latest_listing(read_table(spark, tables_dir, TABLE))
@@ -137,22 +154,24 @@ def exchange_bad_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_exchange_job(
     spark: SparkSession, payloads: DataFrame, out_dir: str, publish_uri: str | None = None
 ) -> dict[str, DataFrame]:
-    """Flatten landed payloads; write listing, descriptions and refused payloads, and publish the first two.
+    """Flatten landed payloads; write listing, descriptions, status history and refused payloads.
 
     The payloads are parsed once into a staged Parquet version; the CSV files
-    and the published copies are written from it.
+    and the published copies of listing and descriptions are written from it.
     """
     listing = spark.read.parquet(publish_version(flat_listing(exchange_rows(payloads)), f"{out_dir}/staged"))
     outputs = {
         "listing": listing,
         "descriptions": descriptions(listing),
+        "status_history": status_history(payloads),
         "quarantine": bad_payloads(payloads),
     }
     for name in ("listing", "descriptions"):
         publish_version(outputs[name], f"{out_dir}/{name}", "csv")
         if publish_uri is not None:
             publish_version(outputs[name], f"{publish_uri}/{name}", "csv")
-    publish_version(outputs["quarantine"], f"{out_dir}/quarantine")
+    for name in ("status_history", "quarantine"):
+        publish_version(outputs[name], f"{out_dir}/{name}")
     return outputs
 
 
@@ -196,3 +215,14 @@ EXCHANGE_LATEST_LISTING_SQL = (
     "SELECT id, name, description, active, rank, markets, message, last_updated, payload_id, fetched_at "
     "FROM f QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, payload_id DESC, pos DESC) = 1"
 )
+EXCHANGE_STATUS_HISTORY_SQL = (
+    f"WITH p AS (SELECT payload_id, fetched_at, json_transform(body, '{_SHAPE}') AS arr "
+    "FROM exchange_payloads WHERE json_valid(body) AND json_type(CAST(body AS JSON)) = 'ARRAY'), "
+    "e AS (SELECT payload_id, fetched_at, generate_subscripts(arr, 1) AS pos, unnest(arr) AS el FROM p), "
+    "f AS (SELECT coalesce(el.id, '0') AS id, coalesce(el.active, false) AS active, fetched_at, payload_id, pos FROM e), "
+    "g AS (SELECT *, lag(active) OVER w IS DISTINCT FROM active AS opens FROM f "
+    "WINDOW w AS (PARTITION BY id ORDER BY fetched_at, payload_id, pos)), "
+    "h AS (SELECT *, sum(opens::INT) OVER (PARTITION BY id ORDER BY fetched_at, payload_id, pos) AS period FROM g) "
+    "SELECT id, period::INTEGER AS period, any_value(active) AS active, min(fetched_at) AS first_seen, "
+    "max(fetched_at) AS last_seen, count(*) AS records FROM h GROUP BY id, period"
+)

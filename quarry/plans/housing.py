@@ -8,7 +8,7 @@ that would cause that.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import DAY_FIRST, is_valid_date, parse_date_strict
@@ -103,6 +103,27 @@ def housing_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return copy_groups(read_table(spark, tables_dir, TABLE))
 
 
+def region_trend(typed: DataFrame) -> DataFrame:
+    """Mean buyer price per region and month, beside the same month a year earlier.
+
+    The year before is looked up by calendar, so a month missing then gives NULL and not
+    a neighbouring month. A ratio needs both means and an earlier one other than 0.
+    """
+    price = F.nanvl("buyer_average", F.lit(None).cast("double"))
+    months = typed.where("date IS NOT NULL").groupBy("region", F.trunc("date", "month").alias("month"))
+    means = months.agg(F.count(F.lit(1)).alias("documents"), F.avg(price).alias("average"))
+    number = F.year("month") * 12 + F.month("month")
+    year_ago = Window.partitionBy("region").orderBy(number).rangeBetween(-12, -12)
+    paired = means.withColumn("year_before", F.max("average").over(year_ago))
+    ratio = F.when(F.col("year_before") != 0, F.col("average") / F.col("year_before"))
+    return paired.withColumn("year_ratio", ratio)
+
+
+def housing_region_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """House prices over time: each region's monthly mean and how it compares with a year ago."""
+    return region_trend(housing_prices(spark, tables_dir))
+
+
 # --- whole job: sources and sinks bound ---------------------------------------
 
 
@@ -114,7 +135,7 @@ def run_housing_job(
     format: str = "json",
     **options: str,
 ) -> dict[str, DataFrame]:
-    """Read every document, type it, and publish detail and summary as catalog tables.
+    """Read every document, type it, and publish detail, summary and monthly trend as catalog tables.
 
     The detail is written first; a bad date fails that write, so nothing is
     published. Each output is a new version of its files, and its catalog table
@@ -127,7 +148,9 @@ def run_housing_job(
     detail = spark.read.parquet(path)
     summary = region_means(spark, detail)
     sink_catalog_table(spark, summary, namespace, "summary", f"{out_dir}/summary")
-    return {"detail": detail, "summary": summary}
+    trend = region_trend(detail)
+    sink_catalog_table(spark, trend, namespace, "trend", f"{out_dir}/trend")
+    return {"detail": detail, "summary": summary, "trend": trend}
 
 
 # --- reference SQL (DuckDB) for the queries above ------------------------------
@@ -149,6 +172,14 @@ HOUSING_COPY_GROUPS_SQL = (
     "occupier_average_price, occupier_average_index, occupier_average_monthly, "
     "occupier_average_annual, count(*) AS copies FROM housing_docs GROUP BY ALL HAVING count(*) > 1"
 )
+HOUSING_REGION_TREND_SQL = (
+    "WITH m AS (SELECT region, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS documents, "
+    "avg(CASE WHEN NOT isnan(buyer_average) THEN buyer_average END) AS average "
+    f"FROM ({HOUSING_PRICES_SQL}) WHERE date IS NOT NULL GROUP BY ALL) "
+    "SELECT m.region, m.month, m.documents, m.average, y.average AS year_before, "
+    "m.average / nullif(y.average, 0) AS year_ratio FROM m LEFT JOIN m y "
+    "ON m.region IS NOT DISTINCT FROM y.region AND m.month = y.month + INTERVAL 12 MONTH"
+)
 HOUSING_DATE_REJECTS_SQL = (
     f"SELECT _id, \"Date\" FROM housing_docs WHERE \"Date\" IS NOT NULL AND NOT {_VALID_DAY_FIRST}"
 )

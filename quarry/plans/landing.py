@@ -17,12 +17,13 @@ from quarry.sources.web import Transport, fetch_urls
 PAGE_TABLES = ("book_pages", "shop_pages")
 
 
-def listing_urls(*pages: DataFrame) -> DataFrame:
-    """Distinct URLs of one or more page tables."""
-    urls = pages[0].select("url")
+def listing_urls(*pages: DataFrame, answer_col: str | None = None) -> DataFrame:
+    """Distinct URLs of one or more page tables, with their recorded answer if there is one."""
+    columns = ["url"] if answer_col is None else ["url", answer_col]
+    urls = pages[0].select(*columns)
     for more in pages[1:]:
-        urls = urls.unionByName(more.select("url"))
-    return urls.distinct()
+        urls = urls.unionByName(more.select(*columns))
+    return urls.dropDuplicates(["url"])
 
 
 def fetch_listing_pages(
@@ -30,9 +31,10 @@ def fetch_listing_pages(
     headers: Mapping[str, str] | None = None,
     partitions: int | None = None,
     transport: Transport | None = None,
+    answer_col: str | None = None,
 ) -> DataFrame:
     """``url, status, body, error, fetched_at`` for every URL."""
-    return fetch_urls(urls, "url", headers, partitions=partitions, transport=transport)
+    return fetch_urls(urls, "url", headers, partitions=partitions, transport=transport, answer_col=answer_col)
 
 
 def land_pages(
@@ -42,13 +44,14 @@ def land_pages(
     headers: Mapping[str, str] | None = None,
     partitions: int | None = None,
     transport: Transport | None = None,
+    answer_col: str | None = None,
 ) -> DataFrame:
     """Fetch, publish the results as a new Parquet version under ``target``, and return them.
 
     Parsing jobs read this landed copy, so Spark re-running a parse never
     repeats a request.
     """
-    fetched = fetch_listing_pages(urls, headers, partitions, transport)
+    fetched = fetch_listing_pages(urls, headers, partitions, transport, answer_col)
     return spark.read.parquet(publish_version(fetched, target))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import DAY_FIRST, MONTH_FIRST, is_valid_date, parse_date
@@ -121,6 +121,11 @@ LANDING_COLUMNS = ("source_file", "ingested_at")
 LATE_AFTER_DAYS = 30
 
 
+def order_day() -> Column:
+    """The order date in whichever layout it is written: month-first with dashes or day-first with slashes."""
+    return F.coalesce(parse_date("orderdate", MONTH_FIRST), parse_date("orderdate", DAY_FIRST))
+
+
 def late_landings(raw: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Per landing file: lines, lines with a readable order date, and lines that landed late.
 
@@ -128,7 +133,7 @@ def late_landings(raw: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
     dashes or day-first with slashes; the two cannot both match). A line is late
     when it landed ``days`` or more days after its order date.
     """
-    order_date = F.coalesce(parse_date("orderdate", MONTH_FIRST), parse_date("orderdate", DAY_FIRST))
+    order_date = order_day()
     delay = F.datediff(F.to_date("ingested_at"), order_date)
     return raw.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -169,11 +174,11 @@ def order_corrections(raw: DataFrame) -> DataFrame:
 def latest_landings(raw: DataFrame) -> DataFrame:
     """The lines of each order id's latest landing; lines without an id all stay.
 
-    The latest landing has the greatest (ingested_at, source_file), NULL lowest. Its
-    exact repeats stay too. Only ids with several landings are joined back, and
-    lines without an id never are, so neither gathers in one task.
+    The latest landing has the greatest ``ingested_at``, NULL lowest; all lines that
+    landed then stay, from whichever file. Only ids with several landings are joined
+    back, and lines without an id never are, so neither gathers in one task.
     """
-    landing = F.struct("ingested_at", "source_file")
+    landing = F.struct("ingested_at")
     keyed = raw.where(F.col("order_id").isNotNull())
     corrected = keyed.groupBy("order_id").agg(F.min(landing).alias("_first"), F.max(landing).alias("_latest"))
     corrected = corrected.where("_first <> _latest").drop("_first")
@@ -181,6 +186,23 @@ def latest_landings(raw: DataFrame) -> DataFrame:
     return current.select(raw.columns).union(raw.where(F.col("order_id").isNull()))
 
 
+def monthly_results(current: DataFrame) -> DataFrame:
+    """Lines, units, revenue, cost and profit per order month and region.
+
+    ``current`` holds the lines that no later landing replaced; exact repeats count once.
+    Late lines count in the month of their order. An unreadable order date has the month
+    NULL. Sums skip missing values and are NULL when nothing is left.
+    """
+    numbers = {"units": "units_sold", "revenue": "total_revenue", "cost": "total_cost", "profit": "total_profit"}
+
+    def known(name: str) -> Column:
+        kind = current.schema[name].dataType.simpleString()
+        return F.nanvl(name, F.lit(None).cast(kind)) if kind == "double" else F.col(name)
+
+    months = current.distinct().groupBy(F.trunc(order_day(), "month").alias("month"), "region")
+    return months.agg(F.count(F.lit(1)).alias("lines"), *[F.sum(known(c)).alias(n) for n, c in numbers.items()])
+
+
 # --- queries over the landed table ------------------------------------------
 
 
@@ -269,6 +291,11 @@ def sales_corrected_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     return type_sales(latest_landings(read_table(spark, tables_dir, TABLE)))
 
 
+def sales_monthly_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly results per region with corrections applied and repeats counted once."""
+    return monthly_results(latest_landings(read_table(spark, tables_dir, TABLE)))
+
+
 def sales_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 20 landed lines by order id, then every other column."""
     raw = read_table(spark, tables_dir, TABLE)
@@ -310,6 +337,22 @@ def run_sales_profit_job(
     return outputs
 
 
+def run_sales_corrected_job(
+    spark: SparkSession, export_uri: str, out_dir: str, header: bool = True
+) -> dict[str, DataFrame]:
+    """Publish the corrected detail and its monthly results as CSV, each as a new version.
+
+    ``export_uri`` holds all landed export files, so a correction finds the line that it
+    replaces. The export is parsed once; both outputs are computed from the staged lines.
+    """
+    raw = scan_csv(spark, export_uri, SALES_SCHEMA, header=header)
+    current = spark.read.parquet(publish_version(latest_landings(raw), f"{out_dir}/staged"))
+    outputs = {"detail": type_sales(current), "monthly": monthly_results(current)}
+    for name, df in outputs.items():
+        publish_version(df, f"{out_dir}/{name}", "csv")
+    return outputs
+
+
 def run_sales_clean_job(
     spark: SparkSession,
     export_uri: str,
@@ -451,9 +494,18 @@ SALES_ORDER_CORRECTIONS_SQL = (
 )
 SALES_CORRECTED_DETAIL_SQL = (
     f"SELECT {_DETAIL_COLS}, {_MONTH_FIRST_SQL} AS order_date FROM (SELECT *, rank() OVER (PARTITION BY order_id "
-    "ORDER BY ingested_at DESC NULLS LAST, source_file DESC NULLS LAST) AS landing FROM sales_records) "
+    "ORDER BY ingested_at DESC NULLS LAST) AS landing FROM sales_records) "
     "WHERE order_id IS NULL OR landing = 1"
 )
+_ORDER_MONTH = f"CAST(date_trunc('month', coalesce({_MONTH_FIRST_SQL}, {_day_first_sql('orderdate')})) AS DATE)"
+SALES_MONTHLY_RESULTS_SQL = (
+    "WITH c AS (SELECT DISTINCT * EXCLUDE (landing) FROM (SELECT *, rank() OVER (PARTITION BY order_id "
+    "ORDER BY ingested_at DESC NULLS LAST) AS landing FROM sales_records) WHERE order_id IS NULL OR landing = 1) "
+    f"SELECT {_ORDER_MONTH} AS month, region, count(*) AS lines, sum(units_sold)::BIGINT AS units, "
+    "sum(total_revenue) FILTER (WHERE NOT isnan(total_revenue)) AS revenue, "
+    "sum(total_cost) FILTER (WHERE NOT isnan(total_cost)) AS cost, "
+    "sum(total_profit) FILTER (WHERE NOT isnan(total_profit)) AS profit FROM c GROUP BY ALL"
+)
 SALES_LATE_LANDINGS_SQL = (
     f"WITH s AS (SELECT source_file, CAST(ingested_at AS DATE) AS landed, "
     f"coalesce({_MONTH_FIRST_SQL}, {_day_first_sql('orderdate')}) AS od FROM sales_records) "

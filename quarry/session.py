@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +42,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write the rows under the checkpoint folder and read them back.
+
+    Later steps don't repeat the work when an executor is lost, and Spark knows the
+    table's size. Unlike ``checkpoint()``, nothing that the planner had derived about the
+    rows is carried along, which in a loop would grow with every round. The files stay,
+    like other checkpoints, until the folder is cleared.
+    """
+    path = f"{checkpoint_root(rows.sparkSession)}/stored-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def file_stamp(spark: SparkSession, path: str) -> list[str]:
     """Length and time of change of a single file; nothing for a folder or a pattern."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from quarry.functions._cols import as_col
 
 FETCH_SCHEMA = "url string, status int, body string, error string, fetched_at timestamp"
-# JSON text whose first token, after JSON white space, opens an array.
 
 Transport = Callable[[str, Mapping[str, str], float], tuple[int, bytes]]
 
@@ -55,19 +54,32 @@ def _fetch_one(transport: Transport, url: str, headers: dict, timeout: float, re
     return result
 
 
-def _fetch_batches(url_col, headers, timeout, transport, threads, retries, backoff):
+def _recorded(answer: str | None) -> Transport:
+    def transport(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int, bytes]:
+        if answer is None:
+            raise LookupError(f"no recorded answer for {url}")
+        return 200, answer.encode()
+
+    return transport
+
+
+def _fetch_batches(url_col, headers, timeout, transport, threads, retries, backoff, answer_col):
     def run(batches: Iterator) -> Iterator:
         from concurrent.futures import ThreadPoolExecutor
 
         import pyarrow as pa
 
-        def one(url):
-            return _fetch_one(transport, url, headers, timeout, retries, backoff)
+        def one(url, client):
+            return _fetch_one(client, url, headers, timeout, retries, backoff)
 
         with ThreadPoolExecutor(max_workers=threads) as pool:
             for batch in batches:
                 urls = batch.column(batch.schema.get_field_index(url_col)).to_pylist()
-                results = list(pool.map(one, urls))
+                clients = [transport] * len(urls)
+                if answer_col is not None:
+                    answers = batch.column(batch.schema.get_field_index(answer_col)).to_pylist()
+                    clients = [_recorded(answer) for answer in answers]
+                results = list(pool.map(one, urls, clients))
                 status, body, error, when = (list(col) for col in zip(*results)) if results else ([], [], [], [])
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -93,6 +105,7 @@ def fetch_urls(
     transport: Transport | None = None,
     retries: int = 2,
     backoff: float = 0.5,
+    answer_col: str | None = None,
 ) -> DataFrame:
     """GET every URL of a table and return ``url, status, body, error, fetched_at``.
 
@@ -105,33 +118,47 @@ def fetch_urls(
     outcome, and a failure gives ``error`` instead of failing the job. Spark may
     rerun a task and so repeat its requests: land the result (for example with
     :func:`quarry.sinks.publish_version`) before parsing it. ``transport``
-    replaces the HTTP client, e.g. to read from files.
+    replaces the HTTP client, e.g. to read from files. ``answer_col`` names a column of
+    the table that holds each URL's recorded answer: requests are then answered from
+    there, and a URL without one fails.
     """
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     fn = _fetch_batches(
-        url_col, dict(headers or {}), timeout, transport or http_transport, threads_per_task, retries, backoff
+        url_col, dict(headers or {}), timeout, transport or http_transport, threads_per_task, retries, backoff,
+        answer_col,
     )
-    return df.select(url_col).repartition(n).mapInArrow(fn, FETCH_SCHEMA)
+    columns = [url_col] if answer_col is None else [url_col, answer_col]
+    return df.select(*columns).repartition(n).mapInArrow(fn, FETCH_SCHEMA)
+
 
+def _strict(text: Column, schema: str | T.DataType) -> Column:
+    # The JSON readers stop after the first value. Wrapped into an array, anything that
+    # follows it shows as a second element or breaks the array.
+    whole = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(whole, F.from_json(text, schema, {"allowSingleQuotes": "false"}))
 
-def strict_json(text: str | Column) -> Column:
-    """A text's JSON value, NULL unless the whole text is one valid value.
 
-    The JSON readers stop after the first value; wrapped into an array, anything that
-    follows it shows as a second element or breaks the array.
+def json_arrays(text: str | Column, *names: str) -> Column:
+    """The named arrays of a JSON object, each as the texts of its elements, in one struct.
+
+    The struct is NULL unless the whole text is one valid JSON value. A field that is
+    missing or no array is NULL.
     """
-    whole = F.json_array_length(F.concat(F.lit("["), as_col(text), F.lit("]"))) == 1
-    return F.when(whole, F.try_parse_json(as_col(text)))
+    arrays = [T.StructField(name, T.ArrayType(T.StringType())) for name in names]
+    return _strict(as_col(text), T.StructType(arrays))
 
 
 def json_elements(text: str | Column, root: str | None = None) -> Column:
-    """The JSON text of each element of an array, the whole body or under ``root``; else NULL."""
-    path = "$" if root is None else f"$.{root}"
-    items = F.try_variant_get(strict_json(text), path, "array<variant>")
-    return F.transform(items, lambda item: F.to_json(item))
+    """The text of each element of an array, the whole body or under ``root``; else NULL.
+
+    Elements that are texts come without their quotes.
+    """
+    if root is None:
+        return _strict(as_col(text), "array<string>")
+    return json_arrays(text, root).getField(root)
 
 
 def json_array_rows(
@@ -148,7 +175,7 @@ def json_array_rows(
     under key ``root`` of a top-level object. Invalid JSON, a body of the wrong
     shape and empty arrays give no rows. ``pos`` numbers the elements from 0.
     A field of the wrong JSON type is NULL, the rest of the element is kept; an
-    element that is no object gives a row of NULLs.
+    element that is no object gives a row of NULLs, unless it is a text that holds one.
     """
     if isinstance(element_schema, str):
         element_schema = T.StructType.fromDDL(element_schema)

@@ -43,8 +43,18 @@ def normalized(rows) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
+def _same(a, b) -> bool:
+    x, y = _norm(a), _norm(b)
+    # Sums of doubles depend on their order, so two of them may round to either side.
+    return x == y or (x[0] == y[0] == "f" and math.isclose(x[1], y[1], rel_tol=2e-8))
+
+
+def _in_order(rows) -> list[tuple]:
+    return sorted((tuple(r) for r in rows), key=lambda r: repr(tuple(_norm(v) for v in r)))
+
+
 def assert_same_rows(spark_rows, duck_rows) -> None:
-    a, b = normalized(spark_rows), normalized(duck_rows)
+    a, b = _in_order(spark_rows), _in_order(duck_rows)
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"first difference: {x} != {y}"
+        assert len(x) == len(y) and all(map(_same, x, y)), f"first difference: {x} != {y}"

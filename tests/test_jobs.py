@@ -106,6 +106,55 @@ def test_book_and_product_jobs(spark, sf_small):
     assert normalized(out["series"].collect()) == normalized(shop.product_price_series(spark, sf_small).collect())
 
 
+def test_book_site_job_requests_each_url_once_and_keeps_failures(spark):
+    log = fresh()
+
+    def site(url, headers, timeout):
+        # A made-up site: one listing page, one missing page, one host that is down.
+        with open(f"{log}/requests", "a") as f:
+            f.write(url + "\n")
+        if url.endswith("/down"):
+            raise ValueError("host is down")
+        status = 404 if url.endswith("/gone") else 200
+        return status, b"<article><h3>A</h3><div class='product_price'>In stock \xc2\xa312.50</div></article>"
+
+    urls = [f"http://books.example/{name}" for name in ("list", "gone", "list", "down")]
+    table = spark.createDataFrame([(u,) for u in urls], "url string")
+    conn, out_dir = derby("site"), fresh()
+    out = books.run_book_site_job(spark, table, out_dir, conn, "SITE", transport=site)
+    landed = {r.url.rsplit("/", 1)[1]: r for r in out["landed"].collect()}
+    assert {name: r.status for name, r in landed.items()} == {"list": 200, "gone": 404, "down": None}
+    assert "host is down" in landed["down"].error
+    assert [(r.url, r.pos, r.title, float(r.price)) for r in out["detail"].collect()] == [(urls[0], 0, "A", 12.5)]
+    with open(f"{log}/requests") as f:
+        requests = f.read().split()
+    assert requests.count(urls[0]) == 1 and requests.count(urls[1]) == 1
+    again = books.run_book_site_job(spark, table.limit(1), out_dir, conn, "SITE", transport=site)
+    assert scan_jdbc_table(spark, conn, "SITE").count() == again["detail"].count() == 1
+
+
+def test_book_site_job_answers_from_recorded_pages(spark):
+    recorded = [("u", "<article><h3>A</h3></article><article></article>"), ("v", None), ("w", "no books")]
+    table = spark.createDataFrame(recorded, "url string, answer string")
+    out = books.run_book_site_job(spark, table, fresh(), answer_col="answer")
+    assert sorted((r.url, r.pos, r.title, r.price) for r in out["detail"].collect()) == [("u", 0, "A", None), ("u", 1, None, None)]
+    assert [(r.url, r.error.split(":")[0]) for r in out["landed"].where("error IS NOT NULL").collect()] == [("v", "LookupError")]
+
+
+def test_corrected_sales_job(spark, sf_small):
+    from quarry.sinks import read_latest
+
+    export, out_dir = fresh() + "/sales", fresh()
+    sink_csv(spark.read.parquet(f"{sf_small}/sales_records.parquet"), export)
+    for _ in range(2):
+        sales.run_sales_corrected_job(spark, export, out_dir)
+    want = sales.sales_corrected_detail(spark, sf_small)
+    back = read_latest(spark, f"{out_dir}/detail", "csv", want.schema)
+    assert normalized(back.collect()) == normalized(want.collect())
+    monthly = read_latest(spark, f"{out_dir}/monthly", "csv", "month date, region string, lines long, units long, revenue double, cost double, profit double")
+    assert normalized(monthly.collect()) == normalized(sales.sales_monthly_results(spark, sf_small).collect())
+
+
 def test_country_and_exchange_jobs(spark, sf_small):
     payloads = spark.read.parquet(f"{sf_small}/country_payloads.parquet")
     out = countries.run_country_job(spark, payloads, fresh())

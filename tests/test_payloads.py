@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from quarry.plans import countries, exchanges
-from quarry.sources.web import json_array_rows
+from quarry.sources.web import json_array_rows, json_elements
 
 # Bodies made up for the test: an object, a cut-off array, an empty array,
 # leading white space, a missing body, and a valid array.
@@ -23,6 +23,18 @@ def test_array_rows_only_from_real_arrays(spark):
     assert got == [(4, 0, 3), (6, 0, 4), (6, 1, None), (6, 2, None)]
 
 
+def test_every_valid_body_is_read_whole(spark):
+    # A key repeated in one object, mixed elements, text after the value, single quotes.
+    bodies = ['[{"a":1,"a":2}]', '[1,null,{"a":3},[4]]', '[{"a":1}] [2]', "[{'a':1}]", '[{"a":01}]']
+    df = spark.createDataFrame(list(enumerate(bodies)), "id long, body string")
+    rows = json_array_rows(df, "body", "a INT", keep=["id"])
+    assert sorted((r.id, r.pos) for r in rows.collect()) == [(0, 0), (1, 0), (1, 1), (1, 2), (1, 3)]
+    # 140 million characters in eight elements.
+    element = """concat('{"a":5,"b":"', repeat('x', 17500000), '"}')"""
+    large = spark.range(1).selectExpr(f"concat('[', array_join(array_repeat({element}, 8), ','), ']') AS body")
+    assert large.select(json_elements("body").alias("e")).selectExpr("size(e)").first()[0] == 8
+
+
 def test_exchange_quarantine_matches_rows(spark):
     rows = [(i, None, f"src{i}", b) for i, b in BODIES if b is not None]
     df = spark.createDataFrame(rows, "payload_id long, fetched_at timestamp_ntz, source string, body string")
@@ -61,6 +73,9 @@ def test_country_payload_errors_and_complete_records(spark):
     )
     errors = {r.payload_id: r.records for r in countries.payload_errors(df).collect()}
     assert errors == {1: 0, 2: 0, 3: 0, 4: 0, 5: 0}
+    odd = [(7, '{"errors": {}, "response": [1, 2]}'), (8, '{"errors": ["x"], "response": [1], "errors": ["y"]}')]
+    odd = spark.createDataFrame([(i, None, b) for i, b in odd], df.schema)
+    assert [tuple(r) for r in countries.payload_errors(odd).select("payload_id", "records").collect()] == [(8, 1)]
     complete = countries.complete_records(df).collect()
     assert [(r.payload_id, r.country) for r in complete] == [(6, "A")]
     series = countries.deaths_for(countries.complete_records(df), "Asia").collect()

@@ -75,6 +75,11 @@ CASES = [
     (housing, "housing_copy_groups"),
     (exchanges, "exchange_latest_listing"),
     (countries, "country_latest_records"),
+    (countries, "country_daily_deaths"),
+    (exchanges, "exchange_status_history"),
+    (catalog, "catalog_double_posts"),
+    (housing, "housing_region_trend"),
+    (sales, "sales_monthly_results"),
 ]
 
 

@@ -136,11 +136,25 @@ def test_capped_rows_with_more_null_keys_than_wanted(spark):
     assert [r.v for r in cap_rows(rows, 1500, ["k", "v"]).collect()] == list(range(0, 3000, 2))
 
 
-def test_capping_limits_rows_before_the_shuffle(spark):
-    from tests.test_functions import physical_plan
+def test_the_last_merge_of_a_capped_slice_stays_small(spark, monkeypatch):
+    from quarry.operators import tables
+
+    kept, store = [], tables.stored
+
+    def counting(rows):
+        kept.append(store(rows))
+        return kept[-1]
 
-    plan = physical_plan(cap_rows(spark.range(1_000_000).repartition(3), 5000, ["id"]))
-    assert plan.count("WindowGroupLimit") >= 2
+    monkeypatch.setattr(tables, "stored", counting)
+    # Most keys are NULL, and one row has 200,000 copies.
+    ids = spark.range(300_000).repartition(30)
+    rows = ids.selectExpr("if(id % 10 = 0, id, NULL) AS k", "if(id < 100000, id, 150) AS v")
+    got = [(r.k, r.v) for r in cap_rows(rows, 5000, ["k", "v"]).collect()]
+    assert got == [(None, i) for i in range(1, 150) if i % 10] + [(None, 150)] * (5000 - 135)
+    assert kept[-1].count() < 20_000
+    distinct = cap_rows(ids.selectExpr("id AS k"), 5000)
+    assert [r.k for r in distinct.collect()] == list(range(5000))
+    assert 5000 <= kept[-1].count() < 20_000
 
 
 def test_first_matches_and_positional_zip(spark):
@@ -275,6 +289,29 @@ def test_profile_columns(spark):
     assert got == [("s", 1, "string", 1), ("n.x", 2, "bigint", 1)]
 
 
+def test_quartile_search_is_bounded_for_any_values(spark, monkeypatch):
+    import random
+
+    import numpy as np
+
+    from quarry.operators import ranks
+
+    passes, refine = [], ranks._refine
+    monkeypatch.setattr(ranks, "_refine", lambda *given: passes.append(given) or refine(*given))
+    pick = random.Random(4)
+    spread = [pick.choice([-1, 1]) * 10.0 ** pick.uniform(-300, 300) for _ in range(3000)]
+    close = [1.0 + i * 2**-52 for i in range(3000)]
+    edges = [5e-324, -5e-324, 0.0, float("inf"), float("-inf"), 1.7e308] * 500
+    df = spark.createDataFrame(list(zip(spread, close, edges)), "spread double, close double, edges double")
+    got = {r.column: r for r in describe_numeric(df, final_rows=1, bins=1024).collect()}
+    assert len(passes) <= 7
+    for name, values in (("spread", spread), ("close", close)):
+        assert [got[name][q] for q in ("q25", "median", "q75")] == pytest.approx(
+            np.percentile(values, [25, 50, 75]).tolist(), rel=1e-15
+        )
+    assert (got["edges"].q25, got["edges"].median) == (-5e-324, 0.0)
+
+
 def test_exact_quartiles_by_refinement_match_numpy(spark):
     import numpy as np
 
@@ -303,4 +340,4 @@ def test_latest_landings_settle_ties_and_keep_repeats_and_lines_without_id(spark
     ]
     raw = spark.createDataFrame(rows, "order_id long, item string, ingested_at long, source_file string")
     kept = sorted(r["item"] for r in sales.latest_landings(raw).collect())
-    assert kept == ["dated", "only", "tie", "tie", "x", "y"]
+    assert kept == ["dated", "new", "only", "tie", "tie", "x", "y"]
