@@ -43,8 +43,8 @@ def found(rows):
 def test_made_up_words(spark):
     pick = random.Random(8)
     counts = Counter()
-    for _ in range(400):
-        word = "".join(pick.choices("aené", k=pick.randint(6, 8)))
+    for _ in range(600):
+        word = "".join(pick.choices("aeé", k=pick.randint(6, 8)))
         counts[word] += pick.choice([1, 2, 3, 30, 900])
     counts |= {"ooooooo": 2, "ooooooi": 30, "oooooii": 900, "ooooiii": 20_000, "oooiiii": 200_000}
     df = spark.createDataFrame(list(counts.items()), "word string, n long")
