@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,6 +13,29 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 8 << 20
 
 
+_kept: dict[object, object] = {}
+
+
+def kept_in_worker(build: Callable) -> Callable:
+    """Keep what ``build`` returns between batches, until another function marked so is called.
+
+    Spark reuses a Python worker for later stages; a stage's word tables make room for the
+    next one's.
+    """
+
+    @wraps(build)
+    def found(*args):
+        name = (build.__module__, build.__qualname__)
+        if _kept.get("of") != name:
+            _kept.clear()
+            _kept["of"] = name
+        if args not in _kept:
+            _kept[args] = build(*args)
+        return _kept[args]
+
+    return found
+
+
 def text_slices(batch: pa.RecordBatch, column: int, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that a slice holds at most ``most`` bytes of text, or one longer text."""
     start, held = 0, 0

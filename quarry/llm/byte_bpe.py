@@ -6,7 +6,6 @@ import base64
 import heapq
 import os
 import re
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -15,7 +14,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import map_texts
+from quarry.llm.batches import kept_in_worker, map_texts
 from quarry.session import read_table
 
 # The published split pattern of the rank files; \s spelled out as the Unicode property.
@@ -201,7 +200,7 @@ def parse_ranks(data: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines())}
 
 
-@lru_cache(maxsize=2)
+@kept_in_worker
 def _encoder(data: bytes) -> ByteEncoder:
     return ByteEncoder(parse_ranks(data))
 

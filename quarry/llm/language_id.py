@@ -270,21 +270,22 @@ def least_scores(docs: DataFrame, model: LanguageField, *, sample_rows: int = 30
 
 
 def keep_language_texts(docs: DataFrame) -> DataFrame:
-    """The documents that read like a language, with ``lang_pred``, NULL without labels to learn from.
+    """The documents that read like a language: ``doc``, a struct of all columns, and ``lang_pred``.
 
     A text needs a letter, and a score no lower than labelled texts of its length have.
+    Without labels to learn from, a letter is enough and ``lang_pred`` is NULL.
     """
+    doc = F.struct(*[F.col("`" + c.replace("`", "``") + "`") for c in docs.columns]).alias("doc")
     model = fit_on_documents(docs)
     if model is None:
-        return docs.filter(F.col("text").rlike(r"\p{L}")).withColumn("lang_pred", F.lit(None).cast("string"))
+        return docs.filter(F.col("text").rlike(r"\p{L}")).select(doc, F.lit(None).cast("string").alias("lang_pred"))
     least = F.lit(0.0)
-    words = F.regexp_count("text", F.lit(r"\p{L}+"))
     for n, score in sorted(least_scores(docs, model).items()):
-        least = F.when(F.col("doc._words") >= n, F.lit(score)).otherwise(least)
-    keyed = docs.select(F.struct("*", words.alias("_words")).alias("doc"), "text")
-    found = predict_languages(keyed, model, id_column="doc")
+        least = F.when(F.col("key.words") >= n, F.lit(score)).otherwise(least)
+    words = F.regexp_count("text", F.lit(r"\p{L}+")).alias("words")
+    found = predict_languages(docs.select(F.struct(doc, words).alias("key"), "text"), model, id_column="key")
     kept = found.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least))
-    return kept.select("doc.*", "lang_pred").drop("_words")
+    return kept.select("key.doc", "lang_pred")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,10 +13,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import map_texts, text_slices
+from quarry.llm.batches import kept_in_worker, map_texts, text_slices
 from quarry.llm.components import connected_components
 from quarry.llm.packing import squeezed, unsqueezed
-from quarry.llm.staging import stored
+from quarry.llm.staging import numbered, stored
 from quarry.session import read_table
 
 CACHED_WORDS = 800_000
@@ -139,7 +139,7 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate([np.empty(0, np.uint64), *found])).view(np.int64)
 
 
-@lru_cache(maxsize=4)
+@kept_in_worker
 def _shingles(words: int) -> Shingles:
     return Shingles(words)
 
@@ -288,7 +288,12 @@ def verify_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -
     return sides.select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
 
-def link_near_duplicates(
+def link_near_duplicates(docs: DataFrame, **options: object) -> DataFrame:
+    """``link_rows`` for a table whose rows are not numbered yet."""
+    return link_rows(numbered(docs), **options)
+
+
+def link_rows(
     docs: DataFrame,
     *,
     words: int = 5,
@@ -301,17 +306,14 @@ def link_near_duplicates(
     Two documents link when ``100 * intersection >= percent * union`` holds for their sets of
     ``words``-word shingles. ``component_id`` is the smallest id reachable by links, the
     document's own included; that document is ``kept``. Texts without words link with
-    nothing. ``row`` numbers the rows of ``docs`` in reading order, so ``docs`` must be a
-    stored table.
+    nothing. ``docs`` has the ``row`` and ``doc`` of ``numbered``.
 
     Documents with equal sets are one node. Nodes that share an index entry are candidates.
     First each is compared with one node per entry, then with every node of the entry that
     still belongs to another component, unless sizes and parities rule a link out. So large groups of copies cost a few comparisons
     for each member, and no link between two components is missed.
     """
-    rows = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text")
-    )
+    rows = docs.select("row", F.col("doc").getField(id_column).alias("id"), F.col("doc").getField(text_column).alias("text"))
     sets = fingerprint_sets(rows.select(F.struct("row", "id").alias("key"), "text"), words)
     sets = stored(sets.select("key.row", "key.id", "n_shingles", "print_a", "print_b", "parity"))
     order = F.struct(F.col("id").isNull().alias("last"), "id", "row")
@@ -378,9 +380,9 @@ def link_near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, **options: object) -> DataFrame:
     """The documents without those that link to one with a smaller id; one of each group stays."""
-    dropped = link_near_duplicates(docs, **options).filter("NOT kept").select(F.col("row").alias("_row"))
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
-    return _with_rows(rows, stored(dropped), "left_anti").drop("_row")
+    rows = numbered(docs)
+    dropped = link_rows(rows, **options).filter("NOT kept").select("row")
+    return _with_rows(rows, stored(dropped), "left_anti").select("doc.*")
 
 
 def document_links(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.token_counts import with_token_counts
+from quarry.llm.staging import stored
+from quarry.llm.token_counts import count_tokens
 from quarry.session import checkpoint_root, read_table
 
 BLOCKS = 4096
@@ -78,13 +80,14 @@ def mix_sources(
     """
     checkpoint_root(docs.sparkSession)
     size = count_words(F.col("text")) if tokens is None else tokens
-    rows = docs.withColumns(
-        {
-            "_source": F.coalesce(F.concat(F.lit("="), F.col(source_column).cast("string")), F.lit("")),
-            "_slot": F.pmod(F.xxhash64(F.col(id_column)), F.lit(BLOCKS)),
-        }
+    own = [c for c in docs.columns if c.lower() not in ADDED]
+    rows = docs.select(
+        F.struct(*[F.col("`" + c.replace("`", "``") + "`") for c in own]).alias("_doc"),
+        F.coalesce(F.concat(F.lit("="), F.col(source_column).cast("string")), F.lit("")).alias("_source"),
+        F.pmod(F.xxhash64(F.col(id_column)), F.lit(BLOCKS)).alias("_slot"),
+        size.alias("_size"),
     )
-    slots = rows.groupBy("_source", "_slot").agg(F.sum(size).alias("tokens")).checkpoint()
+    slots = rows.groupBy("_source", "_slot").agg(F.sum("_size").alias("tokens")).checkpoint()
     sources = slots.groupBy("_source").agg(F.sum("tokens").alias("tokens")).checkpoint()
     total = sources.agg(F.sum("tokens")).first()[0] or 0
     shares = sources.withColumn("share", F.col("tokens") / F.lit(max(total, 1)))
@@ -117,7 +120,7 @@ def mix_sources(
     emitted = emitted.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
     at = (F.col("_copy") - 1 + _place(F.col("_slot"), F.col("_copy") - 1) / BLOCKS) / F.greatest("repeats", F.lit(1e-9))
     return emitted.select(
-        *(F.col(f"`{c}`") for c in docs.columns if c not in ADDED),
+        *(F.col("_doc").getField(c).alias(c) for c in own),
         F.col("_copy").cast("int").alias("copy"),
         F.least(F.floor(at * BLOCKS), F.lit(BLOCKS - 1)).cast("int").alias("block"),
     )
@@ -131,7 +134,9 @@ def _place(slot: Column, turn: Column) -> Column:
 
 def document_mix(spark: SparkSession, tables_dir: str, max_repeats: float = 2.0) -> DataFrame:
     """The training order of all documents: small sources repeat up to twice, none loses a text."""
-    docs = read_table(spark, tables_dir, "documents").withColumn("n_words", count_words(F.col("text")))
-    counted = with_token_counts(docs, "doc_id", "source", "n_words")
+    docs = read_table(spark, tables_dir, "documents").select(F.struct("doc_id", "source").alias("doc"), "text")
+    counts = count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), id_column="doc")
+    # Stored, so that texts are encoded once for the weights and the mix.
+    counted = stored(counts.select("doc.*", "n_words", "n_tokens"))
     mixed = mix_sources(counted, max_repeats=max_repeats, tokens=F.col("n_tokens"))
     return mixed.select("doc_id", "source", "n_words", "n_tokens", "copy", "block")

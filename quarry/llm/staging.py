@@ -1,22 +1,32 @@
-"""Intermediate tables in the folder that the whole cluster shares."""
+"""Intermediate tables in the folder that the whole cluster shares, and rows told apart for good."""
 
 from __future__ import annotations
 
-import uuid
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
+from quarry.session import stored
 
-from quarry.session import checkpoint_root
+__all__ = ["numbered", "stored"]
 
+FILE_ROWS = 1 << 40
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write the rows under ``spark.checkpoint.dir`` and read them back.
 
-    Later steps don't repeat the work when an executor is lost, and Spark knows the
-    table's size. Unlike ``checkpoint()``, nothing that the planner had derived about the
-    rows is carried along, which in a loop would grow with every round. The files stay,
-    like other checkpoints, until the folder is cleared.
+def numbered(docs: DataFrame) -> DataFrame:
+    """``row``, a number that each row keeps, and ``doc``, a struct of all its columns.
+
+    Rows of Parquet files are numbered by file and by place in the file, whichever way
+    Spark splits the files among tasks. That changes with the number of cores, so the
+    numbers of ``monotonically_increasing_id`` can't be matched between two reads. Any
+    other table is numbered once and stored. The list of files, one short row for each,
+    is broadcast.
     """
-    path = f"{checkpoint_root(rows.sparkSession)}/stored-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    doc = F.struct(*[F.col("`" + c.replace("`", "``") + "`") for c in docs.columns]).alias("doc")
+    try:
+        placed = docs.select(F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_place"), doc)
+    except AnalysisException:
+        return stored(docs.select(F.monotonically_increasing_id().alias("row"), doc))
+    files = placed.select("_path").distinct()
+    files = stored(files.withColumn("_file", F.row_number().over(Window.orderBy("_path")).cast("long")))
+    return placed.join(F.broadcast(files), "_path").select((F.col("_file") * FILE_ROWS + F.col("_place")).alias("row"), "doc")

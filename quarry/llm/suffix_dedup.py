@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.batches import text_slices
 from quarry.llm.packing import squeezed, unsqueezed
-from quarry.llm.staging import stored
+from quarry.llm.staging import numbered, stored
 from quarry.session import read_table
 
 PASSAGE = 50
@@ -236,13 +236,13 @@ def remove_repeats(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
 
     A byte goes when a 50-byte passage over it also starts in a document with a smaller id,
     judged on the input texts. Documents without an id come after all others; rows with the
-    same id don't count as earlier than each other. A NULL text is empty. ``docs`` must be a
-    stored table with integer ids.
+    same id don't count as earlier than each other. A NULL text is empty. Ids are
+    integers.
     """
-    rows = docs.select(
-        F.monotonically_increasing_id().alias("row"),
-        F.col(id_column).cast("long").alias("id"),
-        F.coalesce(F.col(text_column), F.lit("")).alias("text"),
+    rows = numbered(docs).select(
+        "row",
+        F.col("doc").getField(id_column).cast("long").alias("id"),
+        F.coalesce(F.col("doc").getField(text_column), F.lit("")).alias("text"),
     )
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, total // BUCKET_BYTES)

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import os
-from functools import lru_cache
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from quarry.llm.batches import map_texts
-from quarry.llm.staging import stored
+from quarry.llm.batches import kept_in_worker, map_texts, text_slices
 from quarry.session import read_table
 
-CACHED_WORDS = 800_000
+CACHED_WORDS = 500_000
+ENCODED = 64
+CLOSING = b".,;:!?"
 
 
 def frequent_lengths(tokenizer_json: str) -> dict[bytes, int]:
@@ -41,50 +46,84 @@ class WordLengths:
         self.known = dict(frequent)
 
     def count(self, texts: list[str]) -> list[int]:
-        # ASCII white space always separates tokens here, so the parts add up.
+        """Tokens of each text."""
+        return self.measure(texts)[1]
+
+    def measure(self, texts: list[str]) -> tuple[list[int], list[int]]:
+        """Words between ASCII white space, and tokens, of each text."""
+        # That white space always separates tokens here, so the parts add up.
         split = [text.encode().split() for text in texts]
         fresh = set(chain.from_iterable(split)).difference(self.known)
         if len(self.known) + len(fresh) > CACHED_WORDS:
             self.known = dict(self.frequent)
             fresh = set(chain.from_iterable(split)).difference(self.known)
-        words = sorted(fresh)
-        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
-        self.known.update(zip(words, map(len, encoded), strict=True))
-        return [sum(map(self.known.__getitem__, parts)) for parts in split]
-
-
-@lru_cache(maxsize=2)
+        # So does the step from a letter or digit to closing punctuation.
+        parts = {word: (word.rstrip(CLOSING), word[len(word.rstrip(CLOSING)) :]) for word in fresh}
+        parts = {word: cut if cut[0][-1:].isalnum() and cut[1] else (word,) for word, cut in parts.items()}
+        self._encode(sorted(set(chain.from_iterable(parts.values())).difference(self.known)))
+        self.known.update({word: sum(map(self.known.__getitem__, cut)) for word, cut in parts.items()})
+        return list(map(len, split)), [sum(map(self.known.__getitem__, words)) for words in split]
+
+    def _encode(self, words: list[bytes]) -> None:
+        # Many words make one text for the tokenizer; each token counts for the word it starts in.
+        groups = [[word.decode() for word in words[i : i + ENCODED]] for i in range(0, len(words), ENCODED)]
+        encoded = self.tokenizer.encode_batch([" ".join(group) for group in groups], add_special_tokens=False)
+        lengths = []
+        for group, tokens in zip(groups, encoded, strict=True):
+            starts = np.cumsum([0, *(len(word) + 1 for word in group[:-1])])
+            places = np.fromiter((start for start, _ in tokens.offsets), np.int64, len(tokens))
+            lengths += np.bincount(np.searchsorted(starts, places, side="right") - 1, minlength=len(group)).tolist()
+        self.known.update(zip(words, lengths, strict=True))
+
+
+@kept_in_worker
 def _lengths(tokenizer_json: str, table: bytes) -> WordLengths:
     words, lengths = table.split(b"\n", 1)[0].split(b" "), np.frombuffer(table.split(b"\n", 1)[1], np.uint8)
     return WordLengths(tokenizer_json, dict(zip(words, lengths.tolist(), strict=True)))
 
 
+def _shared_lengths(docs: DataFrame, tokenizer_file: str) -> Broadcast:
+    with open(tokenizer_file, encoding="utf-8") as file:
+        tokenizer_json = file.read()
+    frequent = {word: n for word, n in frequent_lengths(tokenizer_json).items() if n < 256 and len(word.split()) == 1}
+    packed = b" ".join(frequent) + b"\n" + np.array(list(frequent.values()), np.uint8).tobytes()
+    return docs.sparkSession.sparkContext.broadcast((tokenizer_json, packed))
+
+
 def count_tokens(docs: DataFrame, tokenizer_file: str, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``n_bytes`` and ``n_tokens`` of every whole text; a NULL text has none of either.
+    """``n_bytes``, ``n_words`` and ``n_tokens`` of every whole text; a NULL text has none of them.
 
     For a tokenizer that drops white space. Each task looks words up in a broadcast table
     of frequent ones and encodes the others once per worker, so no word leaves its task.
     """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        tokenizer_json = file.read()
-    frequent = {word: n for word, n in frequent_lengths(tokenizer_json).items() if n < 256 and len(word.split()) == 1}
-    packed = b" ".join(frequent) + b"\n" + np.array(list(frequent.values()), np.uint8).tobytes()
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer_json, packed))
+    shared = _shared_lengths(docs, tokenizer_file)
 
     def work(texts: list[str]) -> dict[str, object]:
+        words, tokens = _lengths(*shared.value).measure(texts)
         return {
             "n_bytes": np.array([len(text.encode()) for text in texts], np.int64),
-            "n_tokens": np.array(_lengths(*shared.value).count(texts), np.int64),
+            "n_words": np.array(words, np.int64),
+            "n_tokens": np.array(tokens, np.int64),
         }
 
-    return map_texts(docs, work, "n_bytes long, n_tokens long", id_column=id_column, text_column=text_column)
+    schema = "n_bytes long, n_words long, n_tokens long"
+    return map_texts(docs, work, schema, id_column=id_column, text_column=text_column)
+
+
+def with_token_counts(docs: DataFrame, tokenizer_file: str, *, text_column: str = "text") -> DataFrame:
+    """Whole rows with their text's tokens: ``doc``, a struct of all columns, and ``n_tokens``."""
+    shared = _shared_lengths(docs, tokenizer_file)
+    rows = docs.select(F.struct(*[F.col("`" + c.replace("`", "``") + "`") for c in docs.columns]).alias("doc"))
+    place = docs.columns.index(text_column)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pc.fill_null(batch.column(0).field(place), "")
+            for part in text_slices(pa.RecordBatch.from_arrays([batch.column(0), texts], names=["doc", "text"]), 1):
+                _, tokens = _lengths(*shared.value).measure(part.column(1).to_pylist())
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(tokens, pa.int64())], names=["doc", "n_tokens"])
 
-def with_token_counts(docs: DataFrame, *columns: str) -> DataFrame:
-    """The named columns and ``n_tokens`` of the text, stored so that texts are encoded once."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    counts = count_tokens(docs.select(F.struct(*columns).alias("doc"), "text"), path, id_column="doc")
-    return stored(counts.select("doc.*", "n_tokens"))
+    return rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField("n_tokens", T.LongType())]))
 
 
 def document_token_counts(
@@ -93,4 +132,4 @@ def document_token_counts(
     """Tokens of every document, and whether they exceed a model's context."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     counts = count_tokens(read_table(spark, tables_dir, "documents"), os.path.join(folder, "word_bpe_49k.json"))
-    return counts.withColumn("over_limit", F.col("n_tokens") > context)
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > context).alias("over_limit"))
