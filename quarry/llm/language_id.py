@@ -19,6 +19,7 @@ FEATURES = 1 << 17
 EDGE_LETTERS = 12
 CHAIN_WORDS = 32
 CACHED_WORDS = 400_000
+WORDS_AT_ONCE = 4096
 LEXICON_WORDS = 2000
 SCORED_WORDS = (256, 64, 16, 4, 1)
 LEAST_SCORED = 100
@@ -194,7 +195,8 @@ def train_field(texts: list[str], labels: list[str], *, rounds: int = 30, rate:
     weights = np.zeros((FEATURES, len(names)))
     squares = np.full((FEATURES, len(names)), 1e-6)
     for _ in range(rounds):
-        emissions = (weights[ids] * present[:, :, None]).sum(axis=1)
+        slices = [slice(i, i + WORDS_AT_ONCE) for i in range(0, len(ids), WORDS_AT_ONCE)]
+        emissions = np.concatenate([(weights[ids[part]] * present[part, :, None]).sum(axis=1) for part in slices])
         scores = np.where(inside[:, :, None], emissions[rows], 0.0)
         error = (gold - marginals(scores, transitions, lengths)) * inside[:, :, None]
         by_word = np.stack([np.bincount(rows.ravel(), error[:, :, k].ravel(), len(vocabulary)) for k in range(len(names))], 1)
