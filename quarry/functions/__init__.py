@@ -3,6 +3,7 @@
 from quarry.functions._cols import as_col, quoted
 from quarry.functions.dates import (
     DAY_FIRST,
+    DAY_FIRST_PADDED,
     ISO_DAY,
     MONTH_FIRST,
     is_valid_date,
@@ -31,6 +32,7 @@ from quarry.functions.text import (
 
 __all__ = [
     "DAY_FIRST",
+    "DAY_FIRST_PADDED",
     "ISO_DAY",
     "MONTH_FIRST",
     "as_col",

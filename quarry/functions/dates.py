@@ -18,6 +18,7 @@ from quarry.functions.text import first_token
 # (Spark pattern, exact layout) pairs for the date layouts the jobs meet.
 MONTH_FIRST = ("MM-dd-yyyy", r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$")
 DAY_FIRST = ("d/M/yyyy", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$")
+DAY_FIRST_PADDED = ("dd/MM/yyyy", r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$")
 ISO_DAY = ("yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
 
 

@@ -68,6 +68,18 @@ def cheapest(listing: DataFrame, n: int = 20) -> DataFrame:
     return preview(priced, n, ["price", "title", "page_id", "pos"])
 
 
+def current_offers(pages: DataFrame) -> DataFrame:
+    """``url, title, price`` of every priced book on the latest page of each URL.
+
+    The latest page has the greatest fetch time, then page id. It is found without the
+    markup, so replaced pages are neither moved nor parsed.
+    """
+    newest = F.max(F.struct("fetched_at", "page_id")).alias("newest")
+    latest = pages.groupBy("url").agg(newest).select("newest.page_id")
+    listing = book_listing(pages.join(latest, "page_id", "left_semi"), "url")
+    return listing.where("title IS NOT NULL AND price IS NOT NULL").select("url", "title", "price")
+
+
 def price_history(pages: DataFrame, listing: DataFrame) -> DataFrame:
     """The periods during which each listed title kept its price.
 

@@ -13,9 +13,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions import integer_error, parse_integer
+from quarry.functions import integer_error, parse_integer, strip_whitespace
 from quarry.operators.periods import repeats_within
 from quarry.operators.tables import append_records, coerce_records
+from quarry.plans import books
 from quarry.session import read_table
 from quarry.sinks import json_record
 from quarry.sources.jdbc import scan_jdbc_table
@@ -94,6 +95,33 @@ def catalog_double_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return double_posts(read_table(spark, tables_dir, POSTS))
 
 
+def market_prices(products: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each product beside the current offers (``url, title, price``) of its title.
+
+    Titles match when equal after white space at both ends is removed. ``lowest_url`` is
+    the first URL that asks the lowest price, and ``gap`` the product's price minus that.
+    Offers are condensed to one row per title first, so the join adds no rows.
+    """
+    best = F.min(F.struct("price", "url"))
+    titles = offers.groupBy(strip_whitespace("title").alias("_title")).agg(
+        F.count(F.lit(1)).alias("offers"), best.alias("_best")
+    )
+    stored = products.select(*RECORD_COLUMNS, strip_whitespace("title").alias("_title"))
+    return stored.join(titles, "_title", "left").select(
+        *RECORD_COLUMNS,
+        F.coalesce("offers", F.lit(0)).alias("offers"),
+        F.col("_best.price").alias("lowest"),
+        F.col("_best.url").alias("lowest_url"),
+        (F.col("price") - F.col("_best.price")).alias("gap"),
+    )
+
+
+def catalog_market_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each stored price compares with what the listing pages ask for the same title."""
+    offers = books.current_offers(read_table(spark, tables_dir, books.TABLE))
+    return market_prices(read_table(spark, tables_dir, PRODUCTS), offers)
+
+
 # --- whole job: sources bound -------------------------------------------------
 
 

@@ -52,6 +52,11 @@ def bad_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
+def readable_payloads(payloads: DataFrame) -> DataFrame:
+    """Payloads whose body is a readable JSON array, also an empty one."""
+    return payloads.where(json_elements("body").isNotNull())
+
+
 def listing_with_refusals(payloads: DataFrame) -> DataFrame:
     """The flat listing and the refused payloads from one pass over the payloads.
 

@@ -8,10 +8,11 @@ that would cause that.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions import DAY_FIRST, is_valid_date, parse_date_strict
+from quarry.functions import DAY_FIRST, is_valid_date, parse_date_strict, strip_whitespace
+from quarry.functions._cols import as_col, quoted
 from quarry.operators.summaries import approx_quartiles_by, describe_numeric, profile_columns
 from quarry.operators.tables import drop_columns, replace_with_last, sql_over_tables
 from quarry.session import read_table
@@ -19,6 +20,7 @@ from quarry.sinks import sink_catalog_table
 from quarry.sources.files import scan_documents
 
 TABLE = "housing_docs"
+ESTIMATE_FOLDS = 5
 
 # Declared fields of a housing document.
 HOUSING_SCHEMA = (
@@ -124,6 +126,62 @@ def housing_region_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return region_trend(housing_prices(spark, tables_dir))
 
 
+def _finite(number: str | Column) -> Column:
+    # The number, or NULL for NaN and the infinities; NaN compares as the greatest.
+    value = as_col(number)
+    return F.when(F.abs(value) < float("inf"), value)
+
+
+def price_estimates(docs: DataFrame, folds: int = ESTIMATE_FOLDS) -> DataFrame:
+    """``_id, buyer_average, estimate, price``: each document's buyer price, estimated where it is missing.
+
+    The estimate comes from a straight line over the occupier price. Without that it is the
+    mean of the document's region, in any case of its name, and else the overall median.
+
+    Documents are dealt into ``folds`` by their fields other than ``_id`` and the buyer
+    price, and everything is learned from the other folds. So no estimate has seen its own
+    document's price or that of a copy, and it is an honest guess also where the price is
+    known. With too few known documents it is NULL.
+    """
+    dealt = [quoted(c) for c in docs.columns if c not in ("_id", "buyer_average")]
+    rows = docs.select(
+        "_id",
+        "buyer_average",
+        _finite("buyer_average").alias("known"),
+        _finite("occupier_average_price").alias("occupier"),
+        F.lower(strip_whitespace("region")).alias("area"),
+        F.pmod(F.xxhash64(*dealt), F.lit(folds)).cast("int").alias("fold"),
+    )
+    learned = rows.where("known IS NOT NULL")
+
+    def elsewhere(fold: int) -> Column:
+        return F.when(F.col("fold") != fold, F.col("known"))
+
+    overall = learned.agg(
+        F.array(
+            *[
+                F.struct(
+                    F.regr_slope(elsewhere(i), F.col("occupier")).alias("slope"),
+                    F.regr_intercept(elsewhere(i), F.col("occupier")).alias("intercept"),
+                    F.percentile_approx(elsewhere(i), 0.5).alias("median"),
+                )
+                for i in range(folds)
+            ]
+        )
+    )
+    areas = learned.where("area IS NOT NULL").groupBy("area")
+    means = areas.agg(F.array(*[F.avg(elsewhere(i)) for i in range(folds)]).alias("means"))
+    fitted = rows.join(means, "area", "left").withColumn("fit", F.get(overall.scalar(), F.col("fold")))
+    line = F.col("fit.intercept") + F.col("fit.slope") * F.col("occupier")
+    estimate = F.coalesce(_finite(line), _finite(F.get("means", F.col("fold"))), F.col("fit.median"))
+    return fitted.select("_id", "buyer_average", estimate.alias("estimate"), F.coalesce("known", estimate).alias("price"))
+
+
+def housing_price_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every housing document with a buyer price, estimated from its other fields where it has none."""
+    return price_estimates(read_table(spark, tables_dir, TABLE))
+
+
 # --- whole job: sources and sinks bound ---------------------------------------
 
 

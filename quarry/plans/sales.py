@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions import DAY_FIRST, MONTH_FIRST, is_valid_date, parse_date
+from quarry.functions import DAY_FIRST, MONTH_FIRST, is_valid_date, parse_date, strip_whitespace
 from quarry.operators.summaries import (
     bar_series,
     count_by,
@@ -26,7 +26,7 @@ from quarry.operators.summaries import (
 )
 from quarry.operators.tables import cap_rows, drop_columns, drop_null_rows, preview
 from quarry.session import read_table
-from quarry.sinks import publish_version, sink_jdbc_create, sink_warehouse
+from quarry.sinks import publish_version, sink_jdbc_create, sink_jdbc_overwrite, sink_warehouse
 from quarry.sources.files import scan_csv
 from quarry.plans.profile_sql import column_profile_sql, numeric_profile_sql
 
@@ -119,11 +119,12 @@ def date_pattern_check(raw: DataFrame) -> DataFrame:
 
 LANDING_COLUMNS = ("source_file", "ingested_at")
 LATE_AFTER_DAYS = 30
+CLOSING_DELAY_DAYS = 7
 
 
-def order_day() -> Column:
-    """The order date in whichever layout it is written: month-first with dashes or day-first with slashes."""
-    return F.coalesce(parse_date("orderdate", MONTH_FIRST), parse_date("orderdate", DAY_FIRST))
+def order_day(column: str = "orderdate") -> Column:
+    """A date in whichever layout it is written: month-first with dashes or day-first with slashes."""
+    return F.coalesce(parse_date(column, MONTH_FIRST), parse_date(column, DAY_FIRST))
 
 
 def late_landings(raw: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
@@ -203,6 +204,96 @@ def monthly_results(current: DataFrame) -> DataFrame:
     return months.agg(F.count(F.lit(1)).alias("lines"), *[F.sum(known(c)).alias(n) for n, c in numbers.items()])
 
 
+def month_restatements(raw: DataFrame, delay: int = CLOSING_DELAY_DAYS) -> DataFrame:
+    """Lines and profit per order month and region, as known at the month's closing and today.
+
+    A month closes ``delay`` days after the first day of the next one, at midnight. The
+    published side counts what had landed by then; a correction that came later is unknown
+    to it, so the line that it replaces still counts there.
+
+    Each line is given the day of the landing that replaced it, if any. Both sides then
+    follow from one pass over the lines, whatever the number of months.
+    """
+    landings = raw.where("order_id IS NOT NULL").select("order_id", "ingested_at").distinct()
+    following = F.lead("ingested_at").over(Window.partitionBy("order_id").orderBy("ingested_at"))
+    replaced = landings.select("order_id", "ingested_at", following.alias("_replaced_at")).where("_replaced_at IS NOT NULL")
+    again = replaced.select(F.col("order_id").alias("_id"), F.col("ingested_at").alias("_landed"), "_replaced_at")
+    same_landing = (F.col("order_id") == F.col("_id")) & F.col("ingested_at").eqNullSafe(F.col("_landed"))
+    keyed = raw.where("order_id IS NOT NULL").join(again, same_landing, "left").drop("_id", "_landed")
+    # Lines without an id are never replaced; kept out of the join, they don't gather in one task.
+    kept = raw.where("order_id IS NULL").withColumn("_replaced_at", F.lit(None).cast(raw.schema["ingested_at"].dataType))
+    lines = keyed.union(kept).distinct().withColumn("month", F.trunc(order_day(), "month")).where("month IS NOT NULL")
+    closing = F.date_add(F.add_months("month", 1), delay)
+    landed_before = F.coalesce(F.to_date("ingested_at") < closing, F.lit(False))
+    replaced_before = F.coalesce(F.to_date("_replaced_at") < closing, F.lit(False))
+    sides = lines.select(
+        "month",
+        "region",
+        F.nanvl("total_profit", F.lit(None).cast("double")).alias("profit"),
+        (landed_before & ~replaced_before).alias("published"),
+        F.col("_replaced_at").isNull().alias("current"),
+    )
+    return sides.where("published OR current").groupBy("month", "region").agg(
+        F.count_if("published").alias("lines_published"),
+        F.sum(F.when(F.col("published"), F.col("profit"))).alias("profit_published"),
+        F.count_if("current").alias("lines_current"),
+        F.sum(F.when(F.col("current"), F.col("profit"))).alias("profit_current"),
+    )
+
+
+def _key(*texts: Column) -> Column:
+    # A number that depends on the texts alone. NULL has a mark of its own, as hashing skips it.
+    marked = [part for text in texts for part in (text.isNull(), F.coalesce(text, F.lit("")))]
+    return F.xxhash64(*marked)
+
+
+def warehouse_lines(raw: DataFrame) -> DataFrame:
+    """The sales lines as the warehouse holds them, with the wording of place and item beside their ids.
+
+    Replaced lines are left out and exact repeats count once; both dates are read in
+    whichever layout they are written. ``place_id`` stands for region and country,
+    ``item_id`` for the item type, each without white space at the ends and the item in
+    any case. An id is computed from its wording, so it stays the same in every load.
+    """
+    region, country, item = (strip_whitespace(c) for c in ("region", "country", "item_type"))
+    return latest_landings(raw).distinct().select(
+        "order_id",
+        _key(region, country).alias("place_id"),
+        _key(F.lower(item)).alias("item_id"),
+        "sales_channel",
+        "order_priority",
+        order_day("orderdate").alias("order_date"),
+        order_day("ship_date").alias("ship_date"),
+        *["units_sold", "unit_price", "unit_cost", "total_revenue", "total_cost", "total_profit"],
+        *LANDING_COLUMNS,
+        region.alias("region"),
+        country.alias("country"),
+        item.alias("item_type"),
+    )
+
+
+def _one_wording(rows: DataFrame, key: str, wording: list[str], same: Column) -> DataFrame:
+    # One row per id. Two wordings under one id would merge two places, so that fails the load.
+    found = rows.groupBy(key).agg(
+        F.min(F.struct(*wording)).alias("_first"), F.min(same).alias("_low"), F.max(same).alias("_high")
+    )
+    clash = F.raise_error(F.concat(F.lit(f"two wordings share the {key} "), F.col(key).cast("string")))
+    checked = F.when(F.col("_low") == F.col("_high"), F.col("_first")).otherwise(clash)
+    return found.select(key, checked.alias("_first")).select(key, "_first.*")
+
+
+def warehouse_star(lines: DataFrame) -> dict[str, DataFrame]:
+    """The tables ``sales``, ``places`` and ``items`` of :func:`warehouse_lines`.
+
+    Places and items have one row per id; an item keeps its first spelling by code point.
+    """
+    return {
+        "places": _one_wording(lines, "place_id", ["region", "country"], F.struct("region", "country")),
+        "items": _one_wording(lines, "item_id", ["item_type"], F.struct(F.lower("item_type"))),
+        "sales": lines.drop("region", "country", "item_type"),
+    }
+
+
 # --- queries over the landed table ------------------------------------------
 
 
@@ -296,6 +387,16 @@ def sales_monthly_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_results(latest_landings(read_table(spark, tables_dir, TABLE)))
 
 
+def sales_month_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far published monthly results have moved since their closing."""
+    return month_restatements(read_table(spark, tables_dir, TABLE))
+
+
+def sales_warehouse_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole sales history as loaded into the warehouse, with ids for place and item."""
+    return warehouse_star(warehouse_lines(read_table(spark, tables_dir, TABLE)))["sales"]
+
+
 def sales_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 20 landed lines by order id, then every other column."""
     raw = read_table(spark, tables_dir, TABLE)
@@ -353,6 +454,30 @@ def run_sales_corrected_job(
     return outputs
 
 
+def run_sales_warehouse_job(
+    spark: SparkSession,
+    export_uri: str,
+    out_dir: str,
+    warehouse: Mapping[str, str] | None = None,
+    warehouse_schema: str = "public",
+    header: bool = True,
+) -> dict[str, DataFrame]:
+    """Load the whole sales history into the warehouse tables ``places``, ``items`` and ``sales``.
+
+    The export is parsed once into staged lines. Each table is a new Parquet version under
+    ``out_dir/<name>`` and, with ``warehouse``, takes the place of the table of that name,
+    so a rerun doubles no row. Sales come last: whoever reads them finds their ids.
+    """
+    raw = scan_csv(spark, export_uri, SALES_SCHEMA, header=header)
+    lines = spark.read.parquet(publish_version(warehouse_lines(raw), f"{out_dir}/staged"))
+    outputs = {}
+    for name, rows in warehouse_star(lines).items():
+        outputs[name] = spark.read.parquet(publish_version(rows, f"{out_dir}/{name}"))
+        if warehouse is not None:
+            sink_jdbc_overwrite(outputs[name], warehouse, f"{warehouse_schema}.{name}")
+    return outputs
+
+
 def run_sales_clean_job(
     spark: SparkSession,
     export_uri: str,
@@ -513,3 +638,19 @@ SALES_LATE_LANDINGS_SQL = (
     "count(*) FILTER (WHERE date_diff('day', od, landed) >= 30) AS late, "
     "max(date_diff('day', od, landed)) AS max_delay_days FROM s GROUP BY source_file"
 )
+_WRITTEN_ORDER_DAY = f"coalesce({_MONTH_FIRST_SQL}, {_day_first_sql('orderdate')})"
+SALES_MONTH_RESTATEMENTS_SQL = f"""
+WITH lines AS (
+    SELECT DISTINCT *, CAST(date_trunc('month', {_WRITTEN_ORDER_DAY}) AS DATE) AS month FROM sales_records
+), closed AS (SELECT *, month + INTERVAL 1 MONTH + INTERVAL 7 DAY AS closing FROM lines WHERE month IS NOT NULL),
+published AS (
+    SELECT month, region, count(*) AS n, sum(total_profit) FILTER (WHERE NOT isnan(total_profit)) AS profit FROM closed a
+    WHERE ingested_at < closing AND NOT EXISTS (SELECT 1 FROM lines b
+        WHERE b.order_id = a.order_id AND b.ingested_at > a.ingested_at AND b.ingested_at < a.closing)
+    GROUP BY ALL
+), today AS (SELECT * FROM ({SALES_MONTHLY_RESULTS_SQL}) WHERE month IS NOT NULL)
+SELECT coalesce(p.month, t.month) AS month, CASE WHEN p.month IS NULL THEN t.region ELSE p.region END AS region,
+       coalesce(p.n, 0) AS lines_published, p.profit AS profit_published,
+       coalesce(t.lines, 0) AS lines_current, t.profit AS profit_current
+FROM published p FULL JOIN today t ON p.month = t.month AND p.region IS NOT DISTINCT FROM t.region
+"""

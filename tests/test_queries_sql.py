@@ -11,6 +11,7 @@ import os
 import pytest
 
 from quarry.plans import (
+    arrivals,
     catalog,
     conflicts,
     countries,
@@ -80,6 +81,9 @@ CASES = [
     (catalog, "catalog_double_posts"),
     (housing, "housing_region_trend"),
     (sales, "sales_monthly_results"),
+    (sales, "sales_month_restatements"),
+    (conflicts, "conflict_hotspots"),
+    (arrivals, "landing_gaps"),
 ]
 
 
