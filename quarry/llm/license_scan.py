@@ -1,4 +1,8 @@
-"""License notices in texts, found by templates with optional and replaceable wording."""
+"""License texts and notices, found by templates with optional and replaceable wording.
+
+A template is accepted only where all its mandatory wording stands, so a license with a
+changed, added or missing clause is not taken for the original.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.llm.batches import map_texts
+from quarry.llm.license_texts import NOTICES, TEXTS
 from quarry.session import read_table
 
 # Phrases that name a license, and the family each one names.
@@ -20,22 +25,6 @@ PHRASES = {
     "gpl": "General Public License",
 }
 
-# Notices in template markup: <<optional>> ... <</optional>> may be missing, and
-# <<any N>> stands for up to N words of any wording.
-NOTICES = {
-    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of
-        this software and <<optional>>associated<</optional>> documentation files <<any 4>> to deal in the
-        Software without restriction, including without limitation the rights to use, copy, modify, merge,
-        publish, distribute, sublicense, and/or sell copies of the Software""",
-    "Apache-2.0": "Licensed under the Apache License, <<optional>>Version<</optional>> 2.0",
-    "GPL-3.0": """<<optional>>GNU<</optional>> General Public License <<optional>>as published by the Free
-        Software Foundation; either<</optional>> version 3""",
-    "GPL-2.0": """<<optional>>GNU<</optional>> General Public License <<optional>>as published by the Free
-        Software Foundation; either<</optional>> version 2""",
-    "BSD": """Redistribution and use in source and binary forms, with or without modification, are
-        permitted provided that the following conditions are met""",
-}
-
 LOWER = bytes(range(256)).lower()
 WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in LOWER)
 MARKUP = re.compile(r"<<optional>>|<</optional>>|<<any \d+>>")
@@ -58,7 +47,8 @@ class TemplateAutomaton:
         self.steps: list[dict[int, set[int]]] = []  # place -> word (-1: any) -> next places
         self.skips: list[set[int]] = []  # places reached without a word
         self.accepts: dict[int, str] = {}
-        starts = frozenset(chain.from_iterable(self._reach({self._compile(k, v)}) for k, v in templates.items()))
+        wordings = [(label, wording) for label, text in templates.items() for wording in text.split("<<or>>")]
+        starts = frozenset(chain.from_iterable(self._reach({self._compile(*w)}) for w in wordings))
         self.states: dict[frozenset[int], int] = {starts: 0}
         self.places = [starts]
         self.labels: list[tuple[str, ...]] = [()]
@@ -129,12 +119,14 @@ class TemplateAutomaton:
     def find(self, texts: list[list[bytes]]) -> list[list[tuple[int, int, str]]]:
         """Start, end and label of every accepted run of words in each text.
 
-        A label that accepts several lengths from one start gives the longest.
+        A label that accepts several lengths from one start gives the longest, and no run
+        that lies within an earlier one of its label.
         """
         counts = np.fromiter(map(len, texts), np.int64, len(texts))
         ends = np.cumsum(counts)
         ids = np.fromiter(map(self.ids.get, chain.from_iterable(texts), repeat(0)), np.int32, int(counts.sum()))
         found: list[list[tuple[int, int, str]]] = [[] for _ in texts]
+        covered: dict[tuple[int, str], int] = {}
         starts = np.flatnonzero(self.pairs[ids[:-1], ids[1:]])
         for start, text in zip(starts.tolist(), np.searchsorted(ends, starts, side="right").tolist(), strict=True):
             state, at, longest = 0, start, {}
@@ -142,7 +134,10 @@ class TemplateAutomaton:
                 at += 1
                 longest.update(dict.fromkeys(self.labels[state], at))
             first = int(ends[text] - counts[text])
-            found[text] += [(start - first, end - first, label) for label, end in longest.items()]
+            for label, end in longest.items():
+                if end > covered.get((text, label), 0):
+                    covered[text, label] = end
+                    found[text].append((start - first, end - first, label))
         return found
 
 
@@ -163,7 +158,7 @@ def scan_licenses(
     ``matches`` lists label, first word and the word after the last. A template needs two
     mandatory words at least. A NULL or empty text has no words and no matches.
     """
-    chosen = tuple((templates or PHRASES | NOTICES).items())
+    chosen = tuple((templates or PHRASES | NOTICES | TEXTS).items())
 
     def work(texts: list[str]) -> dict[str, object]:
         words = [split_words(text) for text in texts]
@@ -179,10 +174,10 @@ def scan_licenses(
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """License families and notices that each document mentions.
+    """Licenses that each document names, is put under by a notice, or holds in full.
 
-    ``score`` is the share of the document's words that stand in a license notice, counted
-    once: near 1 for a license file, near 0 for a text that only mentions one.
+    ``score`` is the share of the document's words that stand in a license text or notice,
+    counted once: near 1 for a license file, near 0 for a text that only mentions one.
     """
     named = ", ".join(f"'{label}'" for label in PHRASES)
     covered = """aggregate(array_sort(matches, (a, b) -> CASE WHEN a.first < b.first THEN -1 WHEN a.first > b.first THEN 1
