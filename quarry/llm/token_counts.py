@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from quarry.session import read_table
 
 CACHED_WORDS = 500_000
 ENCODED = 64
-CLOSING = b".,;:!?"
+CLOSED = r"(?s)^(?P<stem>.*[A-Za-z0-9])(?P<closing>[.,;:!?]+)$"
 
 
 def frequent_lengths(tokenizer_json: str) -> dict[bytes, int]:
@@ -43,7 +42,7 @@ class WordLengths:
     def __init__(self, tokenizer_json: str, frequent: dict[bytes, int]):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.frequent = frequent
-        self.known = dict(frequent)
+        self.known = {b"": 0, **frequent}
 
     def count(self, texts: list[str]) -> list[int]:
         """Tokens of each text."""
@@ -51,18 +50,32 @@ class WordLengths:
 
     def measure(self, texts: list[str]) -> tuple[list[int], list[int]]:
         """Words between ASCII white space, and tokens, of each text."""
-        # That white space always separates tokens here, so the parts add up.
-        split = [text.encode().split() for text in texts]
-        fresh = set(chain.from_iterable(split)).difference(self.known)
+        # That white space always separates tokens here, so the words' tokens add up. Each
+        # distinct word is looked up once for all texts.
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        found = words.indices.to_numpy()
+        starts = split.offsets.to_numpy() - split.offsets[0].as_py()
+
+        def total(values: np.ndarray) -> list[int]:
+            return np.diff(np.concatenate([[0], np.cumsum(values[found])])[starts]).tolist()
+
+        # White space at the ends of a text leaves empty words.
+        return total(pc.binary_length(words.dictionary).to_numpy() > 0), total(self._look_up(words.dictionary))
+
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        # The step from a letter or digit to closing punctuation separates tokens, too.
+        cut = pc.extract_regex(words, CLOSED)
+        stems, closings = (pc.coalesce(pc.struct_field(cut, i), other) for i, other in enumerate([words, pa.scalar("", words.type)]))
+        parts = pa.concat_arrays([stems, closings]).dictionary_encode()
+        keys = parts.dictionary.cast(pa.large_binary()).to_pylist()
+        fresh = [key for key in keys if key not in self.known]
         if len(self.known) + len(fresh) > CACHED_WORDS:
-            self.known = dict(self.frequent)
-            fresh = set(chain.from_iterable(split)).difference(self.known)
-        # So does the step from a letter or digit to closing punctuation.
-        parts = {word: (word.rstrip(CLOSING), word[len(word.rstrip(CLOSING)) :]) for word in fresh}
-        parts = {word: cut if cut[0][-1:].isalnum() and cut[1] else (word,) for word, cut in parts.items()}
-        self._encode(sorted(set(chain.from_iterable(parts.values())).difference(self.known)))
-        self.known.update({word: sum(map(self.known.__getitem__, cut)) for word, cut in parts.items()})
-        return list(map(len, split)), [sum(map(self.known.__getitem__, words)) for words in split]
+            self.known = {b"": 0, **self.frequent}
+            fresh = [key for key in keys if key not in self.known]
+        self._encode(sorted(fresh))
+        lengths = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))
+        return lengths[parts.indices.to_numpy()].reshape(2, -1).sum(axis=0)
 
     def _encode(self, words: list[bytes]) -> None:
         # Many words make one text for the tokenizer; each token counts for the word it starts in.
