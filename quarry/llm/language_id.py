@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from itertools import chain
 
@@ -16,39 +17,52 @@ from quarry.session import read_table
 
 UNDETERMINED = "und"
 FEATURES = 1 << 17
-EDGE_LETTERS = 12
 CHAIN_WORDS = 32
-CACHED_WORDS = 400_000
-WORDS_AT_ONCE = 4096
+CACHED_LETTERS = 4_000_000
+LETTERS_AT_ONCE = 200_000
 LEXICON_WORDS = 2000
 SCORED_WORDS = (256, 64, 16, 4, 1)
 LEAST_SCORED = 100
 
 
-WORD = re.compile(r"[^\W\d_]+")
+WORD = re.compile(r"[^\W\d_]{1,256}")
 
 
 def split_words(text: str) -> list[str]:
-    """The words of a text in lower case; marks like ``²`` that aren't letters make no word."""
+    """The words of a text in lower case; marks like ``²`` that aren't letters make no word.
+
+    More than 256 letters without a break, as in scripts without spaces, are several words.
+    """
     words = WORD.findall(text.lower())
     return words if text.isascii() else [w for w in words if w.isalpha() or any(map(str.isalpha, w))]
 
 
+def by_length(words: list[str]) -> Iterator[np.ndarray]:
+    """Places of words of similar length, few enough for one padded table of letters."""
+    length = np.fromiter(map(len, words), np.int64, len(words))
+    order = np.argsort(length, kind="stable")
+    start = 0
+    while start < len(order):
+        most = start + max(1, LETTERS_AT_ONCE // int(length[order[start]]))
+        longest = int(length[order[min(most, len(order)) - 1]])
+        end = start + max(1, LETTERS_AT_ONCE // longest)
+        yield order[start:end]
+        start = end
+
+
 def word_features(words: list[str], lexicon: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed features of each word, and which of them are present.
 
     They are prefixes and suffixes of up to four letters, all letter pairs and triples
-    with the word's borders, and the language whose lexicon lists the word. A word of
-    over 24 letters is described by its first and last twelve.
+    with the word's borders, and the language whose lexicon lists the word.
     """
-    shown = [w if len(w) <= 2 * EDGE_LETTERS else w[:EDGE_LETTERS] + w[-EDGE_LETTERS:] for w in words]
-    length = np.fromiter(map(len, shown), np.int64, len(shown))
+    length = np.fromiter(map(len, words), np.int64, len(words))
     width = int(length.max(initial=1))
-    codes = np.array(shown, f"U{width}").view(np.uint32).reshape(len(shown), width).astype(np.uint64)
-    letters = np.zeros((len(shown), width + 2), np.uint64)
+    codes = np.array(words, f"U{width}").view(np.uint32).reshape(len(words), width).astype(np.uint64)
+    letters = np.zeros((len(words), width + 2), np.uint64)
     letters[:, 0] = 1
     letters[:, 1:-1] = codes
-    letters[np.arange(len(shown)), length + 1] = 2
+    letters[np.arange(len(words)), length + 1] = 2
     place = np.arange(width + 2)
 
     def mixed(value: np.ndarray, kind: int) -> np.ndarray:
@@ -59,8 +73,8 @@ def word_features(words: list[str], lexicon: dict[str, int]) -> tuple[np.ndarray
     triples = pairs[:, :-1] * base + letters[:, 2:]
     columns = [mixed(pairs, 1), mixed(triples, 2)]
     present = [place[1:] <= length[:, None] + 1, place[2:] <= length[:, None] + 1]
-    head, tail = np.full(len(shown), 1, np.uint64), np.full(len(shown), 2, np.uint64)
-    rows = np.arange(len(shown))
+    head, tail = np.full(len(words), 1, np.uint64), np.full(len(words), 2, np.uint64)
+    rows = np.arange(len(words))
     for n in range(1, 5):
         head = head * base + letters[:, min(n, width + 1)]
         tail = tail * base + letters[rows, np.maximum(length + 1 - n, 0)]
@@ -72,23 +86,76 @@ def word_features(words: list[str], lexicon: dict[str, int]) -> tuple[np.ndarray
     return np.hstack(columns).astype(np.int64), np.hstack(present)
 
 
-def marginals(scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Forward-backward over chains of words: the probability of each label at each word."""
+def _weights_of(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.exp(scores - scores.max(axis=-1, keepdims=True)), np.exp(transitions - transitions.max())
+
+
+def marginals(
+    scores: np.ndarray,
+    transitions: np.ndarray,
+    lengths: np.ndarray,
+    before: np.ndarray | None = None,
+    after: np.ndarray | None = None,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Forward-backward over chains of words.
+
+    Returns the probability of each label at each word, and the expected number of moves
+    from each label to each other. ``before`` and ``after`` weigh the labels of a chain's
+    first and last word by the text around the chain.
+    """
     n, steps, labels = scores.shape
-    emit = np.exp(scores - scores.max(axis=2, keepdims=True))
-    move = np.exp(transitions - transitions.max())
+    emit, move = _weights_of(scores, transitions)
     inside = np.arange(steps) < lengths[:, None]
-    forward, backward = np.empty_like(emit), np.ones_like(emit)
-    state = np.full((n, labels), 1.0 / labels)
+    after = np.ones((n, labels)) if after is None else after
+    forward, backward = np.empty_like(emit), np.empty_like(emit)
+    state = np.ones((n, labels)) if before is None else before
     for t in range(steps):
         state = emit[:, t] * (state @ move if t else state)
         state /= state.sum(axis=1, keepdims=True)
         forward[:, t] = state
+    backward[:, -1] = after
     for t in range(steps - 2, -1, -1):
         state = (emit[:, t + 1] * backward[:, t + 1]) @ move.T
-        backward[:, t] = np.where(inside[:, t + 1, None], state / state.sum(axis=1, keepdims=True), 1.0)
+        backward[:, t] = np.where(inside[:, t + 1, None], state / state.sum(axis=1, keepdims=True), after)
     both = forward * backward
-    return both / both.sum(axis=2, keepdims=True)
+    coming = emit[:, 1:] * backward[:, 1:]
+    total = np.einsum("ntl,ntl->nt", forward[:, :-1] @ move, coming)
+    left = forward[:, :-1] * (inside[:, 1:] / total)[:, :, None]
+    moves = left.reshape(-1, labels).T @ coming.reshape(-1, labels) * move
+    return both / both.sum(axis=2, keepdims=True), moves
+
+
+def border_weights(
+    scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray, chains: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """``before`` and ``after`` of chains that continue each other; text i has ``chains[i]`` of them.
+
+    The label weights that leave a chain depend linearly on those that enter it. That matrix
+    is found for all chains at once, so only one step per chain follows the order of the text.
+    """
+    n, steps, labels = scores.shape
+    before, after = np.ones((n, labels)), np.ones((n, labels))
+    joined = np.flatnonzero(np.repeat(chains > 1, chains))
+    if not len(joined):
+        return before, after
+    emit, move = _weights_of(scores[joined], transitions)
+    through = np.zeros((n, labels, labels))
+    passed = emit[:, 0, :, None] * np.eye(labels)
+    for t in range(1, steps):
+        longer = (passed.reshape(-1, labels) @ move).reshape(passed.shape) * emit[:, t, None, :]
+        longer /= longer.sum(axis=(1, 2), keepdims=True)
+        passed = np.where((t < lengths[joined])[:, None, None], longer, passed)
+    through[joined] = passed
+    first = np.cumsum(chains) - chains
+    for place in range(1, int(chains.max())):
+        at = first[chains > place] + place
+        state = np.einsum("nk,nkl->nl", before[at - 1], through[at - 1]) @ move
+        before[at] = state / state.sum(axis=1, keepdims=True)
+    for place in range(int(chains.max()) - 1, 0, -1):
+        at = first[chains > place] + place
+        state = np.einsum("nkl,nl->nk", through[at], after[at]) @ move.T
+        after[at - 1] = state / state.sum(axis=1, keepdims=True)
+    return before, after
 
 
 @dataclass
@@ -101,20 +168,23 @@ class LanguageField:
     transitions: np.ndarray
     known: dict[str, int] = field(default_factory=dict)
     emissions: np.ndarray | None = None
+    letters: int = 0
 
     def score_words(self, words: list[str]) -> np.ndarray:
-        parts = []
-        for start in range(0, len(words), 20_000):
-            ids, present = word_features(words[start : start + 20_000], self.lexicon)
-            parts.append((self.weights[ids] * present[:, :, None]).sum(axis=1))
-        return np.concatenate([*parts, np.empty((0, len(self.labels)), self.weights.dtype)])
+        scores = np.empty((len(words), len(self.labels)), self.weights.dtype)
+        for places in by_length(words):
+            ids, present = word_features([words[i] for i in places], self.lexicon)
+            scores[places] = (self.weights[ids] * present[:, :, None]).sum(axis=1)
+        return scores
 
     def word_rows(self, words: list[list[str]]) -> np.ndarray:
         fresh = set(chain.from_iterable(words)).difference(self.known)
-        if self.emissions is None or len(self.known) + len(fresh) > CACHED_WORDS:
-            self.known, self.emissions = {}, np.empty((0, len(self.labels)), self.weights.dtype)
+        if self.emissions is None or self.letters + sum(map(len, fresh)) > CACHED_LETTERS:
+            self.known, self.letters = {}, 0
+            self.emissions = np.empty((0, len(self.labels)), self.weights.dtype)
             fresh = set(chain.from_iterable(words))
         new = sorted(fresh)
+        self.letters += sum(map(len, new))
         self.emissions = np.concatenate([self.emissions, self.score_words(new)])
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
         return np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int64)
@@ -122,7 +192,7 @@ class LanguageField:
     def label_words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Label probabilities of all words in order, and the number of words of each text.
 
-        Texts are cut into chains of at most 32 words, each labelled on its own.
+        Each text is one chain of words, worked on in pieces of 32 that know what surrounds them.
         """
         words = [split_words(text) for text in texts]
         counts = np.fromiter(map(len, words), np.int64, len(words))
@@ -137,7 +207,8 @@ class LanguageField:
         if not len(rows):
             return np.empty((0, len(self.labels))), counts
         scores = np.where(inside[:, :, None], self.emissions[rows[at]], 0.0)
-        return marginals(scores, self.transitions, lengths)[inside], counts
+        around = border_weights(scores, self.transitions, lengths, chains)
+        return marginals(scores, self.transitions, lengths, *around)[0][inside], counts
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """The language with the largest mean probability over a text's words, and that mean."""
@@ -179,7 +250,13 @@ def train_field(texts: list[str], labels: list[str], *, rounds: int = 30, rate:
         chains[a] = (joined, (left[1][:kept] + right[1])[:CHAIN_WORDS])
 
     vocabulary = {word: i for i, word in enumerate(sorted(seen))}
-    ids, present = word_features(list(vocabulary), lexicon)
+    listed = list(vocabulary)
+    of_word, of_feature = [], []
+    for places in by_length(listed):
+        ids, present = word_features([listed[i] for i in places], lexicon)
+        of_word.append(np.repeat(places, present.sum(axis=1)))
+        of_feature.append(ids[present])
+    word_at, feature_at = np.concatenate(of_word), np.concatenate(of_feature)
     lengths = np.array([len(own) for own, _ in chains])
     rows, truth = np.zeros((len(chains), CHAIN_WORDS), np.int64), np.zeros((len(chains), CHAIN_WORDS), np.int64)
     for i, (own, own_labels) in enumerate(chains):
@@ -189,23 +266,25 @@ def train_field(texts: list[str], labels: list[str], *, rounds: int = 30, rate:
     gold = np.eye(len(names))[truth] * inside[:, :, None]
     follows = inside[:, 1:]
     moves = np.einsum("ntk,ntl->kl", gold[:, :-1] * follows[:, :, None], gold[:, 1:])
-    # Transitions have a closed form here, as every word's label is known.
-    transitions = np.log((moves + 1) / (moves + 1).sum(axis=1, keepdims=True))
 
-    weights = np.zeros((FEATURES, len(names)))
-    squares = np.full((FEATURES, len(names)), 1e-6)
+    def summed(values: Callable[[int], np.ndarray], at: np.ndarray, size: int) -> np.ndarray:
+        return np.stack([np.bincount(at, values(k), size) for k in range(len(names))], axis=1)
+
+    weights, transitions = np.zeros((FEATURES, len(names))), np.zeros((len(names), len(names)))
+    squares, move_squares = np.full(weights.shape, 1e-6), np.full(transitions.shape, 1e-6)
     for _ in range(rounds):
-        slices = [slice(i, i + WORDS_AT_ONCE) for i in range(0, len(ids), WORDS_AT_ONCE)]
-        emissions = np.concatenate([(weights[ids[part]] * present[part, :, None]).sum(axis=1) for part in slices])
+        emissions = summed(lambda k: weights[feature_at, k], word_at, len(listed))
         scores = np.where(inside[:, :, None], emissions[rows], 0.0)
-        error = (gold - marginals(scores, transitions, lengths)) * inside[:, :, None]
-        by_word = np.stack([np.bincount(rows.ravel(), error[:, :, k].ravel(), len(vocabulary)) for k in range(len(names))], 1)
-        step = np.stack(
-            [np.bincount(ids[present], np.repeat(by_word[:, k], present.sum(axis=1)), FEATURES) for k in range(len(names))], 1
-        )
+        shares, expected = marginals(scores, transitions, lengths)
+        error = (gold - shares) * inside[:, :, None]
+        by_word = summed(lambda k: error[:, :, k].ravel(), rows.ravel(), len(listed))
+        step = summed(lambda k: by_word[word_at, k], feature_at, FEATURES)
         step = step / max(1, inside.sum()) - 1e-7 * weights
         squares += step**2
         weights += rate * step / np.sqrt(squares)
+        move_step = (moves - expected) / max(1, inside.sum()) - 1e-4 * transitions
+        move_squares += move_step**2
+        transitions += rate * move_step / np.sqrt(move_squares)
     return LanguageField(names, lexicon, weights.astype(np.float32), transitions)
 
 
@@ -284,7 +363,7 @@ def keep_language_texts(docs: DataFrame) -> DataFrame:
     least = F.lit(0.0)
     for n, score in sorted(least_scores(docs, model).items()):
         least = F.when(F.col("key.words") >= n, F.lit(score)).otherwise(least)
-    words = F.regexp_count("text", F.lit(r"\p{L}+")).alias("words")
+    words = F.regexp_count("text", F.lit(r"\p{L}{1,256}")).alias("words")
     found = predict_languages(docs.select(F.struct(doc, words).alias("key"), "text"), model, id_column="key")
     kept = found.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least))
     return kept.select("key.doc", "lang_pred")

@@ -26,10 +26,53 @@ def test_marginals_match_enumeration():
         weight = np.exp(sum(scores[0, t, k] for t, k in enumerate(path)) + sum(moves[a, b] for a, b in zip(path, path[1:])))
         for t, k in enumerate(path):
             want[t, k] += weight
-    got = li.marginals(scores, moves, np.array([4]))[0]
+    got = li.marginals(scores, moves, np.array([4]))[0][0]
     assert np.allclose(got, want / want.sum(axis=1, keepdims=True))
-    short = li.marginals(scores, moves, np.array([2]))[0, :2]
-    assert np.allclose(short, li.marginals(scores[:, :2], moves, np.array([2]))[0])
+    short = li.marginals(scores, moves, np.array([2]))[0][0, :2]
+    assert np.allclose(short, li.marginals(scores[:, :2], moves, np.array([2]))[0][0])
+
+
+def test_gradient_matches_differences_of_the_likelihood():
+    random = np.random.default_rng(4)
+    scores, moves, truth = random.normal(size=(4, 3)), random.normal(size=(3, 3)), [0, 2, 2, 1]
+
+    def likelihood(scores, moves):
+        def total(path):
+            return sum(scores[t, k] for t, k in enumerate(path)) + sum(moves[a, b] for a, b in zip(path, path[1:]))
+
+        return total(truth) - np.log(sum(np.exp(total(path)) for path in product(range(3), repeat=4)))
+
+    shares, expected = li.marginals(np.vstack([scores, np.zeros((2, 3))])[None], moves, np.array([4]))
+    for at in np.ndindex(3, 3):
+        change = np.zeros((3, 3))
+        change[at] = 1e-5
+        slope = (likelihood(scores, moves + change) - likelihood(scores, moves - change)) / 2e-5
+        assert abs(slope - (sum(pair == at for pair in zip(truth, truth[1:])) - expected[at])) < 1e-6
+    for at in np.ndindex(4, 3):
+        change = np.zeros((4, 3))
+        change[at] = 1e-5
+        slope = (likelihood(scores + change, moves) - likelihood(scores - change, moves)) / 2e-5
+        assert abs(slope - ((truth[at[0]] == at[1]) - shares[0][at])) < 1e-6
+
+
+def test_long_texts_are_one_chain():
+    model = li.train_field([ENGLISH, GERMAN] * 20, ["en", "de"] * 20)
+    random = np.random.default_rng(6)
+    pool = li.split_words(ENGLISH + " " + GERMAN) + ["in", "x", "an"] * 9
+    texts = [" ".join(random.choice(pool, size=n)) for n in (0, 1, 32, 33, 64, 150, 31)]
+    shares, counts = model.label_words(texts)
+    assert counts.tolist() == [0, 1, 32, 33, 64, 150, 31]
+    for text, own in zip(texts, np.split(shares, np.cumsum(counts)[:-1]), strict=True):
+        if text:
+            scores = model.score_words(li.split_words(text))[None].astype(float)
+            assert np.allclose(own, li.marginals(scores, model.transitions, np.array([len(own)]))[0][0])
+
+
+def test_all_letters_of_a_long_word_count():
+    model = li.train_field([ENGLISH, GERMAN] * 20, ["en", "de"] * 20)
+    ends, middle = "xqxqxqxqxqxqxq", GERMAN.replace(" ", "")
+    assert model.predict([ends + middle + ends])[0] == ["de"]
+    assert sum(map(len, li.split_words(middle * 50))) == len(middle) * 50
 
 
 # Made-up sentences for the test.
