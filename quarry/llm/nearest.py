@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,6 @@ PROJECTIONS = 64
 COLLIDING = 0.6
 VERIFIED_SHARE = 0.4
 BLOCK_ROWS = 16_384
-QUERY_ROWS = 1024
 
 
 class CollisionIndex:
@@ -73,6 +74,45 @@ class CollisionIndex:
         return ids[found][best], scores[best]
 
 
+def search_blocks(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Search each block of vectors for the queries that follow it.
+
+    Rows come by ``length`` and ``block``, the vectors of a block before its queries
+    (``asks``). A block is indexed once and left behind when the next one starts.
+    """
+    current, parts, index, ids = None, [], None, None
+    for batch in batches:
+        marks = np.column_stack([batch.column(name).to_numpy(zero_copy_only=False) for name in ("length", "block", "asks")])
+        borders = np.flatnonzero((marks[1:] != marks[:-1]).any(axis=1)) + 1
+        for start, end in zip([0, *borders], [*borders, len(marks)], strict=True):
+            if start == end:
+                continue
+            rows = batch.slice(start, end - start)
+            length, block, asks = marks[start].tolist()
+            if (length, block) != current:
+                current, parts, index = (length, block), [], None
+            vectors = rows.column("v").flatten().to_numpy().reshape(-1, length)
+            if not asks:
+                parts.append((rows.column("id").to_numpy(), vectors))
+                continue
+            if not parts and index is None:
+                continue  # no vector fell into this block
+            if index is None:
+                ids = np.concatenate([part[0] for part in parts])
+                index, parts = CollisionIndex(np.concatenate([part[1] for part in parts])), []
+            own, keys = rows.column("id").to_numpy(), rows.column("key").to_numpy()
+            found = [index.search(vector, ids, one, k) for one, vector in zip(own, vectors, strict=True)]
+            sizes = [len(near) for near, _ in found]
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "query_id": np.repeat(own, sizes),
+                    "key": np.repeat(keys, sizes),
+                    "vec_id": np.concatenate([near for near, _ in found]),
+                    "score": np.concatenate([scores for _, scores in found]),
+                }
+            )
+
+
 def search_vectors(
     vectors: DataFrame,
     queries: DataFrame,
@@ -84,8 +124,8 @@ def search_vectors(
     """The ``k`` rows with the largest inner product for each query: ``query_id, rank, vec_id, score``.
 
     Vectors are compared with those of their own length. Rows of each length are dealt into
-    blocks and queries into groups, both of bounded size; each task searches one block for
-    one group, and the best of all blocks are merged. Vectors that are NULL, all zero, or
+    blocks of bounded size. Each row goes to one block, the queries stream past all blocks of
+    their length, and the best of all blocks are merged. Vectors that are NULL, all zero, or
     hold a NULL or non-finite component take no part, nor do rows without an id. Rows with
     the same id and vector count once. Different vectors of one id are all searched, each
     is a query of its own, and none is a neighbour of another.
@@ -97,31 +137,17 @@ def search_vectors(
         rows = rows.filter(F.col("id").isNotNull() & finite & F.exists("v", lambda x: x != 0))
         return rows.distinct().select("id", "v", F.size("v").alias("length"), F.xxhash64("id", "v").alias("key"))
 
-    def parts(rows: DataFrame, name: str, size: int) -> DataFrame:
-        return rows.groupBy("length").agg(F.ceil(F.count("*") / F.lit(size)).cast("int").alias(name))
-
     checkpoint_root(vectors.sparkSession)
     rows, asked = usable(vectors), usable(queries)
-    # One row for each length that both sides have.
-    counts = F.broadcast(parts(rows, "blocks", BLOCK_ROWS).join(parts(asked, "parts", QUERY_ROWS), "length").checkpoint())
-    block, part = F.pmod("key", "blocks").cast("int").alias("block"), F.pmod("key", "parts").cast("int").alias("part")
+    # One row for each length.
+    blocks = rows.groupBy("length").agg(F.ceil(F.count("*") / F.lit(BLOCK_ROWS)).cast("int").alias("blocks"))
+    blocks = F.broadcast(blocks.checkpoint())
+    own_block = F.pmod("key", "blocks").cast("int").alias("block")
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
-    left = rows.join(counts, "length").select("id", "v", "length", block, every_part)
-    right = asked.join(counts, "length").select("id", "v", "key", "length", part, every_block)
-
-    def search(block: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(block) and len(part):
-            ids = block["id"].to_numpy()
-            index = CollisionIndex(np.vstack(block["v"].to_numpy()))
-            for own, key, query in zip(part["id"], part["key"], part["v"], strict=True):
-                near, scores = index.search(np.asarray(query), ids, own, k)
-                found.append(pd.DataFrame({"query_id": own, "key": key, "vec_id": near, "score": scores}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "key": [], "vec_id": [], "score": []})
-
-    pairs = left.groupBy("length", "block", "part").cogroup(right.groupBy("length", "block", "part"))
-    best = pairs.applyInPandas(search, "query_id long, key long, vec_id long, score double")
+    dealt = rows.join(blocks, "length").select("length", own_block, F.lit(False).alias("asks"), "id", "key", "v")
+    dealt = dealt.union(asked.join(blocks, "length").select("length", every_block, F.lit(True).alias("asks"), "id", "key", "v"))
+    dealt = dealt.repartition("length", "block").sortWithinPartitions("length", "block", "asks")
+    best = dealt.mapInArrow(lambda batches: search_blocks(batches, k), "query_id long, key long, vec_id long, score double")
     order = Window.partitionBy("query_id", "key").orderBy(F.desc("score"), "vec_id")
     best = best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return best.select("query_id", "rank", "vec_id", "score")
