@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +73,20 @@ def test_fetch_retries_transient_failures(spark):
     assert {r.url: r.status for r in no_retry}["http://h.example/a"] == 503
 
 
+def test_failed_requests_wait_together(spark):
+    from quarry.sources.web import fetch_urls
+
+    def down(url, headers, timeout):
+        raise ConnectionError("refused")
+
+    urls = spark.range(800).selectExpr("concat('http://h.example/', id) AS url")
+    start = time.monotonic()
+    rows = fetch_urls(urls, partitions=1, transport=down, retries=2, backoff=0.1).collect()
+    assert len(rows) == 800 and all("ConnectionError" in r.error for r in rows)
+    # One after another, the waits of eight threads would take 30 seconds.
+    assert time.monotonic() - start < 15
+
+
 def test_command_line_publishes_a_version(spark, sf_small):
     from quarry.__main__ import main
     from quarry.sinks import read_latest
