@@ -5,7 +5,9 @@ of all texts are dealt into buckets and compared one bucket at a time, so a task
 bucket and never a whole suffix array. Where a suffix goes is decided by a sample of
 positions: in every window of 50 bytes, the eight bytes with the smallest hash, the
 leftmost on ties. Equal windows have their sample at the same place, so they meet in the
-same bucket, and only buckets' suffixes that share a sample are compared further.
+same bucket, and only buckets' suffixes that share a sample are compared further. A
+sample as frequent as `` of the `` would fill a bucket that grows with the table. Its
+suffixes are dealt by the text next to the sample, too, which equal passages also share.
 """
 
 from __future__ import annotations
@@ -26,6 +28,10 @@ from quarry.session import read_table
 PASSAGE = 50
 SAMPLE = 8
 WINDOW = PASSAGE - SAMPLE + 1
+# A passage has this many bytes before its sample, or else more than 20 behind it.
+BEFORE = 22
+COUNTED_BYTES = 8 << 20
+LEAST_COUNTED = 8
 SLICE_BYTES = 3 << 19
 BUCKET_BYTES = 2 << 20
 BROADCAST_SPANS = 1_000_000
@@ -71,6 +77,26 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def passage_hashes(data: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the 50 bytes from every position on."""
+    value = eight_bytes(data)
+    for step in (8, 16, PASSAGE - 32):
+        value = value[:-step] * STEP + value[step:]
+        value ^= value >> np.uint64(29)
+        value *= np.uint64(0xD6E8FEB86659FD93)
+        value ^= value >> np.uint64(32)
+    return value
+
+
+def surroundings(data: np.ndarray, samples: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Hashes of each sample with the 22 bytes before it, where ``before`` is set, or the 21 behind it."""
+    words = np.ndarray(len(data) - SAMPLE + 1, np.uint64, data, strides=(1,))
+    value = words[samples] + before
+    for ahead, behind in ((-8, 8), (-16, 16), (-BEFORE, BEFORE - 1)):
+        value = mixed(value * STEP + words[samples + np.where(before, ahead, behind)])
+    return value
+
+
 def sampled_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring passages with the same sample: first start, number, sample, sampled bytes.
 
@@ -119,7 +145,29 @@ MERGED = """aggregate(array_sort(collect_list(struct(first, last))),
         array_append(done, s)))"""
 
 
-def _deal(buckets: int):
+def _count_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in text_slices(batch, 0, SLICE_BYTES):
+            raws = [text.encode() for text in part.column(0).to_pylist()]
+            anchor = sampled_runs(np.frombuffer(b"".join(raws), np.uint8), np.cumsum([len(raw) for raw in raws]))[3]
+            values, counts = np.unique(anchor, return_counts=True)
+            yield pa.RecordBatch.from_pydict({"anchor": values.view(np.int64), "n": counts})
+
+
+def frequent_samples(rows: DataFrame, total: int, buckets: int) -> np.ndarray:
+    """Samples that would fill a good part of a bucket, in order.
+
+    They are counted in about 8 MB of the texts. They only decide how the work is spread:
+    whichever samples are listed, equal passages meet.
+    """
+    part = rows.filter(F.pmod(F.xxhash64("row"), F.lit(total // COUNTED_BYTES + 1)) == 0).select("text")
+    counts = part.mapInArrow(_count_samples, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    least = max(LEAST_COUNTED, min(total, COUNTED_BYTES) // (WINDOW // 2) // (4 * buckets))
+    found = [r.anchor for r in counts.filter(F.col("n") >= least).select("anchor").collect()]
+    return np.sort(np.array(found, np.int64).view(np.uint64))
+
+
+def _deal(buckets: int, frequent: np.ndarray):
     """Cut slices of texts into runs, and pack the runs of each bucket into one row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,18 +185,35 @@ def _deal(buckets: int):
                 places = starts - (ends - [len(raw) for raw in raws])[text]
                 # Of equal runs in this slice, only those of the smallest id travel on with their text.
                 gone = later_members(SpanHashes(data).of(starts, counts + PASSAGE - 1), ids)
-                bucket = (mixed(anchor + STEP) % np.uint64(buckets)).astype(np.int64)
-                order = np.lexsort([starts, gone, bucket])
-                cuts = np.flatnonzero(np.append(True, np.diff(bucket[order]) != 0))
                 packed = []
-                for chosen in np.split(order, cuts[1:]):
-                    own = chosen[~gone[chosen]]
-                    content = data[indices(starts[own], counts[own] + PASSAGE - 1)].tobytes()
+                if gone.any():
+                    # These need no comparison, so any bucket can take them.
+                    anywhere = int(mixed(anchor[:1] + rows[:1].astype(np.uint64))[0] % np.uint64(buckets))
+                    columns = squeezed(*(x[gone] for x in (rows, ids, places, counts, sample - starts)))
+                    packed.append({"bucket": anywhere, "n": 0, "runs": columns, "content": NO_CONTENT})
+                own = np.flatnonzero(~gone)
+                key = anchor[own]
+                often = np.isin(key, frequent)
+                # Passages with enough text before the sample, and the others, go by what they have.
+                before = np.clip((sample - starts)[own] - BEFORE + 1, 0, counts[own])
+                pieces = [(own[~often], key[~often], 0 * own[~often], counts[own[~often]])]
+                for some, first, last in ((before > 0, 0 * before, before), (before < counts[own], before, counts[own])):
+                    at = np.flatnonzero(often & some)
+                    around = surroundings(data, sample[own[at]], np.full(len(at), last is before))
+                    pieces.append((own[at], around, first[at], (last - first)[at]))
+                own, key, skipped, counts = (np.concatenate(x) for x in zip(*pieces, strict=True))
+                starts, sample = starts[own] + skipped, sample[own]
+                rows, ids, places = rows[own], ids[own], places[own] + skipped
+                bucket = (mixed(key + STEP) % np.uint64(buckets)).astype(np.int64)
+                order = np.lexsort([starts, bucket])
+                cuts = np.flatnonzero(np.diff(bucket[order])) + 1
+                for chosen in np.split(order, cuts) if len(order) else ():
+                    content = data[indices(starts[chosen], counts[chosen] + PASSAGE - 1)].tobytes()
                     packed.append(
                         {
                             "bucket": int(bucket[chosen[0]]),
-                            "n": len(own),
-                            "runs": squeezed(rows[chosen], ids[chosen], places[chosen], counts[chosen], (sample - starts)[chosen]),
+                            "n": len(chosen),
+                            "runs": squeezed(*(x[chosen] for x in (rows, ids, places, counts, sample - starts))),
                             "content": zstandard.ZstdCompressor(3).compress(content),
                         }
                     )
@@ -157,6 +222,7 @@ def _deal(buckets: int):
     return run
 
 
+NO_CONTENT = zstandard.ZstdCompressor(3).compress(b"")
 PACKED = pa.schema([("bucket", pa.int64()), ("n", pa.int64()), ("runs", pa.binary()), ("content", pa.binary())])
 FOUND = pa.schema([("row", pa.int64()), ("first", pa.int64()), ("last", pa.int64())])
 
@@ -175,29 +241,46 @@ def _compare(table: pa.Table) -> pa.Table:
         columns = np.stack(unsqueezed(packed.as_py(), 5))
         dropped.append(columns[:4, n:])
         runs.append(columns[:4, :n])
-        data, begins = _unpacked(content, columns[3, :n])
-        sampled.append(data[(begins + columns[4, :n])[:, None] + np.arange(SAMPLE)].view(np.uint64).ravel())
-    parts = np.cumsum([0, *map(len, sampled)])
+        if n:
+            data, begins = _unpacked(content, columns[3, :n])
+            at, behind = begins + columns[4, :n], columns[4, :n] - columns[3, :n] + 1 < BEFORE
+            # Up to two keys for a run: one for its passages with enough text before the sample, one for the others.
+            ahead = columns[4, :n] >= BEFORE
+            keys = np.zeros((2, n), np.uint64)
+            keys[0, ahead] = surroundings(data, at[ahead], np.ones(ahead.sum(), bool))
+            keys[1, behind] = surroundings(data, at[behind], np.zeros(behind.sum(), bool))
+            sampled.append(keys)
+        else:
+            sampled.append(np.empty((2, 0), np.uint64))
+    parts = np.cumsum([0, *(keys.shape[1] for keys in sampled)])
     rows, ids, places, counts = np.concatenate(runs, axis=1)
-    sampled = np.concatenate(sampled)
+    sampled = np.concatenate(sampled, axis=1)
     found = []
     if len(rows):
-        # A sample that only one document has can't have an equal passage elsewhere.
-        order = np.argsort(sampled, kind="stable")
-        first = np.flatnonzero(np.append(True, np.diff(sampled[order]) != 0))
-        several = np.minimum.reduceat(ids[order], first) != np.maximum.reduceat(ids[order], first)
-        kept = np.sort(order[np.repeat(several, np.diff(np.append(first, len(order))))])
+        # Surroundings that only one document has can't be part of an equal passage elsewhere.
+        several = np.zeros(len(rows), bool)
+        for keys in sampled:
+            own = np.flatnonzero(keys)
+            order = own[np.argsort(keys[own], kind="stable")]
+            if len(order):
+                first = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
+                mixed_ids = np.minimum.reduceat(ids[order], first) != np.maximum.reduceat(ids[order], first)
+                several[order[np.repeat(mixed_ids, np.diff(np.append(first, len(order))))]] = True
+        kept = np.flatnonzero(several)
         texts = []
-        for content, start, end in zip(packs, parts, parts[1:], strict=False):
-            own = kept[(kept >= start) & (kept < end)]
+        edges = np.searchsorted(kept, parts)
+        for content, start, end, low, high in zip(packs, parts, parts[1:], edges, edges[1:], strict=False):
+            own = kept[low:high]
+            if not len(own):
+                continue
             data, begins = _unpacked(content, counts[start:end])
             texts.append(data[indices(begins[own - start], counts[own] + PASSAGE - 1)])
-        data = np.concatenate(texts)
+        data = np.concatenate([np.empty(0, np.uint8), *texts])
         rows, ids, places, counts = (x[kept] for x in (rows, ids, places, counts))
         lengths = counts + PASSAGE - 1
         starts = indices(np.cumsum(lengths) - lengths, counts)
         owner = np.repeat(np.arange(len(rows)), counts)
-        repeated = np.flatnonzero(later_members(SpanHashes(data).of(starts, PASSAGE), ids[owner]))
+        repeated = np.flatnonzero(later_members(passage_hashes(data)[starts], ids[owner])) if len(starts) else starts
         if len(repeated):
             at, owner = places[owner[repeated]] + indices(np.zeros(len(rows), np.int64), counts)[repeated], owner[repeated]
             new = np.append(True, (np.diff(at) != 1) | (np.diff(owner) != 0))
@@ -246,7 +329,8 @@ def remove_repeats(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
     )
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, total // BUCKET_BYTES)
-    packed = rows.mapInArrow(_deal(buckets), "bucket long, n long, runs binary, content binary")
+    frequent = frequent_samples(rows, total, buckets)
+    packed = rows.mapInArrow(_deal(buckets, frequent), "bucket long, n long, runs binary, content binary")
     found = packed.groupBy("bucket").applyInArrow(_compare, "row long, first long, last long")
     spans = stored(found.groupBy("row").agg(F.expr(MERGED).alias("spans")))
     held = spans.agg(F.sum(F.size("spans") + 1)).first()[0] or 0

@@ -5,6 +5,10 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 from quarry.llm import suffix_dedup as sd
 
 
@@ -63,3 +67,31 @@ def test_repeated_and_missing_ids(spark, scratch):
     out = sd.remove_repeats(docs).collect()
     assert sorted((r.doc_id or 0, len(r.kept)) for r in out) == [(0, 0), (0, 0), (2, len(text)), (2, len(text))]
     assert sd.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_a_frequent_sample_is_spread_over_buckets(spark):
+    pick = np.random.default_rng(5)
+    letters = np.frombuffer(b"abcdefghijklmnopqrstuvwxyz", np.uint8)
+    words = pick.choice(letters, (200_000, 8))
+    # The word that every window around it has as its sample.
+    usual = words[sd.mixed(words.view(np.uint64).ravel()).argmin()].tobytes().decode()
+    texts = [usual.join(pick.choice(letters, 45).tobytes().decode() for _ in range(60)) for _ in range(300)]
+    texts += [texts[7][500:700], texts[8][:1000] + texts[9][1000:]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "row long, text string")
+    total, buckets = sum(map(len, texts)), 64
+    frequent = sd.frequent_samples(docs, total, buckets)
+    assert np.frombuffer(usual.encode(), np.uint64)[0] in frequent
+    table = pa.table({"row": range(len(texts)), "id": range(len(texts)), "text": texts})
+
+    def dealt(samples):
+        sizes, found = {}, []
+        packed = pa.Table.from_batches(sd._deal(buckets, samples)(iter(table.to_batches())))
+        for bucket in set(packed["bucket"].to_pylist()):
+            own = packed.filter(pc.equal(packed["bucket"], bucket))
+            sizes[bucket] = sum(own["n"].to_pylist())
+            found += [(r["row"], at) for r in sd._compare(own).to_pylist() for at in range(r["first"], r["last"])]
+        return max(sizes.values()) / sum(sizes.values()), set(found)
+
+    (share, found), (most, want) = dealt(frequent), dealt(np.empty(0, np.uint64))
+    assert most > 0.3 and share < 0.1
+    assert found == want == {(300, i) for i in range(200)} | {(301, i) for i in range(len(texts[301]))}
