@@ -20,6 +20,7 @@ FEATURES = 1 << 17
 CHAIN_WORDS = 32
 CACHED_LETTERS = 4_000_000
 LETTERS_AT_ONCE = 200_000
+SLICE_BYTES = 2 << 20
 LEXICON_WORDS = 2000
 SCORED_WORDS = (256, 64, 16, 4, 1)
 LEAST_SCORED = 100
@@ -213,7 +214,7 @@ class LanguageField:
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """The language with the largest mean probability over a text's words, and that mean."""
         shares, counts = self.label_words(texts)
-        total = np.vstack([np.zeros((1, len(self.labels))), np.cumsum(shares, axis=0)])
+        total = np.vstack([np.zeros((1, len(self.labels))), np.cumsum(shares, axis=0, dtype=np.float64)])
         ends = np.cumsum(counts)
         mean = (total[ends] - total[ends - counts]) / np.maximum(counts, 1)[:, None]
         best = mean.argmax(axis=1)
@@ -308,7 +309,9 @@ def predict_languages(
         names, scores = shared.value.predict(texts)
         return {"lang_pred": names, "score": scores.astype(np.float64)}
 
-    return map_texts(docs, work, "lang_pred string, score double", id_column=id_column, text_column=text_column)
+    # A word takes some hundred bytes while its text is labelled, so the slices are small.
+    columns = {"id_column": id_column, "text_column": text_column}
+    return map_texts(docs, work, "lang_pred string, score double", slice_bytes=SLICE_BYTES, **columns)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -329,25 +332,29 @@ def fit_on_documents(docs: DataFrame, *, sample_rows: int = 300, sample_chars: i
     return train_field([r[2] for r in rows], [r[1] for r in rows]) if rows else None
 
 
-def least_scores(docs: DataFrame, model: LanguageField, *, sample_rows: int = 300, sample_chars: int = 2000) -> dict[int, float]:
+def least_scores(docs: DataFrame, model: LanguageField) -> dict[int, float]:
     """The lowest score of labelled texts that training never saw, by number of words.
 
-    Only texts whose label is found count: the others don't read like their language.
-    Short texts score lower, so the first 1, 4, 16, 64 and 256 words are scored apart. A
-    number of words with fewer than a hundred such texts has no lowest score.
+    All such texts are scored. Only those whose label is found count: the others don't
+    read like their language. Short texts score lower, so the first 1, 4, 16, 64 and 256
+    words are scored apart. A number of words with fewer than a hundred such texts has no
+    lowest score.
     """
-    labelled = docs.select("doc_id", "text", "lang").filter(F.col("text").isNotNull() & held_out(F.col("doc_id")))
-    sample, _ = hashed_sample(labelled, F.col("doc_id"), F.col("lang"), sample_rows)
-    rows = sample.select("lang", F.substring("text", 1, sample_chars).alias("text")).collect()
-    texts = [(r.lang, split_words(r.text)) for r in rows]
-    least = {}
-    for n in SCORED_WORDS:
-        cut = [(lang, " ".join(words[:n])) for lang, words in texts if len(words) >= n]
-        found = zip(cut, *model.predict([text for _, text in cut]), strict=True)
-        scores = [float(score) for (lang, _), name, score in found if name == lang]
-        if len(scores) >= LEAST_SCORED:
-            least[n] = min(scores)
-    return least
+    labelled = docs.filter(F.col("text").isNotNull() & F.col("lang").isNotNull() & held_out(F.col("doc_id")))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def work(texts: list[str]) -> dict[str, object]:
+        words, columns = [split_words(text) for text in texts], {}
+        for n in SCORED_WORDS:
+            names, scores = shared.value.predict([" ".join(own[:n]) if len(own) >= n else "" for own in words])
+            columns |= {f"lang_{n}": names, f"score_{n}": scores.astype(np.float64)}
+        return columns
+
+    schema = ", ".join(f"lang_{n} string, score_{n} double" for n in SCORED_WORDS)
+    scored = map_texts(labelled, work, schema, id_column="lang", slice_bytes=SLICE_BYTES)
+    right = {n: F.when(F.col(f"lang_{n}") == F.col("lang"), F.col(f"score_{n}")) for n in SCORED_WORDS}
+    found = scored.agg(*(f(right[n]).alias(f"{name}_{n}") for n in SCORED_WORDS for name, f in (("n", F.count), ("least", F.min)))).first()
+    return {n: found[f"least_{n}"] for n in SCORED_WORDS if found[f"n_{n}"] >= LEAST_SCORED}
 
 
 def keep_language_texts(docs: DataFrame) -> DataFrame:

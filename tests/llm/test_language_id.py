@@ -99,3 +99,21 @@ def test_odd_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert li.fit_on_documents(empty) is None
     assert li.predict_languages(empty, None).count() == 0
+
+
+def test_least_scores_come_from_all_texts(spark):
+    model = li.train_field([ENGLISH, GERMAN] * 20, ["en", "de"] * 20)
+    random = np.random.default_rng(9)
+    english, german = ENGLISH.split(), GERMAN.split()
+    # Made up for this test: English texts with more or fewer German words.
+    texts = [" ".join(random.permutation([*random.choice(english, 16), *random.choice(german, i % 12)])) for i in range(6000)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    own = [r.text for r in docs.filter(li.held_out(F.col("doc_id"))).collect()]
+    assert len(own) > 1000
+    want = {}
+    for n in (1, 4, 16):
+        names, scores = model.predict([" ".join(t.split()[:n]) for t in own])
+        want[n] = min(s for name, s in zip(names, scores.tolist(), strict=True) if name == "en")
+    least = li.least_scores(docs, model)
+    assert least.keys() == want.keys()
+    assert all(abs(least[n] - want[n]) < 1e-6 for n in want)
