@@ -27,6 +27,7 @@ MATRIX_CELLS = 1 << 20
 WIDEST_ROW = 256
 CACHED_PIECES = 250_000
 CACHED_WORDS = 800_000
+SLICE_BYTES = 2 << 20
 SPACES_TOGETHER = re.compile(r" (?=\s)|\s(?= )| $")
 
 
@@ -224,7 +225,9 @@ def encode_and_decode(docs: DataFrame, ranks_file: str, *, id_column: str = "doc
             "decoded": pa.array([encoder.decode(x) for x in ids], pa.binary()),
         }
 
-    return map_texts(docs, work, "ids array<int>, decoded binary", id_column=id_column, text_column=text_column)
+    # Every word of a slice is an object for a while, so the slices are small.
+    columns = {"id_column": id_column, "text_column": text_column}
+    return map_texts(docs, work, "ids array<int>, decoded binary", slice_bytes=SLICE_BYTES, **columns)
 
 
 def encoding_digests(encoded: DataFrame) -> DataFrame:

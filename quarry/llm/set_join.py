@@ -272,7 +272,12 @@ def _with_rows(rows: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
 
 
 def verify_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` of rows whose sets are similar enough, counted on the whole texts."""
+    """The pairs ``a, b`` of rows whose sets are similar enough, counted on the whole texts.
+
+    Only texts that are in a pair are moved.
+    """
+    members = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
+    texts = _with_rows(texts, stored(members), "left_semi")
     sides = pairs.join(texts.select(F.col("row").alias("a"), F.col("text").alias("text_a")), "a")
     sides = sides.join(texts.select(F.col("row").alias("b"), F.col("text").alias("text_b")), "b")
 
@@ -320,10 +325,14 @@ def link_rows(
     nodes = sets.filter("n_shingles > 0").groupBy("n_shingles", "print_a", "print_b")
     nodes = stored(nodes.agg(F.min("row").alias("node"), F.min(order).alias("first"), F.any_value("parity").alias("parity")))
     buckets = (nodes.agg(F.sum("n_shingles")).first()[0] or 0) // BUCKET_SHINGLES + 1
-    own = _with_rows(rows.select("row", "text"), nodes.select(F.col("node").alias("row")), "left_semi")
+    texts = rows.select("row", "text")
+    # Whichever list is shorter picks the nodes' texts, so that it can go to every task.
+    copies = stored(sets.select("row").join(nodes.select(F.col("node").alias("row")), "row", "left_anti"))
+    if copies.count() < nodes.count():
+        own = _with_rows(texts, copies, "left_anti")
+    else:
+        own = _with_rows(texts, nodes.select(F.col("node").alias("row")), "left_semi")
     entries = stored(shared_entries(own.select(F.col("row").alias("node"), "text"), words, percent, buckets))
-    texts = _with_rows(rows.select("row", "text"), entries.select(F.col("node").alias("row")).distinct(), "left_semi")
-    texts = stored(texts)
 
     links = tested = None
     sizes = nodes.select("node", "n_shingles", "parity")
