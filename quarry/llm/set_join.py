@@ -19,7 +19,8 @@ from quarry.llm.packing import squeezed, unsqueezed
 from quarry.llm.staging import numbered, stored
 from quarry.session import read_table
 
-CACHED_WORDS = 800_000
+CACHED_WORDS = 100_000
+SPLIT_CHARS = 1 << 20
 BROADCAST_ROWS = 1_000_000
 BUCKET_SHINGLES = 1_000_000
 ENTRY_BITS = 40
@@ -37,7 +38,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 class Shingles:
-    """Sets of hashed word shingles; a word is hashed once per worker."""
+    """Sets of hashed word shingles; the hashes of recent words are kept."""
 
     def __init__(self, words: int):
         self.words = words
@@ -48,7 +49,18 @@ class Shingles:
 
         Words stand between ASCII white space, with A-Z in lower case. A text with fewer
         words than a shingle has its whole sequence as one; without words it has none.
+        A word takes many times its length while it is an object of its own, so only about
+        a million characters are split at a time.
         """
+        found, start, held = [], 0, 0
+        for end, text in enumerate(texts, 1):
+            held += len(text)
+            if held >= SPLIT_CHARS or end == len(texts):
+                found += self._hashed(texts[start:end])
+                start, held = end, 0
+        return found
+
+    def _hashed(self, texts: list[str]) -> list[np.ndarray]:
         split = [text.encode().lower().split() for text in texts]
         if len(self.hashes) > CACHED_WORDS:
             self.hashes = {}
@@ -183,21 +195,24 @@ def _pack_entries(words: int, percent: int, buckets: int):
         for batch in batches:
             for part in text_slices(batch, 1):
                 found = [signatures(s, percent) for s in _shingles(words).sets(part.column(1).to_pylist())]
+                nodes = np.repeat(part.column(0).to_numpy(), [len(f) for f in found])
                 entries = np.concatenate([np.empty(0, np.int64), *found]).view(np.uint64)
+                del found
                 if not len(entries):
                     continue
-                nodes = np.repeat(part.column(0).to_numpy(), [len(f) for f in found])
-                bucket = (mixed(entries) % np.uint64(buckets)).astype(np.int64)
-                short = (entries & np.uint64((1 << ENTRY_BITS) - 1)).astype(np.int64)
-                order = np.lexsort([short, bucket])
-                cuts = np.flatnonzero(np.diff(bucket[order])) + 1
-                chosen = np.split(order, cuts)
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "bucket": pa.array([int(bucket[c[0]]) for c in chosen], pa.int64()),
-                        "packed": pa.array([squeezed(short[c], nodes[c]) for c in chosen], pa.binary()),
-                    }
-                )
+                # The bucket stands above the entry's own bits, so one sort orders both.
+                placed = (mixed(entries) % np.uint64(buckets)) << np.uint64(ENTRY_BITS)
+                placed |= entries & np.uint64((1 << ENTRY_BITS) - 1)
+                del entries
+                order = np.argsort(placed, kind="stable")
+                placed, nodes = placed[order].view(np.int64), nodes[order]
+                del order
+                bucket = placed >> ENTRY_BITS
+                starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+                ends = np.append(starts[1:], len(bucket))
+                short = placed & ((1 << ENTRY_BITS) - 1)
+                packed = [squeezed(short[a:b], nodes[a:b]) for a, b in zip(starts, ends, strict=True)]
+                yield pa.RecordBatch.from_pydict({"bucket": bucket[starts], "packed": pa.array(packed, pa.binary())})
 
     return run
 
