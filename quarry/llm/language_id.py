@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import map_texts
+from quarry.llm.batches import drop_kept, map_texts
 from quarry.llm.samples import hashed_sample
 from quarry.session import read_table
 
@@ -304,6 +304,7 @@ def predict_languages(
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def work(texts: list[str]) -> dict[str, object]:
+        drop_kept()
         if shared.value is None:
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
         names, scores = shared.value.predict(texts)
@@ -344,6 +345,7 @@ def least_scores(docs: DataFrame, model: LanguageField) -> dict[int, float]:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def work(texts: list[str]) -> dict[str, object]:
+        drop_kept()
         words, columns = [split_words(text) for text in texts], {}
         for n in SCORED_WORDS:
             names, scores = shared.value.predict([" ".join(own[:n]) if len(own) >= n else "" for own in words])

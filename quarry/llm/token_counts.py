@@ -18,6 +18,7 @@ from quarry.llm.batches import kept_in_worker, map_texts, text_slices
 from quarry.session import read_table
 
 CACHED_WORDS = 500_000
+ROW_SLICE_BYTES = 2 << 20
 ENCODED = 64
 CLOSED = r"(?s)^(?P<stem>.*[A-Za-z0-9])(?P<closing>[.,;:!?]+)$"
 
@@ -132,7 +133,8 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str, *, text_column: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = pc.fill_null(batch.column(0).field(place), "")
-            for part in text_slices(pa.RecordBatch.from_arrays([batch.column(0), texts], names=["doc", "text"]), 1):
+            both = pa.RecordBatch.from_arrays([batch.column(0), texts], names=["doc", "text"])
+            for part in text_slices(both, 1, ROW_SLICE_BYTES):
                 _, tokens = _lengths(*shared.value).measure(part.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(tokens, pa.int64())], names=["doc", "n_tokens"])
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import weakref
 from itertools import product
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from quarry.llm import language_id as li
+from quarry.llm.batches import kept_in_worker
 
 
 def test_held_out_accuracy(spark, sf_medium):
@@ -117,3 +119,18 @@ def test_least_scores_come_from_all_texts(spark):
     least = li.least_scores(docs, model)
     assert least.keys() == want.keys()
     assert all(abs(least[n] - want[n]) < 1e-6 for n in want)
+
+
+def test_labelling_frees_the_tables_of_earlier_stages(spark, monkeypatch):
+    class Table:
+        pass
+
+    @kept_in_worker
+    def table():
+        return Table()
+
+    monkeypatch.setattr(li, "map_texts", lambda docs, work, *args, **options: work)
+    kept = weakref.ref(table())
+    assert kept() is not None
+    li.predict_languages(spark.createDataFrame([(1, "a word")], "doc_id long, text string"), None)(["a word"])
+    assert kept() is None
