@@ -18,7 +18,7 @@ from quarry.session import read_table
 UNDETERMINED = "und"
 FEATURES = 1 << 17
 CHAIN_WORDS = 32
-CACHED_LETTERS = 4_000_000
+CACHED_LETTERS = 2_000_000
 LETTERS_AT_ONCE = 200_000
 SLICE_BYTES = 2 << 20
 LEXICON_WORDS = 2000
@@ -369,13 +369,11 @@ def keep_language_texts(docs: DataFrame) -> DataFrame:
     model = fit_on_documents(docs)
     if model is None:
         return docs.filter(F.col("text").rlike(r"\p{L}")).select(doc, F.lit(None).cast("string").alias("lang_pred"))
-    least = F.lit(0.0)
+    words, least = F.regexp_count("doc.text", F.lit(r"\p{L}{1,256}")), F.lit(0.0)
     for n, score in sorted(least_scores(docs, model).items()):
-        least = F.when(F.col("key.words") >= n, F.lit(score)).otherwise(least)
-    words = F.regexp_count("text", F.lit(r"\p{L}{1,256}")).alias("words")
-    found = predict_languages(docs.select(F.struct(doc, words).alias("key"), "text"), model, id_column="key")
-    kept = found.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least))
-    return kept.select("key.doc", "lang_pred")
+        least = F.when(words >= n, F.lit(score)).otherwise(least)
+    found = predict_languages(docs.select(doc), model, id_column="doc", text_column="doc.text")
+    return found.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)).select("doc", "lang_pred")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -134,3 +134,18 @@ def test_labelling_frees_the_tables_of_earlier_stages(spark, monkeypatch):
     assert kept() is not None
     li.predict_languages(spark.createDataFrame([(1, "a word")], "doc_id long, text string"), None)(["a word"])
     assert kept() is None
+
+
+def test_workers_get_each_text_once(spark, monkeypatch):
+    rows = [(i, ["the river and the tree", "der Fluss und der Baum"][i % 2], ["en", "de"][i % 2]) for i in range(40)]
+    docs = spark.createDataFrame([*rows, (40, None, "en"), (41, "12", None)], "doc_id long, text string, lang string")
+    sent, send = [], type(docs).mapInArrow
+
+    def watched(self, *args, **options):
+        sent.append(self.schema.simpleString())
+        return send(self, *args, **options)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", watched)
+    kept = li.keep_language_texts(docs).select("doc.*", "lang_pred").collect()
+    assert sorted(tuple(row) for row in kept) == [(*row, row[2]) for row in rows]
+    assert sent and all(columns.count("text:") == 1 for columns in sent)
