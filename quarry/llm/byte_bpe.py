@@ -43,7 +43,8 @@ class PairTable:
         }
         keys = np.fromiter(pairs.keys(), np.uint64, len(pairs))
         values = np.fromiter(pairs.values(), np.int32, len(pairs))
-        self.mask = np.uint64((1 << max(4, (2 * len(pairs)).bit_length())) - 1)
+        bits = max(4, (2 * len(pairs)).bit_length())
+        self.mask, self.shift = np.uint64((1 << bits) - 1), np.uint64(64 - bits)
         self.keys = np.full(int(self.mask) + 1, np.iinfo(np.uint64).max, np.uint64)
         self.values = np.full(int(self.mask) + 1, NO_RANK, np.int32)
         slots, waiting = self._slots(keys), np.arange(len(keys))
@@ -56,7 +57,8 @@ class PairTable:
             slots[waiting] = (slots[waiting] + np.uint64(1)) & self.mask
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(20)) & self.mask
+        # Only the highest bits of the product depend on both ids whole; lower ones would crowd the slots.
+        return (keys * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The id of each pair's union, ``NO_RANK`` where the vocabulary has none; -1 is padding."""

@@ -121,3 +121,11 @@ def test_empty_table(spark):
     assert byte_bpe.encode_and_decode(none, path).count() == 0
     assert token_counts.count_tokens(none, os.path.join(FOLDER, "word_bpe_49k.json")).count() == 0
     assert byte_bpe.PairTable({b"a": 0}).ranks(np.array([0]), np.array([0])).tolist() == [byte_bpe.NO_RANK]
+
+
+def test_pairs_are_found_near_their_slots(encoder):
+    table = encoder.table
+    places = np.flatnonzero(table.values != byte_bpe.NO_RANK)
+    steps = (places - table._slots(table.keys[places]).astype(np.int64)) & int(table.mask)
+    assert steps.mean() < 2
+    assert steps.max() < 100
