@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import kept_in_worker, map_texts, text_slices
+from quarry.llm.batches import kept_in_worker, map_batches, map_texts, text_slices
 from quarry.llm.components import connected_components
 from quarry.llm.packing import squeezed, unsqueezed
 from quarry.llm.staging import numbered, stored
@@ -275,9 +275,9 @@ def shared_entries(texts: DataFrame, words: int, percent: int, buckets: int) ->
     Entries travel as 40 bits within their bucket. Two different ones that fall together
     only add a pair to verify, and such pairs grow in proportion to the data.
     """
-    packed = texts.mapInArrow(_pack_entries(words, percent, buckets), "bucket long, packed binary")
+    packed = map_batches(texts, _pack_entries(words, percent, buckets), "bucket long, packed binary")
     packed = packed.repartition("bucket").sortWithinPartitions("bucket")
-    return packed.mapInArrow(_find_shared, "entry long, node long")
+    return map_batches(packed, _find_shared, "entry long, node long")
 
 
 def _with_rows(rows: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
@@ -305,7 +305,7 @@ def verify_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -
                 either = np.array([len(x) + len(y) for x, y in zip(left, right, strict=True)]) - both
                 yield part.select([0, 1]).filter(pa.array(100 * both >= percent * either))
 
-    return sides.select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
+    return map_batches(sides.select("a", "b", "text_a", "text_b"), check, "a long, b long")
 
 
 def link_near_duplicates(docs: DataFrame, **options: object) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from quarry.llm.batches import kept_in_worker, map_texts, text_slices
+from quarry.llm.batches import kept_in_worker, map_batches, map_texts, text_slices
 from quarry.session import read_table
 
 CACHED_WORDS = 500_000
@@ -138,7 +138,7 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str, *, text_column: str
                 _, tokens = _lengths(*shared.value).measure(part.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(tokens, pa.int64())], names=["doc", "n_tokens"])
 
-    return rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField("n_tokens", T.LongType())]))
+    return map_batches(rows, run, T.StructType([*rows.schema.fields, T.StructField("n_tokens", T.LongType())]))
 
 
 def document_token_counts(
