op8_nearest_vectors: count collisions by rank, for many queries at once

Symptom: Searching the blocks of vectors takes most of the query's CPU time, nearly all of it in Python.
Evidence: A profile shows it in copying the rows of 64 windows together and counting them one by one, and in 128 separate binary searches for each query and width.
Fix: Each block keeps the rank of every vector in every sorted projection, so a collision is a comparison with the window's first and last rank, and windows are found for 256 queries at a time. Candidates and results stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 170 -> 155 s, shuffle 0.11 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 7254 -> 3035 s, shuffle 1.75 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 506 -> 221 s, peak JVM execution memory of a task 273 -> 273 MB; with hot keys, at 0.6 GB of input CPU 162 -> 108 s, shuffle 0.08 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -15,6 +15,7 @@ PROJECTIONS = 64
 COLLIDING = 0.6
 VERIFIED_SHARE = 0.4
 BLOCK_ROWS = 16_384
+SEARCHED_TOGETHER = 256
 
 
 class CollisionIndex:
@@ -36,36 +37,26 @@ class CollisionIndex:
         extra = np.sqrt(np.maximum(self.longest**2 - norms, 0.0))
         self.lines = np.random.default_rng(seed).normal(size=(vectors.shape[1] + 1, projections))
         places = (np.column_stack([vectors, extra]) @ self.lines).T
-        self.order = np.argsort(places, axis=1, kind="stable").astype(np.int32)
-        self.sorted = np.take_along_axis(places, self.order, axis=1)
-
-    def candidates(self, query: np.ndarray, wanted: int) -> np.ndarray:
-        """Rows that collide with the query in at least ``COLLIDING`` of the windows."""
-        size = len(self.vectors)
-        # Lengths of queries don't change the order of their neighbours.
-        at = (query * (self.longest / np.linalg.norm(query))) @ self.lines[:-1]
-        wanted = max(wanted, int(size * VERIFIED_SHARE))
-        counts = np.zeros(size, np.int64)
-        low = high = None
-        width = self.longest
-        while True:
-            new_low = [np.searchsorted(row, x - width, "left") for row, x in zip(self.sorted, at, strict=True)]
-            new_high = [np.searchsorted(row, x + width, "right") for row, x in zip(self.sorted, at, strict=True)]
-            low, high = (new_low, new_low) if low is None else (low, high)
-            rings = [row[a:b] for row, a, b in zip(self.order, new_low, low, strict=True)]
-            rings += [row[a:b] for row, a, b in zip(self.order, high, new_high, strict=True)]
-            counts += np.bincount(np.concatenate(rings), minlength=size)
-            low, high = new_low, new_high
-            found = np.flatnonzero(counts >= COLLIDING * len(at))
-            if len(found) >= wanted or len(found) == size:
-                return found
-            width *= 1.15
-
-    def search(self, query: np.ndarray, ids: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and inner products of the nearest candidates, ties to the smaller id."""
-        found = self.candidates(query, k + int(np.count_nonzero(ids == own)))
-        found = found[ids[found] != own]
-        rough = self.single[found] @ query.astype(np.float32)
+        order = np.argsort(places, axis=1, kind="stable")
+        self.sorted = np.take_along_axis(places, order, axis=1)
+        # Where each vector stands in each sorted array.
+        self.ranks = np.empty(order.shape, np.min_scalar_type(len(vectors)))
+        np.put_along_axis(self.ranks, order, np.arange(len(vectors), dtype=self.ranks.dtype)[None], axis=1)
+
+    def windows(self, at: np.ndarray, width: float) -> tuple[np.ndarray, np.ndarray]:
+        """First rank in and first rank after the window of each query (row) in each projection."""
+        low = [row.searchsorted(x - width, "left") for row, x in zip(self.sorted, at.T, strict=True)]
+        high = [row.searchsorted(x + width, "right") for row, x in zip(self.sorted, at.T, strict=True)]
+        return np.array(low, self.ranks.dtype).T, np.array(high, self.ranks.dtype).T
+
+    def colliding(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Rows that lie in at least ``COLLIDING`` of one query's windows."""
+        inside = (self.ranks >= low[:, None]) & (self.ranks < high[:, None])
+        return np.flatnonzero(inside.sum(axis=0, dtype=np.min_scalar_type(len(low))) >= COLLIDING * len(low))
+
+    def nearest(self, query: np.ndarray, found: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and inner products of the nearest among the rows found, ties to the smaller id."""
+        rough = self.single.take(found, axis=0) @ query.astype(np.float32)
         if len(found) > k:
             margin = 1e-5 * self.longest * float(np.linalg.norm(query))
             found = found[rough >= np.partition(rough, -k)[-k] - margin]
@@ -73,6 +64,29 @@ class CollisionIndex:
         best = np.lexsort([ids[found], -scores])[:k]
         return ids[found][best], scores[best]
 
+    def search(self, queries: np.ndarray, own: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The nearest candidates of each query, without those that have its own id.
+
+        Queries whose windows hold too few candidates wait for the next width.
+        """
+        size = len(self.vectors)
+        # Lengths of queries don't change the order of their neighbours.
+        at = (queries * (self.longest / np.linalg.norm(queries, axis=1))[:, None]) @ self.lines[:-1]
+        near: list = [None] * len(queries)
+        waiting, width = np.arange(len(queries)), self.longest
+        while len(waiting):
+            short = []
+            for n, low, high in zip(waiting, *self.windows(at[waiting], width), strict=True):
+                found = self.colliding(low, high)
+                same = ids == own[n]
+                wanted = max(k + np.count_nonzero(same), int(size * VERIFIED_SHARE))
+                if len(found) < min(wanted, size):
+                    short.append(n)
+                else:
+                    near[n] = self.nearest(queries[n], found[~same[found]], ids, k)
+            waiting, width = np.array(short, np.int64), width * 1.15
+        return near
+
 
 def search_blocks(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """Search each block of vectors for the queries that follow it.
@@ -101,7 +115,8 @@ def search_blocks(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Reco
                 ids = np.concatenate([part[0] for part in parts])
                 index, parts = CollisionIndex(np.concatenate([part[1] for part in parts])), []
             own, keys = rows.column("id").to_numpy(), rows.column("key").to_numpy()
-            found = [index.search(vector, ids, one, k) for one, vector in zip(own, vectors, strict=True)]
+            groups = [slice(n, n + SEARCHED_TOGETHER) for n in range(0, len(own), SEARCHED_TOGETHER)]
+            found = [near for group in groups for near in index.search(vectors[group], own[group], ids, k)]
             sizes = [len(near) for near, _ in found]
             yield pa.RecordBatch.from_pydict(
                 {
