op4_similar_documents: hash the words of many texts at once

Symptom: Most of the query's CPU time goes into splitting texts and hashing their word shingles in Python, which happens twice for each text.
Evidence: The two steps that do this take 251 of the tasks' seconds over 0.51 GB. A profile shows that looking up words in a table of recent ones takes longer than hashing them, and that np.unique is slow on arrays as short as a text's.
Fix: All words of about a million characters are hashed and joined into shingles together, without a table of words, and distinct values come from a plain sort. The shingles, and so the groups, stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 810 -> 514 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 6.39 -> 6.38 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 145 -> 145 MB; at 6 GB of input CPU 5611 -> 2851 s, shuffle 7.38 -> 7.38 GB, spill 0.00 -> 0.00 GB, read 63.62 -> 63.51 GB, longest task 55 -> 26 s, peak JVM execution memory of a task 522 -> 522 MB; with hot keys, at 0.6 GB of input CPU 572 -> 509 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 2.09 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 139 -> 139 MB.

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,6 @@ from quarry.llm.packing import squeezed, unsqueezed
 from quarry.llm.staging import numbered, stored
 from quarry.session import read_table
 
-CACHED_WORDS = 100_000
 SPLIT_CHARS = 1 << 20
 BROADCAST_ROWS = 1_000_000
 BUCKET_SHINGLES = 1_000_000
@@ -37,12 +37,17 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values. ``np.unique`` takes several times as long on arrays as short as a text's."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
 class Shingles:
-    """Sets of hashed word shingles; the hashes of recent words are kept."""
+    """Sets of hashed word shingles."""
 
     def __init__(self, words: int):
         self.words = words
-        self.hashes: dict[bytes, int] = {}
 
     def sets(self, texts: list[str]) -> list[np.ndarray]:
         """Each text's distinct shingles as sorted 64-bit hashes.
@@ -62,19 +67,23 @@ class Shingles:
 
     def _hashed(self, texts: list[str]) -> list[np.ndarray]:
         split = [text.encode().lower().split() for text in texts]
-        if len(self.hashes) > CACHED_WORDS:
-            self.hashes = {}
-        for word in set(chain.from_iterable(split)).difference(self.hashes):
-            self.hashes[word] = xxhash.xxh64_intdigest(word)
-        found = []
-        for words in split:
-            own = np.fromiter(map(self.hashes.__getitem__, words), np.uint64, len(words))
-            size = min(self.words, len(own))
-            total = np.zeros(max(len(own) - size + 1, 0) if size else 0, np.uint64) + np.uint64(size)
-            for n in range(size):
-                total = mixed(total * ODD + own[n : len(own) - size + 1 + n])
-            found.append(np.unique(total))
-        return found
+        ends = [*accumulate(map(len, split), initial=0)]
+        # Looking up hashes of known words would take longer than computing them.
+        own = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(split)), np.uint64, ends[-1])
+        # All texts at once; the shingles that would span two texts are left out below.
+        joined = self._joined(own, self.words)
+        return [
+            distinct(joined[a : b - self.words + 1] if b - a >= self.words else self._joined(own[a:b], b - a))
+            for a, b in pairwise(ends)
+        ]
+
+    @staticmethod
+    def _joined(own: np.ndarray, size: int) -> np.ndarray:
+        """Hashes of each ``size`` words in a row."""
+        total = np.zeros(max(len(own) - size + 1, 0) if size else 0, np.uint64) + np.uint64(size)
+        for n in range(size if len(total) else 0):
+            total = mixed(total * ODD + own[n : len(own) - size + 1 + n])
+        return total
 
 
 @lru_cache(maxsize=8)
@@ -130,7 +139,7 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """
     if not len(shingles):
         return np.empty(0, np.int64)
-    band = int(np.searchsorted(size_bands(percent), len(shingles), side="right")) - 1
+    band = bisect_right(size_bands(percent), len(shingles)) - 1
     found = []
     for scheme in (band, band - 1):
         exact, near, slack = segment_plan(percent, scheme) if scheme >= 0 else (0, 0, 0)
@@ -148,11 +157,12 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         if near:
             one_less = (segment >= exact) & (held[segment] > least)
             found.append(mixed(sums[segment[one_less]] - own[one_less] + tags[segment[one_less]]))
-    return np.unique(np.concatenate([np.empty(0, np.uint64), *found])).view(np.int64)
+    return distinct(np.concatenate([np.empty(0, np.uint64), *found])).view(np.int64)
 
 
 @kept_in_worker
 def _shingles(words: int) -> Shingles:
+    """Marked as kept so that tables of earlier stages make room."""
     return Shingles(words)
 
 
