op8_nearest_vectors: count blocks without shuffling the vectors

Symptom: The table of vectors is shuffled three times, though its rows are compared only once.
Evidence: The first shuffle moves 20 MB of vectors just to drop repeated rows and count the rest.
Fix: The count tells rows apart by id, length and a hash, so only these are shuffled. Vectors are still searched without repeated rows, in the same blocks.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 170 -> 155 s, shuffle 0.11 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 7254 -> 3035 s, shuffle 1.75 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 506 -> 221 s, peak JVM execution memory of a task 273 -> 273 MB; with hot keys, at 0.6 GB of input CPU 162 -> 108 s, shuffle 0.08 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -128,6 +128,20 @@ def search_blocks(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Reco
             )
 
 
+def keyed(rows: DataFrame) -> DataFrame:
+    """Add each vector's length and a hash of its row to ``id, v``."""
+    return rows.select("id", "v", F.size("v").alias("length"), F.xxhash64("id", "v").alias("key"))
+
+
+def block_counts(rows: DataFrame) -> DataFrame:
+    """How many blocks the distinct rows of ``id, v`` fill: ``length, blocks``, a row for each length.
+
+    Rows are told apart by their hashes, so that the vectors needn't be moved to count them.
+    """
+    found = keyed(rows).select("length", "id", "key").distinct().groupBy("length")
+    return found.agg(F.ceil(F.count("*") / F.lit(BLOCK_ROWS)).cast("int").alias("blocks"))
+
+
 def search_vectors(
     vectors: DataFrame,
     queries: DataFrame,
@@ -149,14 +163,12 @@ def search_vectors(
     def usable(rows: DataFrame) -> DataFrame:
         rows = rows.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("v"))
         finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-        rows = rows.filter(F.col("id").isNotNull() & finite & F.exists("v", lambda x: x != 0))
-        return rows.distinct().select("id", "v", F.size("v").alias("length"), F.xxhash64("id", "v").alias("key"))
+        return rows.filter(F.col("id").isNotNull() & finite & F.exists("v", lambda x: x != 0))
 
     checkpoint_root(vectors.sparkSession)
     rows, asked = usable(vectors), usable(queries)
-    # One row for each length.
-    blocks = rows.groupBy("length").agg(F.ceil(F.count("*") / F.lit(BLOCK_ROWS)).cast("int").alias("blocks"))
-    blocks = F.broadcast(blocks.checkpoint())
+    blocks = F.broadcast(block_counts(rows).checkpoint())
+    rows, asked = keyed(rows.distinct()), keyed(asked.distinct())
     own_block = F.pmod("key", "blocks").cast("int").alias("block")
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
     dealt = rows.join(blocks, "length").select("length", own_block, F.lit(False).alias("asks"), "id", "key", "v")
